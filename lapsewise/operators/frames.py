@@ -1,0 +1,89 @@
+"""Small reshaping steps that the other operators share."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from lapsewise.functions.numbers import nan_to_null
+from lapsewise.functions.sql import listed, literal, quoted, typed
+from lapsewise.workspace import materialize
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def aggregate(df: DataFrame, by: Sequence[str], *expressions: str) -> DataFrame:
+    """One row for each group; exactly one row if `by` is empty."""
+    return df.groupBy(*map(quoted, by)).agg(*map(F.expr, expressions))
+
+
+def summarize(df: DataFrame, *expressions: str) -> Row:
+    """Run aggregate expressions over all of `df` and fetch their one row."""
+    return df.selectExpr(*expressions).collect()[0]
+
+
+def assign(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace or add columns."""
+    return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def floating_columns(df: DataFrame) -> list[str]:
+    """The columns that can hold NaN or infinity."""
+    return [name for name, kind in df.dtypes if kind in ("double", "float")]
+
+
+def nans_to_nulls(df: DataFrame) -> DataFrame:
+    """Make null the only way in which a value is missing."""
+    return assign(df, {name: nan_to_null(quoted(name)) for name in floating_columns(df)})
+
+
+def with_known(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of `columns` is null."""
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)) if columns else df
+
+
+def stacked(
+    df: DataFrame,
+    columns: Sequence[str] | Mapping[str, str],
+    keep: Sequence[str] = (),
+    name: str = "column_name",
+) -> DataFrame:
+    """Turn numeric columns, or named expressions, into rows of `name` and `value`."""
+    if not isinstance(columns, Mapping):
+        columns = {column: quoted(column) for column in columns}
+    pairs = ", ".join(f"{literal(label)}, double({value})" for label, value in columns.items())
+    return df.selectExpr(*map(quoted, keep), f"stack({len(columns)}, {pairs}) AS ({name}, value)")
+
+
+def fill_steps(df: DataFrame, by: Sequence[str], step: str, steps: str, zero: Sequence[str]) -> DataFrame:
+    """Give every group one row for each element of the array `steps`, such as all months or bins.
+
+    `df` holds at most one row for each group and step, so a group is as small as that array. In added
+    rows the columns `zero` are 0 and the rest null. `steps` may use `observed`, the group's own steps.
+    """
+    others = [name for name in df.columns if name not in (*by, step)]
+    found = f"map_from_entries(collect_list(({step}, struct({listed(others)})))) AS found"
+    values = [f"coalesce(hit.{name}, 0) AS {name}" if name in zero else f"hit.{name}" for name in others]
+    return (
+        aggregate(df, by, found)
+        .selectExpr("*", "map_keys(found) AS observed")
+        .selectExpr(*by, "found", f"explode({steps}) AS {step}")
+        .selectExpr(*by, step, f"try_element_at(found, {step}) AS hit")
+        .selectExpr(*by, step, *values)
+    )
+
+
+def constant_rows(spark: SparkSession, rows: Sequence[Sequence], types: Mapping[str, str]) -> DataFrame:
+    """A few Python rows, such as fitted coefficients, as a DataFrame that needs no Python worker."""
+    values = ", ".join(f"({', '.join(map(typed, row, types.values()))})" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS constants({listed(types)})")
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """Prepare the side of a join that has one row for each key, where the other side may have hot keys.
+
+    It is broadcast if its counted size allows. Otherwise it enters the join as a plain shuffle, the form
+    in which adaptive execution splits the other side's hot keys.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
