@@ -1,0 +1,86 @@
+"""Boosted trees for training sets of any size, fitted across the cluster by MLlib."""
+
+import math
+
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+
+from lapsewise.models.trees import Booster, BoostingParams
+from lapsewise.workspace import materialize, new_folder
+
+_ALL_PASS = (0, -math.inf, math.inf)
+
+
+def fit_on_cluster(rows: DataFrame, numeric: int, categorical: int, params: BoostingParams) -> Booster:
+    """Fit rows of `x`, `label` and `weight`, with the categories one-hot encoded.
+
+    MLlib takes first-order steps and samples columns at every node, and has no use for `reg_lambda`.
+    """
+    numbers = [f"x{j}" for j in range(numeric)]
+    codes, indexes, blocks = (
+        [f"{prefix}{j}" for j in range(numeric, numeric + categorical)] for prefix in ("x", "index", "block")
+    )
+    table = rows.selectExpr(
+        "label",
+        "weight",
+        *(f"x[{j}] AS {name}" for j, name in enumerate(numbers)),
+        *(f"string(bigint(x[{j}])) AS {name}" for j, name in enumerate(codes, start=numeric)),
+    )
+    stages = [VectorAssembler(inputCols=numbers + blocks, outputCol="features")]
+    if categorical:
+        indexer = StringIndexer(
+            inputCols=codes, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"
+        )
+        stages = [indexer, OneHotEncoder(inputCols=indexes, outputCols=blocks), *stages]
+    encoder = Pipeline(stages=stages).fit(table)
+    model = GBTClassifier(
+        weightCol="weight",
+        maxIter=params.n_estimators,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.subsample,
+        featureSubsetStrategy=str(float(params.colsample_bytree)),
+        minInstancesPerNode=max(1, math.ceil(4 * params.min_child_weight)),
+        maxBins=params.max_bin,
+        seed=params.random_state,
+    ).fit(materialize(encoder.transform(table).select("label", "weight", "features")))
+
+    vocabularies = encoder.stages[0].labelsArray if categorical else []
+    categories = [(j, float(code)) for j, known in enumerate(vocabularies, start=numeric) for code in known]
+    return _as_booster(rows.sparkSession, model, numeric, categories)
+
+
+def _as_booster(
+    spark: SparkSession, model: GBTClassificationModel, numeric: int, categories: list[tuple[int, float]]
+) -> Booster:
+    """Restate the trees, read from MLlib's saved form, so that all models are stored and scored alike."""
+    folder = new_folder(spark)
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*", "nodeData.split.*")
+    by_id = {(node.treeID, node.id): node for node in saved.collect()}
+    weights, inner = model.treeWeights, 2 ** model.getMaxDepth() - 1
+
+    tests = {_ALL_PASS: 0}
+    nodes, leaves = np.zeros((len(weights), inner), np.int32), np.zeros((len(weights), inner + 1), np.float32)
+    for tree, weight in enumerate(weights):
+        placed = [by_id[tree, 0]]
+        for position in range(inner):
+            node = placed[position]
+            test, children = _ALL_PASS, [node.id, node.id]
+            if node.leftChild >= 0:
+                children = [node.leftChild, node.rightChild]
+                if node.featureIndex < numeric:
+                    test = (node.featureIndex, -math.inf, node.leftCategoriesOrThreshold[0])
+                else:
+                    column, code = categories[node.featureIndex - numeric]
+                    test = (column, code, code)
+                    if 1.0 not in node.leftCategoriesOrThreshold:
+                        children.reverse()
+            nodes[tree, position] = tests.setdefault(test, len(tests))
+            placed += [by_id[tree, child] for child in children]
+        # MLlib's margin is half the log-odds.
+        leaves[tree] = [2 * weight * node.prediction for node in placed[inner:]]
+    return Booster(np.array(list(tests)), nodes, leaves)
