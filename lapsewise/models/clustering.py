@@ -56,7 +56,9 @@ def cluster_profiles(
         for x, (mean, deviation) in zip(steady, moments)
     ]
     points = profiles.selectExpr("*", f"array({', '.join(standardised)}) AS point")
-    if distinct > clusters:
+    if clusters == 1:
+        assigned = points.selectExpr("*", "0 AS cluster_id")
+    elif distinct > clusters:
         partitions = math.ceil(segments / _SEGMENTS_PER_PARTITION)
         arranged = materialize(points.repartition(partitions, *SEGMENT).sortWithinPartitions(*SEGMENT))
         assigned = _k_means(arranged, clusters, seed)

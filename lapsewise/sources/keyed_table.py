@@ -77,11 +77,11 @@ class KeyedTable:
         """
         versions = self._live_versions()
         if not versions:
-            self.replace(rows.where(f"NOT ({delete_where})"))
+            self.replace(rows.where(f"({delete_where}) IS NOT TRUE"))
             return
         schema = self._stored_schema(f"{self.path}/{versions[0]}")
         columns = [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in schema]
-        self._write(rows.selectExpr(*columns, f"{delete_where} AS _deleted"), "change")
+        self._write(rows.selectExpr(*columns, f"({delete_where}) IS TRUE AS _deleted"), "change")
         if len(versions) >= MAX_PENDING_CHANGES:
             self.replace(self.read())
 
