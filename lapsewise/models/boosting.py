@@ -4,6 +4,7 @@ Rows are counted first. A model with more rows than the setting `spark.lapsewise
 fitted across the cluster by MLlib. Smaller ones are dealt out to tasks that fit them side by side.
 """
 
+import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -30,7 +31,8 @@ cloudpickle.register_pickle_by_value(trees)
 MAX_TASK_ROWS_SETTING = "spark.lapsewise.boosting.maxTaskRows"
 MAX_TASK_ROWS = 1_000_000
 USUAL_TASK_ROWS = 100_000
-USUAL_TASK_MODELS = 500
+# A model, however small, costs a task about as much as this many rows.
+MODEL_OVERHEAD_ROWS = 100
 
 _BOOSTERS = "model_id bigint, booster binary, error string"
 
@@ -49,12 +51,12 @@ class Inputs:
     def vector(self, fixed: Mapping[str, float] | None = None) -> str:
         """The expression of a row's inputs as an array of doubles; `fixed` overrides numeric ones.
 
-        A category, null included, becomes a 52-bit hash of its exact text. Trees test it for equality,
-        which is a split on its one-hot column, and a value unseen in training matches no test.
+        A category, null included, becomes a 52-bit hash of its exact text. Testing it for equality is
+        a split on its one-hot column, and all values that training has not seen score alike.
         """
         fixed = fixed or {}
         numbers = [literal(float(fixed[n])) if n in fixed else f"double({quoted(n)})" for n in self.numeric]
-        filled = [f"coalesce({finite_or_null(number)}, {literal(trees.MISSING)})" for number in numbers]
+        filled = [f"coalesce({finite_or_null(number)} + 0D, {literal(trees.MISSING)})" for number in numbers]
         return f"array({', '.join(filled + [category_code(quoted(name)) for name in self.categorical])})"
 
     def training_rows(self, df: DataFrame, label: str, model_id: str = "0", weight: str = "1") -> DataFrame:
@@ -75,21 +77,15 @@ def category_code(value: str) -> str:
 def fit_boosters(rows: DataFrame, inputs: Inputs, params: BoostingParams) -> DataFrame:
     """One row for each `model_id`, with its `booster` or else the `error` that kept it from being fitted.
 
-    `rows` is read more than once. Consecutive ids spread most evenly over the tasks.
+    `rows` is read more than once.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(MAX_TASK_ROWS)))
     sizes = dict(aggregate(rows, ["model_id"], "count(*)").collect())
     large = sorted(model_id for model_id, size in sizes.items() if size > limit)
-    small = [size for size in sizes.values() if size <= limit]
-
-    wanted = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(sum(small) / USUAL_TASK_ROWS),
-        math.ceil(len(small) / USUAL_TASK_MODELS),
-    )
-    small_rows = rows.where(~F.col("model_id").isin(large)) if large else rows
-    fitted = _fit_in_tasks(small_rows, max(1, min(wanted, len(small))), len(inputs.numeric), params)
+    small = {model_id: size for model_id, size in sizes.items() if size <= limit}
+    tasks = _deal_out(small, spark.sparkContext.defaultParallelism)
+    fitted = _fit_in_tasks(rows, tasks, len(inputs.numeric), params)
     if large:
         results = concurrently(spark, *(partial(_fit_large, rows, i, inputs, params) for i in large))
         fitted = fitted.union(spark.createDataFrame(results, _BOOSTERS))
@@ -121,7 +117,21 @@ def _fit_large(rows: DataFrame, model_id: int, inputs: Inputs, params: BoostingP
     return model_id, booster.to_bytes(), None
 
 
-def _fit_in_tasks(rows: DataFrame, tasks: int, numeric: int, params: BoostingParams) -> DataFrame:
+def _deal_out(sizes: Mapping[int, int], cores: int) -> dict[int, int]:
+    """Give each model, the largest first, to the task with least work so far.
+
+    No task then gets more than `USUAL_TASK_ROWS` plus one model.
+    """
+    work = {model_id: size + MODEL_OVERHEAD_ROWS for model_id, size in sizes.items()}
+    loads = [(0, task) for task in range(max(cores, math.ceil(sum(work.values()) / USUAL_TASK_ROWS)))]
+    tasks = {}
+    for model_id in sorted(work, key=work.get, reverse=True):
+        load, tasks[model_id] = loads[0]
+        heapq.heapreplace(loads, (load + work[model_id], tasks[model_id]))
+    return tasks
+
+
+def _fit_in_tasks(rows: DataFrame, tasks: Mapping[int, int], numeric: int, params: BoostingParams) -> DataFrame:
     def fit(ids: np.ndarray, *columns: np.ndarray) -> list[tuple]:
         try:
             boosters = trees.fit_groups(ids, *columns, numeric, params)
@@ -141,7 +151,9 @@ def _fit_in_tasks(rows: DataFrame, tasks: int, numeric: int, params: BoostingPar
             schema = pa.schema(dict(model_id=pa.int64(), booster=pa.binary(), error=pa.string()))
             yield pa.record_batch(list(zip(*results)), schema=schema)
 
-    dealt = rows.repartitionById(tasks, F.expr(f"int(pmod(model_id, {tasks}))"))
+    ids, numbers = pa.array(tasks.keys(), pa.int64()), pa.array(tasks.values(), pa.int32())
+    plan = rows.sparkSession.createDataFrame(pa.table({"model_id": ids, "task": numbers}))
+    dealt = rows.join(plan, "model_id").repartitionById(max(tasks.values(), default=0) + 1, F.col("task"))
     return dealt.select("model_id", "x", "label", "weight").mapInArrow(fit_task, _BOOSTERS)
 
 

@@ -1,41 +1,49 @@
-"""Boosted trees for training sets of any size, fitted across the cluster by MLlib."""
+"""Boosted trees for training sets of any size, fitted across the cluster by MLlib.
+
+Boosting scans its input once for every level of every tree, so the rows are first reduced to what trees
+can tell apart: each input is cut into at most `max_bin` bins, and rows with equal bins and label become one
+weighted cell. The grid bounds the cells, however many rows there are. Categories are binned in the order
+of their churn rate, which keeps one input for each column where one-hot encoding would give hundreds.
+"""
 
 import math
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewise.models.trees import Booster, BoostingParams
+from lapsewise.functions.sql import literal
+from lapsewise.models.trees import MISSING, Booster, BoostingParams
+from lapsewise.operators.frames import aggregate, stacked, summarize
+from lapsewise.operators.ranks import ranked_values
 from lapsewise.workspace import materialize, new_folder
 
+# A category with a smaller share of the rows counts as unseen, which bounds the table of rates.
+MIN_CATEGORY_SHARE = 1e-5
+# A category's rate is pulled towards the overall rate as if by this many average rows.
+PRIOR_ROWS = 20
+# A heavier cell is split into equal parts, so that sampling cells stays as even as sampling rows.
+MAX_CELL_SHARE = 1e-5
+
 _ALL_PASS = (0, -math.inf, math.inf)
 
 
 def fit_on_cluster(rows: DataFrame, numeric: int, categorical: int, params: BoostingParams) -> Booster:
-    """Fit rows of `x`, `label` and `weight`, with the categories one-hot encoded.
+    """Fit rows of `x`, `label` and `weight`; they are read four times.
 
     MLlib takes first-order steps and samples columns at every node, and has no use for `reg_lambda`.
     """
-    numbers = [f"x{j}" for j in range(numeric)]
-    codes, indexes, blocks = (
-        [f"{prefix}{j}" for j in range(numeric, numeric + categorical)] for prefix in ("x", "index", "block")
-    )
-    table = rows.selectExpr(
-        "label",
-        "weight",
-        *(f"x[{j}] AS {name}" for j, name in enumerate(numbers)),
-        *(f"string(bigint(x[{j}])) AS {name}" for j, name in enumerate(codes, start=numeric)),
-    )
-    stages = [VectorAssembler(inputCols=numbers + blocks, outputCol="features")]
-    if categorical:
-        indexer = StringIndexer(
-            inputCols=codes, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"
-        )
-        stages = [indexer, OneHotEncoder(inputCols=indexes, outputCols=blocks), *stages]
-    encoder = Pipeline(stages=stages).fit(table)
+    total, positives = summarize(rows, "sum(weight)", "sum(weight * label)")
+    names = [f"x{j}" for j in range(numeric + categorical)]
+    table = rows.selectExpr("label", "weight", *(f"x[{j}] AS {name}" for j, name in enumerate(names)))
+    lifts = _category_lifts(rows, numeric, total, positives / total)
+    for j, name in list(enumerate(names))[numeric:]:
+        own = F.broadcast(lifts.where(f"input = {j}").selectExpr(f"code AS {name}", "lift"))
+        table = table.join(own, name, "left").withColumn(name, F.expr("coalesce(lift, 0D)")).drop("lift")
+
+    cuts = _quantile_cuts(table, names, params.max_bin)
     model = GBTClassifier(
         weightCol="weight",
         maxIter=params.n_estimators,
@@ -43,20 +51,52 @@ def fit_on_cluster(rows: DataFrame, numeric: int, categorical: int, params: Boos
         stepSize=params.learning_rate,
         subsamplingRate=params.subsample,
         featureSubsetStrategy=str(float(params.colsample_bytree)),
-        minInstancesPerNode=max(1, math.ceil(4 * params.min_child_weight)),
-        maxBins=params.max_bin,
+        minWeightFractionPerNode=min(4 * params.min_child_weight / total, 0.49),
+        maxBins=params.max_bin + 2,
         seed=params.random_state,
-    ).fit(materialize(encoder.transform(table).select("label", "weight", "features")))
+    ).fit(materialize(_weighted_cells(table, cuts, max(1.0, MAX_CELL_SHARE * total))))
+    categories = np.array(sorted(lifts.collect()), float).reshape(-1, 3)
+    return Booster(*_restated_trees(rows.sparkSession, model, list(cuts.values())), categories)
+
 
-    vocabularies = encoder.stages[0].labelsArray if categorical else []
-    categories = [(j, float(code)) for j, known in enumerate(vocabularies, start=numeric) for code in known]
-    return _as_booster(rows.sparkSession, model, numeric, categories)
+def _category_lifts(rows: DataFrame, numeric: int, total: float, rate: float) -> DataFrame:
+    """For each categorical `input` and category `code`, how far its churn rate lies above the overall one."""
+    values = rows.selectExpr("label", "weight", "posexplode(x) AS (input, code)").where(f"input >= {numeric}")
+    counts = aggregate(values, ["input", "code"], "sum(weight) AS n", "sum(weight * label) AS positives")
+    lift = f"(positives - n * {literal(rate)}) / (n + {PRIOR_ROWS}) AS lift"
+    return materialize(counts.where(f"n >= {literal(MIN_CATEGORY_SHARE * total)}").selectExpr("input", "code", lift))
+
+
+def _quantile_cuts(table: DataFrame, names: list[str], bins: int) -> dict[str, list[float]]:
+    """The value at which each bin of each input starts. Bin 0 is for missing numbers."""
+    ranked = ranked_values(stacked(table, names).where(f"value > {literal(MISSING)}"), ["column_name"])
+    binned = ranked.selectExpr("*", f"floor((n_below + n / 2) / n_total * {bins}) AS bin")
+    starts = sorted(aggregate(binned, ["column_name", "bin"], "min(value) AS start").collect())
+    lowest = [-math.inf, math.nextafter(MISSING, 0)]
+    return {name: lowest + [row.start for row in starts if row.column_name == name][1:] for name in names}
+
+
+def _weighted_cells(table: DataFrame, cuts: dict[str, list[float]], max_weight: float) -> DataFrame:
+    bins = [f"{name}_bin" for name in cuts]
+    splits = [[*starts, math.inf] for starts in cuts.values()]
+    binned = Bucketizer(splitsArray=splits, inputCols=list(cuts), outputCols=bins).transform(table)
+    key = [*bins, "label", "part"]
+    cells = (
+        aggregate(binned, key[:-1], "sum(weight) AS whole", f"ceil(sum(weight) / {literal(max_weight)}) AS parts")
+        .selectExpr("*", "explode(sequence(1L, parts)) AS part", "whole / parts AS weight")
+        # A fixed arrangement makes MLlib's seeded sampling repeatable.
+        .repartition(table.sparkSession.sparkContext.defaultParallelism, *key)
+        .sortWithinPartitions(*key)
+        # Adding 0 drops the metadata by which MLlib would take the bins for unordered categories.
+        .selectExpr("label", "weight", *(f"{name} + 0 AS {name}" for name in bins))
+    )
+    return VectorAssembler(inputCols=bins, outputCol="features").transform(cells).drop(*bins)
 
 
-def _as_booster(
-    spark: SparkSession, model: GBTClassificationModel, numeric: int, categories: list[tuple[int, float]]
-) -> Booster:
-    """Restate the trees, read from MLlib's saved form, so that all models are stored and scored alike."""
+def _restated_trees(
+    spark: SparkSession, model: GBTClassificationModel, cuts: list[list[float]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Read the trees from MLlib's saved form into a `Booster`'s arrays, with bins turned back into values."""
     folder = new_folder(spark)
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*", "nodeData.split.*")
@@ -71,16 +111,11 @@ def _as_booster(
             node = placed[position]
             test, children = _ALL_PASS, [node.id, node.id]
             if node.leftChild >= 0:
+                right_start = cuts[node.featureIndex][int(node.leftCategoriesOrThreshold[0]) + 1]
+                test = (node.featureIndex, -math.inf, math.nextafter(right_start, -math.inf))
                 children = [node.leftChild, node.rightChild]
-                if node.featureIndex < numeric:
-                    test = (node.featureIndex, -math.inf, node.leftCategoriesOrThreshold[0])
-                else:
-                    column, code = categories[node.featureIndex - numeric]
-                    test = (column, code, code)
-                    if 1.0 not in node.leftCategoriesOrThreshold:
-                        children.reverse()
             nodes[tree, position] = tests.setdefault(test, len(tests))
             placed += [by_id[tree, child] for child in children]
         # MLlib's margin is half the log-odds.
         leaves[tree] = [2 * weight * node.prediction for node in placed[inner:]]
-    return Booster(np.array(list(tests)), nodes, leaves)
+    return np.array(list(tests)), nodes, leaves

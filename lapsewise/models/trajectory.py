@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lapsewise.functions.dates import calendar_months
+from lapsewise.functions.dates import month_index
 from lapsewise.functions.sql import typed
 from lapsewise.models.boosting import Inputs, fit_booster, with_score
 from lapsewise.models.trees import BoostingParams
@@ -19,23 +19,25 @@ _AMOUNTS = ("total_deposit_log", "total_handle_log", "total_ngr_log")
 
 
 def _timeline_features() -> dict[str, str]:
-    """Aggregates over an account's rows, whose `age` counts months back from the cutoff and is null after."""
+    """Expressions over `past`, an account's months up to the `cutoff`, the latest first."""
+
+    def total(term: str) -> str:
+        return f"aggregate(past, 0D, (total, m) -> total + {term})"
+
+    known = "cutoff - element_at(past, -1).month + 1"
     features = {
-        "months_silent": "min(age)",
-        "months_known": "max(age)",
-        "active_months": "count(age)",
-        "active_share": "count(age) / (max(age) + 1)",
-        "recent_active_months": f"count_if(age < {RECENT_MONTHS})",
-        "losing_share": "avg(IF(age IS NULL, NULL, int(total_ngr_log > 0)))",
+        "months_silent": "cutoff - past[0].month",
+        "months_known": known,
+        "active_months": "size(past)",
+        "active_share": f"size(past) / ({known})",
+        "recent_active_months": total(f"int(cutoff - m.month < {RECENT_MONTHS})"),
+        "losing_share": f"{total('int(m.total_ngr_log > 0)')} / size(past)",
     }
     for amount in _AMOUNTS:
-        latest, usual = f"min_by({amount}, age)", f"avg(IF(age IS NULL, NULL, {amount}))"
-        features |= {f"{amount}_{age}": f"sum(IF(age = {age}, {amount}, 0))" for age in range(RECENT_MONTHS)}
-        features |= {
-            f"{amount}_latest": latest,
-            f"{amount}_usual": f"round({usual}, 9)",
-            f"{amount}_change": f"round({latest} - {usual}, 9)",
-        }
+        latest, usual = f"past[0].{amount}", f"{total(f'm.{amount}')} / size(past)"
+        features |= {f"{amount}_latest": latest, f"{amount}_usual": usual, f"{amount}_change": f"{latest} - {usual}"}
+        for age in range(RECENT_MONTHS):
+            features[f"{amount}_{age}"] = f"coalesce(try_element_at(by_month, cutoff - {age}).{amount}, 0D)"
     return features
 
 
@@ -44,16 +46,17 @@ def timeline_examples(cleaned: DataFrame) -> DataFrame:
 
     Each has features of its months up to the cutoff, and `churned` if it has no row after it.
     """
-    rows = materialize(cleaned.select("account_id", "activity_month", *_AMOUNTS))
-    latest = typed(summarize(rows, "max(activity_month)")[0], "DATE")
-    age = f"{calendar_months('activity_month', latest)} - {SILENT_MONTHS}"
-    accounts = aggregate(
-        rows.selectExpr("*", f"IF({age} >= 0, {age}, NULL) AS age"),
-        ["account_id"],
-        "int(count(age) = count(*)) AS churned",
-        *(f"{expression} AS {name}" for name, expression in _timeline_features().items()),
+    amounts = ", ".join(f"coalesce({name}, 0D) AS {name}" for name in _AMOUNTS)
+    months = f"sort_array(collect_list(struct({month_index('activity_month')} AS month, {amounts})), false)"
+    accounts = materialize(aggregate(cleaned, ["account_id"], f"{months} AS months"))
+    cutoff = typed(summarize(accounts, f"max(months[0].month) - {SILENT_MONTHS}")[0], "INT")
+    features = [f"{expression} AS {name}" for name, expression in _timeline_features().items()]
+    return (
+        accounts.selectExpr("*", f"{cutoff} AS cutoff", f"filter(months, m -> m.month <= {cutoff}) AS past")
+        .where(f"cutoff - get(past, 0).month < {SILENT_MONTHS}")
+        .selectExpr("*", "map_from_arrays(past.month, past) AS by_month")
+        .selectExpr("account_id", "int(size(past) = size(months)) AS churned", *features)
     )
-    return accounts.where(f"months_silent < {SILENT_MONTHS}")
 
 
 def trajectory_scores(cleaned: DataFrame, params: BoostingParams = TRAJECTORY_PARAMS) -> DataFrame:

@@ -46,13 +46,20 @@ class Booster(NamedTuple):
     """Complete binary trees. A node names a row of `tests`, and rows that pass go to its first child.
 
     A test is (input, low, high) and passes within those bounds. An unsplit node has a test that all pass.
+    If an input has sorted rows of (input, code, lift) in `categories`, its tests see the lift, 0 if unknown.
     """
 
     tests: np.ndarray
     nodes: np.ndarray
     leaves: np.ndarray
+    categories: np.ndarray = np.empty((0, 3))
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
+        x = x.copy()
+        for j in np.unique(self.categories[:, 0]).astype(int):
+            _, codes, lifts = self.categories[self.categories[:, 0] == j].T
+            nearest = np.minimum(codes.searchsorted(x[:, j]), len(codes) - 1)
+            x[:, j] = np.where(codes[nearest] == x[:, j], lifts[nearest], 0)
         trees, inner = self.nodes.shape
         first_node, first_leaf = np.arange(trees) * inner, np.arange(trees) * (inner + 1) - inner
         inputs, low, high = self.tests.T

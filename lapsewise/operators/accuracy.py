@@ -5,14 +5,13 @@ undefined for a group, such as AUC-ROC with one class, is null, so that no segme
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from lapsewise.functions.numbers import is_probability
 from lapsewise.functions.sql import over, typed
 from lapsewise.operators.frames import aggregate, constant_rows, summarize
-from lapsewise.operators.ranks import row_numbers, running_totals, share_of
+from lapsewise.operators.ranks import row_numbers, running_totals
 from lapsewise.workspace import materialize
 
 CALIBRATION_BINS = 10
@@ -87,7 +86,7 @@ def reliability_curve(
     """
 
     def scores_at(shift: int) -> str:
-        places = [f"{share_of('n_total - 1', Fraction(i, bins))} + {shift}" for i in range(bins + 1)]
+        places = [f"{i} * (n_total - 1) DIV {bins} + {shift}" for i in range(bins + 1)]
         return f"array({', '.join(f'max(IF(n_below <= {place}, score, NULL))' for place in places)})"
 
     binned = aggregate(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from lapsewise.functions.dates import month_index
 from lapsewise.functions.numbers import log_amount, positive_flag, signed_log, zero_if_missing
+from lapsewise.functions.sql import listed
 from lapsewise.operators import cleaning
 from lapsewise.operators.capping import Caps, apply_caps, fit_caps
 from lapsewise.operators.frames import aggregate, assign
-from lapsewise.operators.lifetimes import account_lifetimes
+from lapsewise.operators.lifetimes import account_lifetimes, account_spans, label_spans
 from lapsewise.schemas import AMOUNTS, CAPPED_AMOUNTS, CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
 from lapsewise.workspace import concurrently, materialize
 
@@ -46,13 +47,18 @@ def first_month_accounts(cleaned: DataFrame) -> DataFrame:
 
 
 def training_accounts(raw: DataFrame) -> TrainingAccounts:
-    """`first_month_accounts` straight from the export, fitting the caps while the accounts are formed."""
-    needed = ("account_id", "activity_month", "months_active", *_FIRST_ROW)
-    uncapped = materialize(cleaning.uncapped_rows(raw).selectExpr(*needed))
+    """`first_month_accounts` straight from the export, without storing or shuffling the cleaned rows.
+
+    Each account brings along the amounts of all its months, from which the caps are fitted afterwards.
+    """
+    # Rows without tenure count towards the caps only. Spans skip them, as aggregates skip nulls.
+    hidden = {name: f"IF({cleaning.HAS_TENURE}, {name}, NULL)" for name in ("activity_month", "months_active")}
+    amounts = f"collect_list(struct({listed(CAPPED_AMOUNTS)})) AS amounts"
+    spans = materialize(account_spans(assign(cleaning.uncapped_rows(raw), hidden), _FIRST_ROW, [amounts]))
     caps, accounts = concurrently(
         raw.sparkSession,
-        lambda: fit_caps(uncapped),
-        lambda: account_lifetimes(uncapped.where(cleaning.HAS_TENURE), _FIRST_ROW),
+        lambda: fit_caps(spans.selectExpr("inline(amounts)")),
+        lambda: label_spans(spans.where("duration IS NOT NULL").drop("amounts")),
     )
     return TrainingAccounts(with_numeric_features(apply_caps(accounts, caps)), caps)
 

@@ -64,7 +64,7 @@ def refreshed_lifetimes(before: DataFrame, activity: DataFrame, feed: DataFrame)
     touched = lookup_side(feed.where(HAS_KEY).select("account_id").distinct())
     their_rows = activity.select(*ACTIVITY.names).join(touched, "account_id", "left_semi")
     untouched = before.select(*SPAN_COLUMNS).join(touched, "account_id", "left_anti")
-    return label_spans(untouched.unionByName(account_spans(tenured_rows(their_rows))))
+    return label_spans(materialize(untouched.unionByName(account_spans(tenured_rows(their_rows)))))
 
 
 def lifetime_transitions(before: DataFrame, after: DataFrame) -> DataFrame:

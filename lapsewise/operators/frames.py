@@ -9,7 +9,7 @@ from lapsewise.functions.numbers import nan_to_null
 from lapsewise.functions.sql import listed, literal, quoted, typed
 from lapsewise.workspace import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def aggregate(df: DataFrame, by: Sequence[str], *expressions: str) -> DataFrame:
@@ -82,8 +82,11 @@ def constant_rows(spark: SparkSession, rows: Sequence[Sequence], types: Mapping[
 def lookup_side(df: DataFrame) -> DataFrame:
     """Prepare the side of a join that has one row for each key, where the other side may have hot keys.
 
-    It is broadcast if its counted size allows. Otherwise it enters the join as a plain shuffle, the form
+    It is broadcast if its measured size allows. Otherwise it enters the join as a plain shuffle, the form
     in which adaptive execution splits the other side's hot keys.
     """
     stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    variable = [name for name, kind in stored.dtypes if kind in ("string", "binary") or "<" in kind]
+    lengths = [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in variable]
+    size = summarize(stored, f"sum({' + '.join([f'{16 * len(stored.columns)}L', *lengths])})")[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored

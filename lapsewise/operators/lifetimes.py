@@ -46,8 +46,7 @@ def account_spans(
 def label_spans(
     spans: DataFrame, silent_months: int = SILENT_MONTHS, quick_months: int = QUICK_CHURN_MONTHS
 ) -> DataFrame:
-    """Add `months_silent`, `event` and `quick_churn`. The result is stored, and cheap to read again."""
-    spans = materialize(spans)
+    """Add `months_silent`, `event` and `quick_churn`. `spans` is read once first, to find the snapshot."""
     snapshot = typed(summarize(spans, "max(last_month)")[0], "DATE")
     silent = calendar_months("last_month", snapshot)
     return spans.selectExpr(
@@ -61,8 +60,11 @@ def label_spans(
 def account_lifetimes(
     cleaned: DataFrame, first_values: Sequence[str] = SEGMENT, totals: Sequence[str] = ()
 ) -> DataFrame:
-    """Each account's span and labels. Accounts too recent to judge have the labels 0."""
-    return label_spans(account_spans(cleaned, first_values, totals))
+    """Each account's span and labels, stored and so cheap to read again.
+
+    Accounts too recent to judge have the labels 0; `where(SETTLED)` leaves them out.
+    """
+    return label_spans(materialize(account_spans(cleaned, first_values, totals)))
 
 
 def preview_labels(lifetimes: DataFrame, accounts: int = 5) -> DataFrame:

@@ -103,10 +103,15 @@ def ranked_values(values: DataFrame, by: Sequence[str], weight: str = "1") -> Da
     return running_totals(counts, by, "value", ["n"])
 
 
+def _as_fraction(share: float | Fraction) -> Fraction:
+    """A share as it was meant: 0.29 is 29/100, although its double is slightly less."""
+    return Fraction(share).limit_denominator(10**9)
+
+
 def share_of(count: str, share: float | Fraction) -> str:
-    """floor(count * share) in whole numbers, reading a float as the decimal it was written as."""
-    exact = Fraction(str(share))
-    return f"(CAST({count} AS DECIMAL(19)) * {exact.numerator} DIV {exact.denominator})"
+    """floor(count * share) in whole numbers that cannot overflow."""
+    p, q = _as_fraction(share).as_integer_ratio()
+    return f"(({count}) DIV {q} * {p} + ({count}) % {q} * {p} DIV {q})"
 
 
 def value_at(position: str, value: str = "value") -> str:
@@ -119,12 +124,11 @@ def quantile(probability: float | Fraction, value: str = "value", last_position:
 
     Values after `last_position` count as equal to the value there, as they are after capping.
     """
-    exact = Fraction(str(probability))
-    position = share_of("n_total - 1", exact)
+    p, q = _as_fraction(probability).as_integer_ratio()
+    position = share_of("n_total - 1", probability)
     low = value_at(f"least({position}, {last_position})", value)
     high = value_at(f"least({position} + 1, {last_position})", value)
-    remainder = f"CAST(max(n_total) - 1 AS DECIMAL(19)) * {exact.numerator} % {exact.denominator}"
-    return f"({low} + double({remainder}) / {exact.denominator} * ({high} - {low}))"
+    return f"({low} + (max(n_total) - 1) % {q} * {p} % {q} / {q} * ({high} - {low}))"
 
 
 def exact_quantiles(

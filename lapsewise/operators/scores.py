@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import is_probability, predicted_label
-from lapsewise.functions.sql import literal
 from lapsewise.operators.frames import aggregate
-from lapsewise.operators.ranks import row_numbers
+from lapsewise.operators.ranks import row_numbers, share_of
 
 RISKIEST_SHARE = 0.1
 
@@ -44,5 +43,5 @@ def riskiest_accounts(scores: DataFrame, share: float = RISKIEST_SHARE) -> DataF
     """The ceil(n * share) highest of each day's and partner's `daily_scores`; ties go to the lower id."""
     columns = ["score_date", "partner_id", "account_id", "churn_prob"]
     ranked = row_numbers(scores.select(*columns), columns[:2], [F.desc("churn_prob"), "account_id"])
-    top = ranked.where(f"row_no - 1 < group_rows * CAST({literal(str(share))} AS DECIMAL(13, 12))")
+    top = ranked.where(f"row_no <= group_rows - {share_of('group_rows', 1 - share)}")
     return top.selectExpr(*columns, "row_no AS risk_rank", "group_rows AS n_scored")

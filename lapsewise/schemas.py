@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BIGINT, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
@@ -91,6 +92,14 @@ TABLES = {
     "metrics_history": T.StructType([field for field in METRICS_LOG if field.name != "ece"]),
 }
 
+# Columns that a table may lack, and that are then null: a single operator's export has no segments, and a
+# model may log the deposit feature only.
+_OPTIONAL = {
+    ACTIVITY: SEGMENT,
+    CLEANED_ACTIVITY: SEGMENT,
+    PREDICTIONS: ("feature_total_handle_log", "feature_abs_ngr_log", "run_id"),
+}
+
 # Types that other writers commonly use for a declared type, and that convert without surprise.
 _CONVERTIBLE = {
     "bigint": {"tinyint", "smallint", "int"},
@@ -114,6 +123,8 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Check `df` against `schema` and convert near types to the declared ones. Other columns pass."""
+    if omitted := [name for name in _OPTIONAL.get(schema, ()) if name not in df.columns]:
+        df = df.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in omitted})
     require_columns(df, schema.names)
     found = dict(df.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in schema}

@@ -94,15 +94,15 @@ def test_the_sequence_is_delivered_in_account_and_month_order(raw, any_partition
 
 
 def test_absent_and_mistyped_columns_are_named(raw):
-    with pytest.raises(SchemaError, match="absent: reg_date, state"):
-        cleaning.clean_activity(raw.drop("reg_date", "state"))
+    with pytest.raises(SchemaError, match="absent: reg_date, total_ngr"):
+        cleaning.clean_activity(raw.drop("reg_date", "total_ngr"))
     with pytest.raises(SchemaError, match="total_ngr is string, not double"):
         cleaning.clean_activity(raw.withColumn("total_ngr", raw.brand_id))
 
 
-def test_near_types_are_converted(raw):
+def test_near_types_are_converted_and_segments_may_be_absent(raw):
     loose = raw.withColumns({"account_id": raw.account_id.cast("int"), "qp_date": raw.qp_date.cast("timestamp_ntz")})
-    assert cleaning.keyed_rows(loose).dtypes == raw.dtypes
+    assert cleaning.keyed_rows(loose.drop("partner_id", "state")).dtypes == raw.dtypes
 
 
 def test_correlation_uses_each_pairs_own_rows(spark):

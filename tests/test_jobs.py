@@ -14,6 +14,7 @@ from lapsewise.operators.lifetimes import account_lifetimes
 from lapsewise.operators.validation import check_scoring_input, config_coverage
 from lapsewise.plans import maintenance, monitoring, preparation, scoring, training
 from lapsewise.sources.metrics_log import read_log
+from tests.brute_force import drift_of
 from tests.support import INF, NAN, activity, frame, month, parquet, prediction, rows_of
 
 SNAPSHOT = dt.date(2024, 4, 15)
@@ -75,6 +76,21 @@ def test_the_health_check_logs_every_run_but_not_an_empty_window(spark, paths, t
     assert rows_of(spark.read.parquet(f"{tmp_path}/drift"), "state", "n_current") == [("S", 1)]
 
 
+def test_the_health_check_takes_a_json_reference_and_a_single_feature(spark, paths, tmp_path):
+    (tmp_path / "reference.json").write_text(json.dumps({"total_deposit_log": [2, 3]}, indent=2))
+    slim = spark.read.parquet(paths["predictions"]).drop("run_id", "feature_abs_ngr_log", "feature_total_handle_log")
+    slim.write.parquet(f"{tmp_path}/slim")
+    slim.drop("label").write.parquet(f"{tmp_path}/unlabelled")
+
+    def check(name):
+        inputs = (f"{tmp_path}/{name}", f"{tmp_path}/reference.json")
+        return monitoring.check_model_health(spark, *inputs, f"{tmp_path}/log", snapshot=SNAPSHOT).first()
+
+    assert check("slim").psi_total_deposit_log == pytest.approx(drift_of([1], [2, 3])[2])
+    with pytest.raises(schemas.SchemaError, match="absent: label"):
+        check("unlabelled")
+
+
 def test_a_stopped_night_resumes_and_its_flags_retrain_once(spark, paths, tmp_path, monkeypatch):
     inputs = [paths[name] for name in ("predictions", "player_activity", "ref_sample", "model_runs")]
 

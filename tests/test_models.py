@@ -146,8 +146,7 @@ def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured
 
 
 def test_a_failing_segment_leaves_the_others_trained(spark, accounts, configured, tmp_path, monkeypatch):
-    fit_in_tasks = boosting._fit_in_tasks
-    monkeypatch.setattr(boosting, "_fit_in_tasks", lambda rows, _, *rest: fit_in_tasks(rows, 1, *rest))
+    monkeypatch.setattr(boosting, "_deal_out", lambda sizes, cores: dict.fromkeys(sizes, 0))
     spoiled = accounts.withColumn("quick_churn", accounts.quick_churn + (accounts.account_id == 450).cast("int") * 5)
     registry = ModelRegistry(spark, str(tmp_path))
     report = segments.train_segments(TrainingAccounts(spoiled, CAPS), configured, registry, "job", FEW_TREES)
