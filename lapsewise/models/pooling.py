@@ -11,7 +11,9 @@ from lapsewise.operators.splits import with_holdout
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
 from lapsewise.workspace import materialize
 
-# With fewer training accounts than this, the classifier's 400 trees mostly learn noise.
+# A pool holds a fraction of the accounts, on which fewer and shallower trees do better on held-out rows.
+POOL_PARAMS = BoostingParams(n_estimators=150, max_depth=3)
+# With fewer training accounts than this, trees mostly learn noise.
 ENOUGH_ACCOUNTS = 2_000
 # A profile is pulled towards the overall mean as if the segment had this many average accounts more.
 PRIOR_ACCOUNTS = 20
@@ -25,7 +27,7 @@ def pooled_scores(
     segments: DataFrame,
     enough_accounts: int = ENOUGH_ACCOUNTS,
     pools: int = CLUSTERS,
-    params: BoostingParams = BoostingParams(),
+    params: BoostingParams = POOL_PARAMS,
 ) -> DataFrame:
     """Score every account of `segments` with the narrowest model that has enough training accounts.
 

@@ -7,6 +7,7 @@ from lapsewise.functions.sql import literal
 from lapsewise.operators.frames import aggregate, summarize
 from lapsewise.schemas import BINARY, MODEL_RUNS, SEGMENT, STRING
 from lapsewise.sources.keyed_table import KeyedTable
+from lapsewise.sources.tables import read_parquet
 
 _SCHEMA = StructType([*MODEL_RUNS, StructField("job", STRING), StructField("booster", BINARY)])
 
@@ -21,6 +22,9 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, ["run_id"], _SCHEMA)
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def import_history(self, runs: DataFrame) -> None:
         """Start a new registry from earlier runs, whose models are not available."""
         absent = ("CAST(NULL AS STRING) AS job", "CAST(NULL AS BINARY) AS booster")
@@ -46,3 +50,9 @@ class ModelRegistry:
 
     def boosters(self) -> DataFrame:
         return self.runs().where("job IS NOT NULL").selectExpr("run_id AS model_id", "booster")
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The training runs in a registry, or in a plain Parquet table."""
+    registry = ModelRegistry(spark, path)
+    return registry.runs() if registry.exists() else read_parquet(spark, path, MODEL_RUNS)

@@ -5,6 +5,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewise.functions.sql import UP_TO_HERE, listed, literal, over
 from lapsewise.models.boosting import Inputs, fit_boosters, with_own_model_score
@@ -99,7 +100,8 @@ def _finished_runs(rows: DataFrame, planned: DataFrame, template: ChurnClassifie
     measured = accuracy(with_own_model_score(rows, boosters, inputs), ["model_id"]).selectExpr(
         "model_id", "to_json(struct(auc_roc, auc_pr, brier, n_records AS n_train)) AS metrics_json"
     )
-    return boosters.join(measured.join(planned, "model_id"), "model_id").selectExpr(
+    # The broadcast side has at most one narrow row for each configured segment; the models stay put.
+    return boosters.join(F.broadcast(measured.join(planned, "model_id")), "model_id").selectExpr(
         "*",
         "model_id AS run_id",
         f"{literal(dt.datetime.now(dt.UTC).replace(tzinfo=None))} AS trained_at",

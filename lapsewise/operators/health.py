@@ -109,6 +109,16 @@ def own_reference_drift(
     )
 
 
+def partner_drift(window: DataFrame, values: DataFrame) -> DataFrame:
+    """The drift of every feature for each partner in the window, from that partner's own `values`.
+
+    Values are compared at nine decimals: two systems' logs of one amount can differ in the last bit.
+    """
+    sides = (_served_values(window, MONITORED_FEATURES, ["partner_id"]), values)
+    current, reference = (assign(side, {"value": "rint(value * 1e9) / 1e9"}) for side in sides)
+    return drift(current, reference, ["partner_id", "feature"]).where("n_current > 0")
+
+
 def headline(window: DataFrame, reference: DataFrame, snapshot: dt.date, window_days: int) -> DataFrame:
     """The one row that a monitoring run logs. Raises `EmptyWindowError` if there is nothing to judge."""
     spark, features = window.sparkSession, [HEADLINE_FEATURE]

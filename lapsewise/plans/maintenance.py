@@ -12,7 +12,7 @@ from lapsewise.operators.frames import aggregate
 from lapsewise.operators.labels import newly_labelled
 from lapsewise.plans.preparation import read_lifetimes
 from lapsewise.plans.reports import report
-from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, ACTIVITY_FEED, DATE, PREDICTIONS
+from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, ACTIVITY_FEED, DATE, PREDICTIONS, conform
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.score_store import move_days_before, store_by_day, stored_days
 from lapsewise.sources.tables import empty_table, read_parquet, write_parquet
@@ -32,8 +32,8 @@ def lifetime_store(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def prediction_store(spark: SparkSession, path: str) -> KeyedTable:
-    """Predictions that labels are merged into. They have no key of their own, so each is given an id."""
-    return KeyedTable(spark, path, ["prediction_id"])
+    """Predictions that labels are merged into. Having no key, a row is known by where it came from."""
+    return KeyedTable(spark, path, ["source_file", "source_row"])
 
 
 def import_activity(spark: SparkSession, activity_path: str, store_path: str) -> DataFrame:
@@ -51,12 +51,17 @@ def import_lifetimes(spark: SparkSession, activity_path: str, store_path: str) -
 
 
 def add_predictions(spark: SparkSession, predictions_path: str, store_path: str) -> DataFrame:
-    """Add a table of predictions to a prediction store, unless that table has been added before."""
-    store, source = prediction_store(spark, store_path), literal(predictions_path)
-    if not store.exists() or store.read().where(f"source = {source}").isEmpty():
-        predictions = read_parquet(spark, predictions_path, PREDICTIONS)
-        added = ("uuid() AS prediction_id", f"{source} AS source", "false AS backfilled")
-        store.upsert(predictions.selectExpr("*", *added))
+    """Copy the files of a growing table of predictions into a prediction store, each file once."""
+    store, file = prediction_store(spark, store_path), "_metadata.file_path"
+    source = spark.read.parquet(predictions_path)
+    if store.exists():
+        offered = source.selectExpr(f"{file} AS source_file").distinct()
+        new_files = offered.subtract(store.read().select("source_file").distinct()).collect()
+        if not new_files:
+            return store.read()
+        source = source.where(f"{file} IN ({', '.join(literal(row.source_file) for row in new_files)})")
+    added = (f"{file} AS source_file", "_metadata.row_index AS source_row", "false AS backfilled")
+    store.upsert(conform(source.selectExpr("*", *added), PREDICTIONS))
     return store.read()
 
 

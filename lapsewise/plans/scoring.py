@@ -11,7 +11,7 @@ from lapsewise.models.registry import ModelRegistry
 from lapsewise.models.segments import score_by_segment
 from lapsewise.operators.scores import RISKIEST_SHARE, daily_scores, riskiest_accounts, unpublishable_scores
 from lapsewise.operators.validation import SCORING_KEY, check_scoring_input
-from lapsewise.schemas import DAILY_SCORES, NEW_PLAYERS, NIGHTLY_SCORES, PREDICTIONS, SEGMENT
+from lapsewise.schemas import DAILY_SCORES, MONITORED_FEATURES, NEW_PLAYERS, NIGHTLY_SCORES, PREDICTIONS, SEGMENT
 from lapsewise.sources.score_store import publish_days, read_published
 from lapsewise.sources.tables import read_parquet, write_csv, write_parquet
 from lapsewise.workspace import concurrently
@@ -55,13 +55,20 @@ def score_night(
     """Score a night's new players with their segments' models, into `scores/date=.../partner=...`.
 
     Without `night`, all nights in the input are caught up in one pass. A night that is run again replaces
-    its own folders, there and in `quarantine`, and no others.
+    its own folders, there and in `quarantine`, and no others. The stored rows also have the columns of
+    predictions, so that monitoring can read them as they are.
     """
     players = read_parquet(spark, players_path, NEW_PLAYERS)
     checked = check_scoring_input(players.where(f"batch_date = {literal(night)}") if night else players)
     registry, overall = ModelRegistry(spark, registry_path), ChurnClassifier.load(spark, model_dir)
     scored = score_by_segment(checked.where(_OK), registry, overall)
-    scores = scored.select(*SCORING_KEY, *SEGMENT, "model_scope", "score")
+    scores = scored.selectExpr(
+        *NIGHTLY_SCORES.names,
+        "CAST(batch_date AS TIMESTAMP_NTZ) AS score_ts",
+        "CAST(NULL AS INT) AS label",
+        *(f"{name} AS feature_{name}" for name in MONITORED_FEATURES),
+        "model_id AS run_id",
+    )
     _publish(scores, checked.where(_REJECTED), "batch_date", output_dir, night)
 
 

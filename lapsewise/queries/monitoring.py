@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import accuracy, health
+from lapsewise.operators.frames import stacked
 from lapsewise.operators.validation import configured_segments
 from lapsewise.plans import monitoring
 from lapsewise.queries import inputs
 from lapsewise.queries.inputs import SNAPSHOT
-from lapsewise.schemas import SEGMENT
+from lapsewise.schemas import MONITORED_FEATURES, SEGMENT
 from lapsewise.sources.metrics_log import read_log
 from lapsewise.sources.reference_files import reference_values
 from lapsewise.sources.tables import read_table, table_path
@@ -68,6 +69,12 @@ def build_drift_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.build_drift_reference(spark, inputs.activity_path(data_dir), new_folder(spark))
 
 
+def partner_training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's drift on every feature, against all of its training accounts rather than a sample."""
+    training = stacked(inputs.accounts(spark, data_dir).rows, MONITORED_FEATURES, ["partner_id"], "feature")
+    return health.partner_drift(labelled_window(spark, data_dir), training)
+
+
 def own_reference_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured segment's drift on every feature, against the files that its settings name."""
     return health.own_reference_drift(

@@ -1,7 +1,7 @@
 """The results of `monitoring` that need no fitting or sampling, as DuckDB SQL."""
 
 from lapsewise.queries.evaluation_sql import CURRENT_MODEL_VERSIONS
-from lapsewise.queries.inputs_sql import DEPOSIT_SAMPLES, JUDGED, divergence, metrics, score_bins, window_rows
+from lapsewise.queries.inputs_sql import CLEANING, DEPOSIT_SAMPLES, JUDGED, divergence, metrics, score_bins, window_rows
 from lapsewise.queries.maintenance_sql import BACKFILLED_PREDICTIONS
 from lapsewise.queries.modelling_sql import CHECKED_CONFIGS
 
@@ -116,6 +116,13 @@ theirs AS (
 SELECT partner_id, state, feature, n_current, n_reference, kl, (kl > 0.2) IS TRUE AS drifted
 FROM {divergence("(FROM ours LEFT JOIN theirs USING (ref_bucket, feature))")}"""
 
+PARTNER_TRAINING_DRIFT = f"""
+WITH {CLEANING}, {_SERVED_VALUES},
+ours AS (SELECT partner_id, feature, list(round(value, 9)) AS cur FROM served WHERE isfinite(value) GROUP BY ALL),
+trained AS (UNPIVOT features ON total_deposit_log, total_handle_log, abs_ngr_log INTO NAME feature VALUE value),
+theirs AS (SELECT partner_id, feature, list(round(value, 9)) AS ref FROM trained GROUP BY ALL)
+FROM {divergence("(FROM ours LEFT JOIN theirs USING (partner_id, feature))")} WHERE partner_id IS NOT NULL"""
+
 MODEL_HEALTH_CHECK = _headline("2024-04-15")
 
 APPEND_METRICS_LOG = f"""

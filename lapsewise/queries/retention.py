@@ -15,6 +15,11 @@ def account_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.derive_lifetimes(spark, inputs.activity_path(data_dir), new_folder(spark))
 
 
+def label_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration and both labels of the five lowest account ids."""
+    return lifetimes.preview_labels(inputs.lifetimes(spark, data_dir))
+
+
 def cohort_quick_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick churn for each partner and monthly cohort."""
     return lifetimes.cohort_rates(inputs.lifetimes(spark, data_dir))

@@ -17,6 +17,9 @@ FROM (
 
 ACCOUNT_LIFETIMES = f"WITH {CLEANING} FROM lifetimes"
 
+LABEL_PREVIEW = f"""
+WITH {CLEANING} SELECT account_id, duration, event, quick_churn FROM lifetimes ORDER BY account_id LIMIT 5"""
+
 COHORT_QUICK_CHURN_RATES = f"""
 WITH {CLEANING}
 SELECT partner_id, first_month, count(*) AS accounts, sum(event)::BIGINT AS churned,

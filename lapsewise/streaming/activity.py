@@ -12,10 +12,14 @@ from lapsewise.schemas import ACCOUNT_MONTH
 from lapsewise.streaming.runtime import append_stream, upsert_stream
 from lapsewise.workspace import concurrently
 
+_SALTS = 256
+
 
 def keep_newest_months(feed: DataFrame, folder: str) -> DataFrame:
     """Keep the newest record of every account and month; records without either go to `quarantine`."""
-    newest = newest_records(feed.dropDuplicates(["record_id"]))
+    # Streams do not thin copies before the shuffle, so a salted pass keeps a flood of them from one task.
+    salted = feed.selectExpr("*", f"spark_partition_id() % {_SALTS} AS salt").dropDuplicates(["record_id", "salt"])
+    newest = newest_records(salted.drop("salt").dropDuplicates(["record_id"]))
     table, _ = concurrently(
         feed.sparkSession,
         lambda: upsert_stream(newest, ACCOUNT_MONTH, folder),

@@ -117,7 +117,7 @@ def test_a_stopped_night_resumes_and_its_flags_retrain_once(spark, paths, tmp_pa
     assert rows_of(ModelRegistry(spark, registry).runs(), "run_id") == [(7,), (8,)]
 
 
-def test_a_published_model_serves_night_by_night(spark, paths, tmp_path):
+def test_training_scoring_and_monitoring_form_one_chain(spark, paths, tmp_path):
     cleaned, registry, output = (f"{tmp_path}/{name}" for name in ("cleaned", "registry", "output"))
     preparation.clean_table(spark, paths["player_activity"], cleaned)
     training.evaluate_classifier(spark, cleaned, str(tmp_path), FEW_TREES)
@@ -137,6 +137,19 @@ def test_a_published_model_serves_night_by_night(spark, paths, tmp_path):
     assert rows_of(scoring.nightly_scores(spark, output)) == one_by_one
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "account_id", "status") == [(3, "bad_amount")]
 
+    # Monitoring reads what training and scoring wrote.
+    monitoring.build_drift_reference(spark, paths["player_activity"], f"{tmp_path}/references")
+    inputs = (f"{output}/scores", paths["player_activity"], f"{tmp_path}/references/*/*.json", registry)
+    control = monitoring.run_nightly_cycle(spark, *inputs, f"{tmp_path}/monitoring", NIGHTS[1])
+    assert rows_of(control, "state", "n_backfilled") == [("S", 1), ("T", 1)]
+    assert control.where("benchmark_auc IS NULL OR psi_total_deposit_log IS NULL").isEmpty()
+
+
+def test_a_growing_table_of_predictions_is_copied_file_by_file(spark, tmp_path):
+    for number in (1, 2):
+        parquet(tmp_path / "in coming" / f"{number}.parquet", [prediction(1, "2024-01-01", 0.5)] * 2, schemas.PREDICTIONS)
+        assert maintenance.add_predictions(spark, f"{tmp_path}/in coming", f"{tmp_path}/store").count() == 2 * number
+
 
 def test_the_baseline_curve_is_one_ordered_csv_file(spark, paths, tmp_path):
     preparation.clean_table(spark, paths["player_activity"], f"{tmp_path}/cleaned")
