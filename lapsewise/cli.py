@@ -29,6 +29,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     training.train_and_publish,
     training.import_model_runs,
     training.train_segment_models,
+    training.train_all_models,
     training.retrain_flagged_segments,
     scoring.validate_players,
     scoring.score_players,
@@ -43,6 +44,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     monitoring.update_control_table,
     monitoring.run_nightly_cycle,
     monitoring.recalibrate,
+    monitoring.write_model_cards,
     maintenance.import_activity,
     maintenance.import_lifetimes,
     maintenance.add_predictions,
@@ -74,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--result-path", help="also write the job's result here, as Parquet")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.set_defaults(run=job)
     return parser
 
@@ -95,7 +98,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, result_path = arguments.pop("run"), arguments.pop("result_path")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
-    result = run(build_session(), **arguments)
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    result = run(build_session(settings=settings), **arguments)
     if result is not None and result_path:
         write_parquet(result, result_path)
     elif result is not None:

@@ -14,16 +14,3 @@ def calendar_months(start: str, end: str) -> str:
 def week_start(day: str) -> str:
     """The Monday on or before a date."""
     return f"date_sub({day}, weekday({day}))"
-
-
-def covering_mondays(moment: str, window_days: int) -> str:
-    """The array of Mondays whose trailing window holds a timestamp.
-
-    A window runs from midnight `window_days` before the Monday to the midnight that starts the Monday,
-    and includes both ends.
-    """
-    day = f"CAST({moment} AS DATE)"
-    first = f"next_day(CAST({moment} - INTERVAL 1 MICROSECOND AS DATE), 'Monday')"
-    last = f"date_add({day}, {window_days})"
-    weeks = f"sequence(0, CAST(datediff({last}, {first}) DIV 7 AS INT))"
-    return f"IF({first} <= {last}, transform({weeks}, week -> date_add({first}, 7 * week)), array())"

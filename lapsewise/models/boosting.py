@@ -151,9 +151,12 @@ def _fit_in_tasks(rows: DataFrame, tasks: Mapping[int, int], numeric: int, param
             schema = pa.schema(dict(model_id=pa.int64(), booster=pa.binary(), error=pa.string()))
             yield pa.record_batch(list(zip(*results)), schema=schema)
 
-    ids, numbers = pa.array(tasks.keys(), pa.int64()), pa.array(tasks.values(), pa.int32())
-    plan = rows.sparkSession.createDataFrame(pa.table({"model_id": ids, "task": numbers}))
-    dealt = rows.join(plan, "model_id").repartitionById(max(tasks.values(), default=0) + 1, F.col("task"))
+    if len(tasks) > 1:
+        plan = pa.table({"model_id": list(tasks), "task": pa.array(tasks.values(), pa.int32())})
+        assigned = rows.join(rows.sparkSession.createDataFrame(plan), "model_id")
+        dealt = assigned.repartitionById(max(tasks.values()) + 1, F.col("task"))
+    else:
+        dealt = rows.where(F.col("model_id").isin(list(tasks))).repartition(1)
     return dealt.select("model_id", "x", "label", "weight").mapInArrow(fit_task, _BOOSTERS)
 
 

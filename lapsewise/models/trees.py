@@ -87,6 +87,24 @@ class Booster(NamedTuple):
         return cls(*(np.load(buffer, allow_pickle=False) for _ in cls._fields))
 
 
+class _Splits(NamedTuple):
+    """Possible splits, as parallel arrays.
+
+    A split of a `group` sends left the bins `first` to `last` of an `input`, which hold the values `low` to
+    `high`: one category, or all numbers up to a quantile.
+    """
+
+    group: np.ndarray
+    input: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def pick(self, which: np.ndarray) -> "_Splits":
+        return _Splits(*(field[which] for field in self))
+
+
 def fit_groups(
     group: np.ndarray, x: np.ndarray, label: np.ndarray, weight: np.ndarray, numeric: int, params: BoostingParams
 ) -> dict[int, Booster]:
@@ -96,17 +114,23 @@ def fit_groups(
     order = np.lexsort((weight, label, *x.T, group))
     ids, group = np.unique(group[order], return_inverse=True)
     x, label, weight = x[order], label[order], weight[order]
+
     bins, splits = _bin_inputs(group, x, numeric, params.max_bin)
-    splits = _with_room_on_both_sides(splits, bins, group, weight, 4 * params.min_child_weight)
+    # Column sampling sees a number as one column and every category as its own, as one-hot encoding does.
+    column_place = _from_group_start(np.cumsum(splits.first == splits.last), splits.group)
+    row_place = _from_group_start(np.arange(len(group)), group)
+    # A row's curvature is at most a quarter of its weight, so lighter sides can never be heavy enough.
+    viable = (_lighter_side(splits, bins, group, weight) >= 4 * params.min_child_weight) | np.isinf(splits.high)
+    splits, column_place = splits.pick(viable), column_place[viable]
 
     rate = np.clip(np.bincount(group, weight * label) / np.bincount(group, weight), 1e-6, 1 - 1e-6)
     base = np.log(rate / (1 - rate))
-    log_odds, place = base[group], np.arange(len(group)) - np.searchsorted(group, group)
+    log_odds = base[group]
     nodes = np.empty((len(ids), params.n_estimators, 2**params.max_depth - 1), np.int32)
     leaves = np.empty((len(ids), params.n_estimators, 2**params.max_depth), np.float32)
     for tree in range(params.n_estimators):
-        drawn = weight * _GRID * _draw(place, params.subsample, params.random_state, tree, 0)
-        allowed = _draw(splits["column"], params.colsample_bytree, params.random_state, tree, 1)
+        drawn = weight * _GRID * _draw(row_place, params.subsample, params.random_state, tree, 0)
+        allowed = _draw(column_place, params.colsample_bytree, params.random_state, tree, 1)
         p = 1 / (1 + np.exp(-log_odds))
         # One complex number carries a row's gradient and curvature through every sum.
         slopes = np.rint((p - label) * drawn) / _GRID + 1j / _GRID * np.rint(p * (1 - p) * drawn)
@@ -115,10 +139,10 @@ def fit_groups(
         np.add.at(sums, leaf, slopes)
         steps = -params.learning_rate * sums.real / (sums.imag + params.reg_lambda)
         leaves[:, tree] = steps.reshape(len(ids), -1)
-        log_odds += steps.take(leaf)
+        log_odds += steps[leaf]
     leaves[:, 0] += base[:, None]
 
-    tests = np.column_stack([splits["input"], splits["low"], splits["high"]])
+    tests = np.column_stack([splits.input, splits.low, splits.high])
     boosters = {}
     for i, group_id in enumerate(ids.tolist()):
         used, renumbered = np.unique(nodes[i], return_inverse=True)
@@ -126,70 +150,68 @@ def fit_groups(
     return boosters
 
 
+def _from_group_start(numbers: np.ndarray, group: np.ndarray) -> np.ndarray:
+    return numbers - numbers[np.searchsorted(group, group)]
+
+
 def _draw(place: np.ndarray, share: float, *seed: int) -> np.ndarray:
     """Sample rows or columns by their place within their own group."""
-    return (np.random.default_rng(seed).random(place.max() + 1) < share).take(place)
+    return (np.random.default_rng(seed).random(place.max() + 1) < share)[place]
 
 
-def _bin_inputs(group: np.ndarray, x: np.ndarray, numeric: int, max_bin: int) -> tuple[np.ndarray, dict]:
-    """Number the bins of all groups and inputs from 1, and list each group's possible splits.
+def _bin_inputs(group: np.ndarray, x: np.ndarray, numeric: int, max_bin: int) -> tuple[np.ndarray, _Splits]:
+    """Number the bins of all groups and inputs from 1, and list the splits group by group.
 
-    A split sends the bins `first` to `last` left: one category, or all numbers up to a quantile. Each
-    group's list opens with the split that sends everything left.
+    Each group's list opens with the unbounded split that sends everything left, and so stands for none.
     """
     sizes, starts = np.bincount(group), np.flatnonzero(np.diff(group, prepend=-1))
     bins, parts, used = np.empty(x.T.shape, np.intp), [], 0
     for j, column in enumerate(x.T):
         order = np.lexsort((column, group))
         values = column[order]
+        # A bin opens with every new group or value; numbers then share bins by their middle rank.
         opens = np.union1d(starts, np.flatnonzero(np.diff(values)) + 1)
         if j < numeric:
             middle = opens + np.diff(opens, append=len(values)) / 2 - starts[group[opens]]
             quantile = np.where(values[opens] == MISSING, -1, middle * max_bin // sizes[group[opens]])
             opens = np.union1d(starts, opens[np.flatnonzero(np.diff(quantile)) + 1])
-        last, owner = used + 1 + np.arange(len(opens)), group[opens]
-        stops = np.append(opens[1:], len(values))
-        bins[j, order], used = np.repeat(last, stops - opens), last[-1]
-        first, low, high = last, values[opens], values[opens]
+        stops, owner = np.append(opens[1:], len(values)), group[opens]
+        numbers = used + 1 + np.arange(len(opens))
+        bins[j, order], used = np.repeat(numbers, stops - opens), numbers[-1]
+
+        part = _Splits(owner, np.full(len(opens), j), numbers, numbers, values[opens], values[opens])
         if j < numeric:
-            first, low = last[np.searchsorted(owner, owner)], np.full(len(last), -np.inf)
             above = values[np.minimum(stops, len(values) - 1)]
-            high = np.minimum((values[stops - 1] + above) / 2, np.nextafter(above, -np.inf))
-        parts.append((owner, np.full(len(last), j), first, last, low, high))
-
-    ends, unbounded = [f.reduceat(bins[0], starts) for f in (np.minimum, np.maximum)], np.inf + sizes
-    parts.insert(0, (group[starts], 0 * sizes, *ends, -unbounded, unbounded))
-    splits = dict(zip(("group", "input", "first", "last", "low", "high"), map(np.concatenate, zip(*parts))))
-    by_group = np.argsort(splits["group"], kind="stable")
-    splits = {name: values[by_group] for name, values in splits.items()}
-    # Column sampling sees a number as one column and every category as its own, as one-hot encoding does.
-    columns = np.cumsum(splits["first"] == splits["last"])
-    return bins, {**splits, "column": columns - columns[np.searchsorted(splits["group"], splits["group"])]}
+            midway = np.minimum((values[stops - 1] + above) / 2, np.nextafter(above, -np.inf))
+            lowest = numbers[np.searchsorted(owner, owner)]
+            part = part._replace(first=lowest, low=np.full(len(opens), -np.inf), high=midway)
+        parts.append(part)
 
+    first, last = np.minimum.reduceat(bins[0], starts), np.maximum.reduceat(bins[0], starts)
+    unbounded = np.full(len(starts), np.inf)
+    unsplit = _Splits(group[starts], np.zeros_like(starts), first, last, -unbounded, unbounded)
+    splits = _Splits(*map(np.concatenate, zip(unsplit, *parts)))
+    return bins, splits.pick(np.argsort(splits.group, kind="stable"))
 
-def _with_room_on_both_sides(
-    splits: dict, bins: np.ndarray, group: np.ndarray, weight: np.ndarray, least: float
-) -> dict:
-    """Drop the splits that can never be taken: a row's curvature is at most a quarter of its weight."""
+
+def _lighter_side(splits: _Splits, bins: np.ndarray, group: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The weight of all the group's rows on the lighter side of each split."""
     upto = np.bincount(bins.ravel(), np.tile(weight, len(bins))).cumsum()
-    left = upto[splits["last"]] - upto[splits["first"] - 1]
-    right = np.bincount(group, weight)[splits["group"]] - left
-    keep = (np.minimum(left, right) >= max(least, 1 / _GRID)) | np.isinf(splits["high"])
-    kept = {name: values[keep] for name, values in splits.items()}
-    return {**kept, "unsplit": np.flatnonzero(np.isinf(kept["high"]))}
+    left = upto[splits.last] - upto[splits.first - 1]
+    return np.minimum(left, np.bincount(group, weight)[splits.group] - left)
 
 
 def _grow(
     group: np.ndarray,
     bins: np.ndarray,
-    splits: dict,
+    splits: _Splits,
     allowed: np.ndarray,
     slopes: np.ndarray,
     params: BoostingParams,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow one tree for every group. Returns the split at each group's nodes, and each row's leaf."""
-    owner, unsplit, first, last = splits["group"], splits["unsplit"], splits["first"], splits["last"]
-    stride, rows, numbers = bins[-1].max() + 1, np.arange(len(group)), np.arange(len(owner))
+    unsplit, numbers = np.flatnonzero(np.isinf(splits.high)), np.arange(len(splits.group))
+    stride, rows = bins[-1].max() + 1, np.arange(len(group))
 
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + params.reg_lambda)
@@ -199,17 +221,20 @@ def _grow(
         histogram, offset = np.zeros(width * stride, complex), node * stride
         for column in bins:
             np.add.at(histogram, offset + column, slopes)
+
+        # From here on, arrays have a row for each node of the level and a column for each split.
         upto = histogram.reshape(width, stride).cumsum(axis=1)
-        left = upto.take(last, axis=1) - upto.take(first - 1, axis=1)
+        left = upto.take(splits.last, axis=1) - upto.take(splits.first - 1, axis=1)
         whole = left.take(unsplit, axis=1)
-        right = whole.take(owner, axis=1) - left
+        right = whole.take(splits.group, axis=1) - left
         usable = allowed & (np.minimum(left.imag, right.imag) >= params.min_child_weight)
         merit = (worth(left) + worth(right)) * usable
         merit[:, unsplit] = worth(whole) + _MIN_GAIN
-        is_best = merit == np.maximum.reduceat(merit, unsplit, axis=1).take(owner, axis=1)
-        chosen = np.minimum.reduceat(np.where(is_best, numbers, len(owner)), unsplit, axis=1).T
+        is_best = merit == np.maximum.reduceat(merit, unsplit, axis=1).take(splits.group, axis=1)
+        chosen = np.minimum.reduceat(np.where(is_best, numbers, len(numbers)), unsplit, axis=1).T
         levels.append(chosen)
+
         split = chosen.take(group * width + node)
-        own_bin = bins.take(splits["input"].take(split) * len(group) + rows)
-        node = 2 * node + ((own_bin < first.take(split)) | (own_bin > last.take(split)))
+        own_bin = bins.take(splits.input[split] * len(group) + rows)
+        node = 2 * node + ((own_bin < splits.first[split]) | (own_bin > splits.last[split]))
     return np.hstack(levels), group * 2**params.max_depth + node

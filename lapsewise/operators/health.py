@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.dates import covering_mondays
 from lapsewise.functions.numbers import exceeds, finite_or_null
 from lapsewise.functions.sql import literal, over
 from lapsewise.operators.accuracy import accuracy, judged_rows, overall_accuracy
@@ -134,14 +133,22 @@ def headline(window: DataFrame, reference: DataFrame, snapshot: dt.date, window_
     return constant_rows(spark, [[values[name] for name in types]], types)
 
 
+def in_weekly_windows(predictions: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Repeat each judged row for every Monday, as `snapshot`, whose window by `in_window` holds it."""
+    first_monday = "next_day(CAST(score_ts - INTERVAL 1 MICROSECOND AS DATE), 'Monday')"
+    return (
+        judged_rows(predictions)
+        .selectExpr("*", f"{first_monday} AS _first")
+        .selectExpr("*", f"explode({literal(range(0, window_days + 1, 7))}) AS _later")
+        .selectExpr("* EXCEPT (_first, _later)", "date_add(_first, _later) AS snapshot")
+        .where(f"datediff(snapshot, CAST(score_ts AS DATE)) <= {window_days}")
+    )
+
+
 def weekly_metrics(predictions: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Accuracy over the trailing window of every Monday up to the latest score, all in one plan."""
     last_day = predictions.selectExpr("CAST(max(score_ts) AS DATE)").scalar()
-    windows = (
-        judged_rows(predictions)
-        .selectExpr("score", "label", f"explode({covering_mondays('score_ts', window_days)}) AS snapshot")
-        .where(F.col("snapshot") <= last_day)
-    )
+    windows = in_weekly_windows(predictions, window_days).where(F.col("snapshot") <= last_day)
     return accuracy(windows, ["snapshot"]).drop("ece")
 
 

@@ -14,24 +14,24 @@ from lapsewise.operators.accuracy import overall_accuracy, roc_curve
 from lapsewise.operators.concordance import concordance
 from lapsewise.operators.decisions import classification_report, confusion_matrix
 from lapsewise.operators.encoding import feature_names
-from lapsewise.operators.features import first_month_accounts
+from lapsewise.operators.features import FEATURE_TABLE_COLUMNS, first_month_accounts
 from lapsewise.operators.frames import summarize
 from lapsewise.operators.lifetimes import account_lifetimes
 from lapsewise.operators.splits import SEED, with_holdout
 from lapsewise.operators.validation import configured_segments
 from lapsewise.operators.versions import current_versions
 from lapsewise.plans.monitoring import control_table
-from lapsewise.plans.preparation import read_accounts, read_cleaned, stored_caps
+from lapsewise.plans.preparation import read_accounts, read_cleaned, stored_caps, write_with_caps
 from lapsewise.plans.reports import records, report
 from lapsewise.schemas import CATEGORICAL_FEATURES, MODEL_RUNS, NUMERIC_FEATURES, SEGMENT, SEGMENT_CONFIG, TARGET
 from lapsewise.sources.tables import read_parquet, write_csv, write_lines, write_parquet
-from lapsewise.workspace import concurrently, materialize
+from lapsewise.workspace import concurrently, materialize, new_folder
 
 
 def fit_survival_baseline(
     spark: SparkSession, cleaned_path: str, curve_path: str, seed: int = SEED
 ) -> DataFrame:
-    """Fit the retention curve on 80% of accounts, judge it on the rest, and export it as one CSV file.
+    """Fit the retention curve on 80% of accounts, evaluate it on the rest, and export it as one CSV file.
 
     The concordance scores an account by the curve at its own duration. That gives the outcome away, so
     the figure is a consistency check and no measure of skill.
@@ -63,7 +63,7 @@ def fit_survival_baseline(
 def evaluate_classifier(
     spark: SparkSession, cleaned_path: str, output_dir: str, params: dict | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Fit the classifier on 80% of accounts and judge it on the rest; returns every account's score.
+    """Fit the classifier on 80% of accounts and evaluate it on the rest; returns every account's score.
 
     Writes `model`, `feature_names`, `roc_curve` and `holdout.json`.
     """
@@ -132,6 +132,26 @@ def train_segment_models(
     return train_segments(read_accounts(spark, activity_path), segments, registry, job, params)
 
 
+def train_all_models(
+    spark: SparkSession,
+    activity_path: str,
+    config_path: str,
+    registry_path: str,
+    model_dir: str,
+    job: str,
+    params: dict | None = None,
+) -> DataFrame:
+    """`train_segment_models` and `train_and_publish` side by side, cleaning the export only once."""
+    segments = configured_segments(read_parquet(spark, config_path, SEGMENT_CONFIG))
+    accounts, features_path = read_accounts(spark, activity_path), new_folder(spark)
+    write_with_caps(accounts.rows.selectExpr(*FEATURE_TABLE_COLUMNS), accounts.caps, features_path)
+    return concurrently(
+        spark,
+        lambda: train_segments(accounts, segments, ModelRegistry(spark, registry_path), job, params),
+        lambda: train_and_publish(spark, features_path, model_dir, params=params),
+    )[0]
+
+
 def retrain_flagged_segments(
     spark: SparkSession,
     activity_path: str,
@@ -152,12 +172,14 @@ def retrain_flagged_segments(
     flags = control.where(f"needs_retrain AND snapshot = {typed(snapshot, 'DATE')}")
     trained = train_segments(accounts, segments.join(flags, list(SEGMENT), "left_semi"), registry, job, params)
     previous = current_versions(registry.runs().where(f"NOT job <=> {literal(job)}"))
+    outcome = """CASE WHEN status IS NULL THEN 'kept' WHEN status = 'trained' THEN 'retrained'
+        WHEN status = 'failed' THEN 'failed' ELSE 'skipped' END AS outcome"""
     return (
         segments.join(trained, list(SEGMENT), "left")
         .join(previous.selectExpr(*SEGMENT, "run_id AS previous_run_id"), list(SEGMENT), "left")
         .selectExpr(
             *SEGMENT,
-            "IF(status IS NULL, 'kept', IF(status = 'trained', 'retrained', 'skipped')) AS outcome",
+            outcome,
             "previous_run_id",
             "coalesce(run_id, previous_run_id) AS current_run_id",
             "IF(status = 'trained', n_train, NULL) AS n_train",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import accuracy, decisions, labels, sketches, versions
-from lapsewise.operators import model_cards as cards
 from lapsewise.plans import monitoring
 from lapsewise.queries import inputs
 from lapsewise.schemas import SEGMENT
@@ -61,5 +60,5 @@ def model_version_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable card for every segment's model."""
-    runs, configs = (read_table(spark, data_dir, name) for name in ("model_runs", "segment_config"))
-    return cards.model_cards(runs, configs, inputs.predictions(spark, data_dir))
+    paths = [table_path(data_dir, name) for name in ("model_runs", "segment_config", "predictions")]
+    return monitoring.write_model_cards(spark, *paths, new_folder(spark))

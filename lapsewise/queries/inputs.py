@@ -9,7 +9,7 @@ from lapsewise.plans import preparation, training
 from lapsewise.sources.tables import read_table, table_path
 from lapsewise.workspace import new_folder
 
-# The date as of which the monitoring queries judge the served scores.
+# The date as of which the monitoring queries measure the served scores.
 SNAPSHOT = dt.date(2024, 4, 15)
 
 

@@ -38,12 +38,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound new player's score under the segment's model, as stored after all nights."""
     activity, configs = inputs.activity_path(data_dir), table_path(data_dir, "segment_config")
-    registry, output = new_folder(spark), new_folder(spark)
-    model, _ = concurrently(
-        spark,
-        lambda: inputs.published_model(spark, data_dir),
-        lambda: training.train_segment_models(spark, activity, configs, registry, "initial"),
-    )
+    registry, model, output = new_folder(spark), new_folder(spark), new_folder(spark)
+    training.train_all_models(spark, activity, configs, registry, model, "initial")
     scoring.score_night(spark, table_path(data_dir, "new_players"), registry, model, output)
     return scoring.nightly_scores(spark, output)
 

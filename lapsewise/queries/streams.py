@@ -4,52 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.queries import inputs
 from lapsewise.schemas import TABLES
-from lapsewise.sources.tables import read_table
+from lapsewise.sources.tables import read_table, table_path
 from lapsewise.streaming import activity, scores
 from lapsewise.streaming.runtime import replay
-from lapsewise.workspace import concurrently, new_folder
+from lapsewise.workspace import new_folder
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name), TABLES[name])
+def _stream_and_folder(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    folder = new_folder(spark)
+    return replay(spark, table_path(data_dir, name), TABLES[name], folder), folder
 
 
 def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every player-month in the feed."""
-    return activity.keep_newest_months(_stream(spark, data_dir, "activity_feed"), new_folder(spark))
+    return activity.keep_newest_months(*_stream_and_folder(spark, data_dir, "activity_feed"))
 
 
 def stream_account_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's last activity and churn state."""
-    months = activity.keep_active_months(_stream(spark, data_dir, "player_activity"), new_folder(spark))
+    months = activity.keep_active_months(*_stream_and_folder(spark, data_dir, "player_activity"))
     return activity.account_silence(months)
 
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's spells of activity, which reveal returns after churn."""
-    months = activity.keep_active_months(_stream(spark, data_dir, "player_activity"), new_folder(spark))
+    months = activity.keep_active_months(*_stream_and_folder(spark, data_dir, "player_activity"))
     return activity.activity_spells(months)
 
 
 def stream_score_new_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published model's score for every sound arriving row."""
-    model, players = concurrently(
-        spark, lambda: inputs.published_model(spark, data_dir), lambda: _stream(spark, data_dir, "new_players")
-    )
-    return scores.score_arrivals(players, model, new_folder(spark))
+    players, folder = _stream_and_folder(spark, data_dir, "new_players")
+    return scores.score_arrivals(players, inputs.published_model(spark, data_dir), folder)
 
 
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's latest churn probability."""
-    return scores.keep_latest_scores(_stream(spark, data_dir, "predictions"), new_folder(spark))
+    return scores.keep_latest_scores(*_stream_and_folder(spark, data_dir, "predictions"))
 
 
 def stream_rolling_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's error and calibration over the trailing 60 days of every Monday."""
-    return scores.keep_rolling_health(_stream(spark, data_dir, "predictions"), new_folder(spark))
+    return scores.keep_rolling_health(*_stream_and_folder(spark, data_dir, "predictions"))
 
 
 def stream_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's weekly deposit drift."""
-    reference = read_table(spark, data_dir, "ref_sample")
-    return scores.keep_weekly_drift(_stream(spark, data_dir, "predictions"), reference, new_folder(spark))
+    predictions, folder = _stream_and_folder(spark, data_dir, "predictions")
+    return scores.keep_weekly_drift(predictions, read_table(spark, data_dir, "ref_sample"), folder)

@@ -12,16 +12,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows leave the cleaning windows sorted by account, so aggregating them needs no hash table.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     # The jobs share most of their generated code, so keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Streams keep state for every account, which on a large table outgrows the executors' heaps.
-LARGE_STATE_SETTINGS = {
+    # Streams keep state for every account, which on a large table would outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,6 +29,6 @@ LARGE_STATE_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
+    """Start or join a session. `settings` override the defaults; without `master`, spark-submit's applies."""
     builder = SparkSession.builder.appName("lapsewise").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

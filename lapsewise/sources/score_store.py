@@ -5,25 +5,38 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lapsewise.functions.sql import literal
+from lapsewise.operators.frames import aggregate, lookup_side
 from lapsewise.schemas import DATE, STRING
 from lapsewise.sources.files import Files
 from lapsewise.sources.tables import empty_table, write_parquet
+from lapsewise.workspace import materialize
 
 FOLDER_FIELDS = StructType([StructField("date", DATE), StructField("partner", STRING)])
+ROWS_PER_FILE = 4_000_000
 
+# On a mounted file system Hadoop adds a checksum file to each of the many files. Parquet checks its own pages.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _STORED_DAY = re.compile(r"score_date=(\d{4}-\d{2}-\d{2})")
 
 
 def spread_over_writers(rows: DataFrame, *folder_columns: str) -> DataFrame:
-    """Give each writer an equal range of folders and accounts.
-
-    A small folder becomes one file, and a very large one is shared by many writers.
-    """
+    """Share out the folders, so that a small one becomes one file and a large one has many writers."""
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(writers, *folder_columns, "account_id")
+    if rows.isStreaming:
+        # A stream cannot be counted first; ranges are sampled for each batch.
+        return rows.repartitionByRange(writers, *folder_columns, "account_id")
+    sizes = aggregate(rows, folder_columns, f"ceil(count(*) / {ROWS_PER_FILE}) AS _files")
+    sized = rows.join(lookup_side(sizes.where("_files > 1")), list(folder_columns), "left")
+    # Copies of one row differ only in the partition that they come from.
+    file = F.expr("coalesce(pmod(xxhash64(spark_partition_id(), account_id), _files), 0)")
+    return sized.withColumn("_file", file).repartition(writers, *folder_columns, "_file").select(rows.columns)
 
 
 def with_folders(
@@ -48,8 +61,8 @@ def publish_days(
     folders = FOLDER_FIELDS.names if by_partner else ["date"]
     files = Files(scores.sparkSession, path)
     with files.staging(path) as staged:
-        rows = spread_over_writers(with_folders(scores, date_column, folders), *folders)
-        rows.write.partitionBy(*folders).parquet(staged, compression="snappy")
+        rows = spread_over_writers(with_folders(materialize(scores), date_column, folders), *folders)
+        rows.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*folders).parquet(staged, compression="snappy")
         written = {name for name in files.names(staged) if name.startswith("date=")}
         for name in sorted(written):
             files.put_in_place(f"{staged}/{name}", f"{path}/{name}")

@@ -47,7 +47,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         )
 
 
-def write_lines(df: DataFrame, path: str) -> None:
-    """Overwrite the folder `path` with text files, one line for each value of the only column."""
+def write_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Overwrite the folder `path` with text files, which hold the values of the one column that names no folder."""
     with Files(df.sparkSession, path).replacing(path) as target:
-        df.write.text(target)
+        df.write.partitionBy(*partition_by).text(target)

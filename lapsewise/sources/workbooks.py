@@ -105,7 +105,7 @@ def _typed_cell(position: int, kind: str) -> str:
             return f"""CASE
                 WHEN {number} >= {_FIRST_SERIAL} AND {number} < {_LAST_SERIAL + 1}
                     THEN date_add({_SERIAL_EPOCH}, CAST(floor({number}) AS INT))
-                WHEN length({text}) = 10 AND {text} RLIKE '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'
+                WHEN length({text}) = 10 AND {text} RLIKE '(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'
                     THEN try_cast({text} AS DATE)
             END"""
     raise ValueError(f"Workbook columns cannot have the type {kind}")

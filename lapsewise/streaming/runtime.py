@@ -7,24 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lapsewise.sources.files import Files
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.workspace import new_folder
+from lapsewise.sources.tables import read_parquet
 
 REPLAY_BATCHES = 3
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in `folder`. The batch size also bounds what one key can bring at once."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in `folder`, however long ago they were written."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder)
 
 
-def replay(table: DataFrame, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of about `batches` batches, to build up a job's state."""
-    spark, folder = table.sparkSession, new_folder(table.sparkSession)
-    rows_per_file = max(1, math.ceil(table.count() / batches))
-    table.select(*schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return file_stream(spark, folder, schema, max(1, math.ceil(files / batches)))
+def replay(spark: SparkSession, path: str, schema: StructType, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All rows of a stored table as a stream of about `batches` batches, to build up a job's state.
+
+    A batch is made of whole files, so a table with too few is first copied into smaller ones. The copy is
+    made once, in the job's `folder`, so that a resumed job finds the files that it has already read.
+    """
+    table = read_parquet(spark, path, schema)
+    if len(table.inputFiles()) < max(batches, 2):
+        files, path = Files(spark, folder), f"{folder}/replayed"
+        if not files.exists(path):
+            with files.staging(folder) as staged:
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(staged)
+                files.move(staged, path)
+        table = spark.read.schema(schema).parquet(path)
+    return file_stream(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

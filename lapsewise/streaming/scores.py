@@ -4,14 +4,13 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from lapsewise.functions.dates import covering_mondays, week_start
+from lapsewise.functions.dates import week_start
 from lapsewise.functions.numbers import exceeds, is_finite, predicted_label
 from lapsewise.functions.sql import literal, typed
 from lapsewise.models.classifier import ChurnClassifier
-from lapsewise.operators.accuracy import judged_rows
 from lapsewise.operators.drift import DRIFT_BINS, DRIFT_THRESHOLD, divergences
 from lapsewise.operators.frames import aggregate, summarize, with_known
-from lapsewise.operators.health import HEADLINE_FEATURE, WINDOW_DAYS
+from lapsewise.operators.health import HEADLINE_FEATURE, WINDOW_DAYS, in_weekly_windows
 from lapsewise.operators.ranks import exact_quantiles
 from lapsewise.operators.scores import latest_scores
 from lapsewise.operators.validation import SCORING_KEY, check_player_rows
@@ -43,9 +42,7 @@ def keep_latest_scores(predictions: DataFrame, folder: str) -> DataFrame:
 def keep_rolling_health(predictions: DataFrame, folder: str, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Keep each partner's error and calibration over the trailing window of every Monday."""
     key = ["snapshot", "partner_id"]
-    windows = with_known(judged_rows(predictions), ["partner_id"]).selectExpr(
-        "partner_id", "score", "label", f"explode({covering_mondays('score_ts', window_days)}) AS snapshot"
-    )
+    windows = in_weekly_windows(with_known(predictions, ["partner_id"]), window_days)
     health = aggregate(
         windows,
         key,

@@ -1,8 +1,12 @@
-"""Slow definitions in exact arithmetic that several tests compare with."""
+"""Slow, independent definitions that the tests compare with."""
 
+import html
+import io
 import math
+import re
+import zipfile
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -27,3 +31,25 @@ def drift_of(current: Sequence[float], reference: Sequence[float]) -> tuple:
     bins = list(zip(shares(current), shares(reference)))
     kl = sum(ref * math.log(ref / cur) for cur, ref in bins)
     return len(current), len(reference), kl, sum((cur - ref) * math.log(cur / ref) for cur, ref in bins)
+
+
+def sheet_records(content: bytes) -> dict[int, dict[str, str | float]]:
+    """The rows of a plainly written workbook's first tab, by row number, found with patterns alone."""
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        parts = {name: package.read(name).decode() for name in package.namelist()}
+    link = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    sheet = re.search(rf'Id="{link}"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    shared = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
+
+    def value(attributes: str, body: str) -> str | float:
+        text = re.sub(r"<[^>]*>", "", body)
+        if 't="s"' in attributes:
+            return value("inlineStr", shared[int(text)])
+        return html.unescape(text) if "inlineStr" in attributes else float(text)
+
+    rows = defaultdict(dict)
+    for letters, number, *cell in re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{sheet}"], re.DOTALL):
+        if value(*cell) != "":
+            rows[int(number)][letters] = value(*cell)
+    header = rows.pop(1)
+    return {number: {header.get(letters): found for letters, found in cells.items()} for number, cells in rows.items()}

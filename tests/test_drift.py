@@ -67,6 +67,6 @@ def test_a_reference_sample_is_repeatable_and_survives_its_files(spark, tmp_path
     rows = rows_of(drawn, "partner_id", "feature", "value")
     assert len(rows) == 100
     assert rows_of(drawn) == rows_of(sample_reference(accounts.repartition(3), features=["f"], size=25))
-    write_partner_references(drawn, str(tmp_path / "references"))
+    write_partner_references(drawn, str(tmp_path / "references"), ["f"])
     stored = read_partner_references(spark, str(tmp_path / "references"))
     assert rows_of(stored, "partner_id", "feature", "value") == rows

@@ -146,8 +146,9 @@ def test_training_scoring_and_monitoring_form_one_chain(spark, paths, tmp_path):
 
 
 def test_a_growing_table_of_predictions_is_copied_file_by_file(spark, tmp_path):
+    rows = [prediction(1, "2024-01-01", 0.5)] * 2
     for number in (1, 2):
-        parquet(tmp_path / "in coming" / f"{number}.parquet", [prediction(1, "2024-01-01", 0.5)] * 2, schemas.PREDICTIONS)
+        parquet(tmp_path / "in coming" / f"{number}.parquet", rows, schemas.PREDICTIONS)
         assert maintenance.add_predictions(spark, f"{tmp_path}/in coming", f"{tmp_path}/store").count() == 2 * number
 
 

@@ -83,7 +83,7 @@ def test_a_model_refuses_to_work_without_what_it_needs(spark, accounts, tmp_path
 
 
 def test_the_command_line_trains_on_chosen_columns_and_settings(spark, accounts, tmp_path, monkeypatch):
-    monkeypatch.setattr("lapsewise.cli.build_session", lambda: spark)
+    monkeypatch.setattr("lapsewise.cli.build_session", lambda settings: spark)
     accounts.withColumnRenamed("quick_churn", "left early").write.parquet(str(tmp_path / "features"))
     paths = [f"--features-path={tmp_path}/features", f"--model-dir={tmp_path}/model", f"--result-path={tmp_path}/out"]
     columns = ["--target", "left early", "--numeric-cols", "total_handle", "total_ngr", "--categorical-cols"]
@@ -120,7 +120,8 @@ def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured
     registry, register = ModelRegistry(spark, str(tmp_path)), ModelRegistry.register
 
     def train(job, **options):
-        return segments.train_segments(TrainingAccounts(accounts, CAPS), configured, registry, job, FEW_TREES, **options)
+        training = TrainingAccounts(accounts, CAPS)
+        return segments.train_segments(training, configured, registry, job, FEW_TREES, **options)
 
     def register_then_stop(self, runs):
         register(self, runs)
@@ -164,7 +165,7 @@ def test_small_segments_borrow_from_the_narrowest_sufficient_pool(accounts, conf
 
 def test_encoding_orders_categories_by_code_point_with_null_last(spark):
     categories = ["", "B", "a", "line\nbreak", "null", "Ａ", "\U0001f600", None]
-    rows = frame(spark, [(i, value, None) for i, value in enumerate([*categories, "unseen"])], "id int, c string, x double")
+    rows = frame(spark, enumerate([*categories, "unseen"]), "id int, c string").selectExpr("*", "double(NULL) AS x")
     features = feature_list(rows.where("id < 8"), ["x"], ["c"])
     names = [row.name for row in feature_names(features).collect()]
     assert [json.loads(name.removeprefix("c=")) for name in names[:-1]] == categories and names[-1] == "x"
@@ -183,7 +184,8 @@ def test_logistic_fit_copes_with_separable_rows_and_needs_both_labels(spark):
 
 def test_few_profiles_are_their_own_clusters(spark):
     rows = [("P", "a", 0.1 + 0.2, 5), ("P", "b", 0.3, 5), ("P", "c", 0.9, 5)]
-    found = cluster_profiles(frame(spark, rows, "partner_id string, state string, m double, flat double"), ["m", "flat"])
+    profiles = frame(spark, rows, "partner_id string, state string, m double, flat double")
+    found = cluster_profiles(profiles, ["m", "flat"])
     assert rows_of(found, "state", "cluster_id", "distance") == [("a", 0, 0), ("b", 0, 0), ("c", 1, 0)]
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from lapsewise.plans import maintenance, scoring
 from lapsewise.schemas import PREDICTIONS
-from lapsewise.sources import keyed_table
+from lapsewise.sources import keyed_table, score_store
 from lapsewise.sources.files import Files
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.tables import write_parquet
@@ -71,6 +71,14 @@ def test_publishing_a_day_again_touches_no_other(spark, tmp_path):
     assert rows_of(scoring.published_scores(spark, str(output), FIRST, "007"), "partner_id") == [("007",)]
 
 
+def test_a_large_folder_is_shared_by_several_writers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(score_store, "ROWS_PER_FILE", 50)
+    scores = spark.range(500).selectExpr("id AS account_id", f"DATE '{FIRST}' AS day", "string(id < 20) AS partner_id")
+    score_store.publish_days(scores, str(tmp_path), "day")
+    small, large = (len(list(tmp_path.glob(f"*/partner={name}/*.parquet"))) for name in ("true", "false"))
+    assert small == 1 < large and spark.read.parquet(str(tmp_path)).count() == 500
+
+
 def test_thirty_accounts_give_three_riskiest_even_when_tied(spark, tmp_path):
     rows = [prediction(i, "2024-01-01 00:00", 0.9 if i == 29 else 0.5, partner_id=" P,") for i in range(30)]
     scoring.publish_scores(spark, parquet(tmp_path / "a.parquet", rows, PREDICTIONS), str(tmp_path))

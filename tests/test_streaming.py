@@ -9,7 +9,7 @@ from lapsewise.models.classifier import ChurnClassifier
 from lapsewise.schemas import ACTIVITY, ACTIVITY_FEED, NEW_PLAYERS, PREDICTIONS
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.streaming.activity import account_silence, activity_spells, keep_active_months, keep_newest_months
-from lapsewise.streaming.runtime import file_stream
+from lapsewise.streaming.runtime import file_stream, replay
 from lapsewise.streaming.scores import keep_rolling_health, score_arrivals
 from tests.support import activity, month, parquet, prediction, rows_of, settings
 
@@ -66,6 +66,16 @@ def test_a_batch_repeated_after_a_stop_is_not_counted_twice(deliver, tmp_path, m
     assert [row.n_records for row in table.orderBy("snapshot").collect()] == [2] + [3] * 8
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_replay_has_several_batches_and_adds_nothing_the_second_time(spark, deliver, tmp_path, files):
+    for _ in range(files):
+        deliver([prediction(1, "2024-01-01 00:00", 0.5, label=1)] * (6 // files), PREDICTIONS)
+    for _ in range(2):
+        stream = replay(spark, f"{tmp_path}/landing", PREDICTIONS, str(tmp_path))
+        assert {row.n_records for row in keep_rolling_health(stream, str(tmp_path)).collect()} == {6}
+    assert len(list(tmp_path.glob("table/*/_FINISHED"))) == 3 and (tmp_path / "replayed").exists() == (files == 1)
+
+
 def test_arrivals_are_scored_once_across_runs(spark, deliver, tmp_path):
     training = spark.range(40).selectExpr("double(id) AS total_handle_log", "int(id < 20) AS quick_churn")
     ChurnClassifier(["total_handle_log"], [], {"n_estimators": 3}).fit(training).save(f"{tmp_path}/model")

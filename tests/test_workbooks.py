@@ -37,7 +37,9 @@ def workbook(rows, share_text=False):
         return f'<c r="{place}" t="s"><v>{len(shared) - 1}</v></c>'
 
     def links(*targets):
-        entries = (f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        entries = (
+            f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     letters = ["Y", "Z", *(f"A{letter}" for letter in "ABCDEFGHIJKLMN")]
