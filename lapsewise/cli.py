@@ -1,7 +1,8 @@
-"""The command line: one subcommand for each batch job, with one option for each of its arguments."""
+"""The command line: one subcommand for each job, with one option for each of its arguments."""
 
 import argparse
 import datetime as dt
+import importlib
 import inspect
 import json
 import logging
@@ -9,13 +10,21 @@ import typing
 from collections.abc import Callable, Sequence
 from types import UnionType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.plans import maintenance, monitoring, preparation, scoring, studies, training
+from lapsewise.plans import maintenance, monitoring, preparation, scoring, streams, studies, training
 from lapsewise.session import build_session
 from lapsewise.sources.tables import write_parquet
 
+
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made analysis of a data folder, named like `retention.retention_curve`."""
+    module, _, function = name.partition(".")
+    return getattr(importlib.import_module(f"lapsewise.queries.{module}"), function)(spark, data_dir)
+
+
 JOBS: tuple[Callable[..., DataFrame | None], ...] = (
+    query,
     preparation.ingest_workbooks,
     preparation.prepare_from_workbooks,
     preparation.profile_export,
@@ -53,6 +62,13 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     maintenance.backfill_labels,
     maintenance.store_scores_by_day,
     maintenance.archive_old_scores,
+    streams.follow_feed,
+    streams.follow_silence,
+    streams.follow_spells,
+    streams.follow_new_players,
+    streams.follow_latest_scores,
+    streams.follow_health,
+    streams.follow_drift,
     studies.compare_models,
     studies.fit_individual_curves,
     studies.fit_trajectory_model,

@@ -1,9 +1,10 @@
-"""Small reshaping steps that the other operators share."""
+"""Small reshaping steps that the operators, models and stores share."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewise.functions.numbers import nan_to_null
 from lapsewise.functions.sql import listed, literal, quoted, typed
@@ -79,6 +80,12 @@ def constant_rows(spark: SparkSession, rows: Sequence[Sequence], types: Mapping[
     return spark.sql(f"SELECT * FROM VALUES {values} AS constants({listed(types)})")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan that uses it."""
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return constant_rows(spark, [[None] * len(types)], types).where("false")
+
+
 def lookup_side(df: DataFrame) -> DataFrame:
     """Prepare the side of a join that has one row for each key, where the other side may have hot keys.
 

@@ -16,12 +16,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, lookup_side
 from lapsewise.functions.numbers import finite_or_null, sigmoid
 from lapsewise.functions.sql import literal, quoted
 from lapsewise.models import trees
 from lapsewise.models.cluster_trees import fit_on_cluster
 from lapsewise.models.trees import Booster, BoostingParams
-from lapsewise.operators.frames import aggregate, lookup_side
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lapsewise.workspace import concurrently, materialize
 
@@ -100,11 +100,16 @@ def fit_booster(rows: DataFrame, inputs: Inputs, params: BoostingParams) -> Boos
     return Booster.from_bytes(results[0].booster)
 
 
+def fitting_errors(boosters: DataFrame) -> dict[int, str]:
+    """The failed models in a stored result of `fit_boosters`."""
+    return dict(boosters.where("error IS NOT NULL").select("model_id", "error").collect())
+
+
 def require_fitted(boosters: DataFrame) -> DataFrame:
     """Store the result of `fit_boosters`, raising `TrainingError` if any model failed."""
     stored = materialize(boosters)
-    for failure in stored.where("error IS NOT NULL").select("model_id", "error").collect():
-        raise TrainingError(f"Model {failure.model_id}: {failure.error}")
+    if errors := fitting_errors(stored):
+        raise TrainingError(f"These models could not be fitted: {errors}")
     return stored
 
 
@@ -153,9 +158,11 @@ def _fit_in_tasks(rows: DataFrame, tasks: Mapping[int, int], numeric: int, param
 
     if len(tasks) > 1:
         plan = pa.table({"model_id": list(tasks), "task": pa.array(tasks.values(), pa.int32())})
-        assigned = rows.join(rows.sparkSession.createDataFrame(plan), "model_id")
+        # The plan has twelve bytes for each model.
+        assigned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), "model_id")
         dealt = assigned.repartitionById(max(tasks.values()) + 1, F.col("task"))
     else:
+        # A lone model was counted too, and is within the limit for one task.
         dealt = rows.where(F.col("model_id").isin(list(tasks))).repartition(1)
     return dealt.select("model_id", "x", "label", "weight").mapInArrow(fit_task, _BOOSTERS)
 
@@ -179,7 +186,7 @@ def with_own_model_score(rows: DataFrame, boosters: DataFrame, inputs: Inputs) -
     """Add the `score` of the booster that each row's `model_id` names; every such booster must exist.
 
     Models travel to their rows in a shuffle, so their total size is never broadcast. A model with many
-    rows is copied to as many shards as keep each near `USUAL_TASK_ROWS`. `rows` is read twice.
+    rows is copied to as many shards as keep each near `USUAL_TASK_ROWS`. `rows` are distinct, and read twice.
     """
 
     def score(shard: pa.Table, models: pa.Table) -> pa.Table:

@@ -55,7 +55,8 @@ class ChurnClassifier:
     @property
     def encoding(self) -> DataFrame:
         """The `feature_list` learned from the training rows."""
-        self._require_fitted()
+        if self._encoding is None:
+            raise NotFittedError("Only a model that was fitted here or loaded from a folder lists its encoding.")
         return self._encoding
 
     def fit(self, training: DataFrame, target: str = TARGET) -> Self:
@@ -96,12 +97,17 @@ class ChurnClassifier:
         files = Files(spark, folder)
         if not files.exists(f"{folder}/meta.json"):
             raise NotFittedError(f"No fitted model has been saved in {folder}")
-        settings = read_json(spark, f"{folder}/meta.json")
-        model = cls(params=settings.pop("xgb_params"), **settings)
-        model._booster = Booster.from_bytes(files.read(f"{folder}/trees.npy"))
+        model = cls.restore(read_json(spark, f"{folder}/meta.json"), files.read(f"{folder}/trees.npy"))
         model._encoding = spark.read.schema(_ENCODING).parquet(f"{folder}/encoding")
         return model
 
+    @classmethod
+    def restore(cls, metadata: Mapping[str, Any], trees: bytes) -> Self:
+        """A model that can score, from its stored metadata and trees alone."""
+        model = cls(*(metadata[key] for key in ("numeric_cols", "categorical_cols", "xgb_params", "amount_caps")))
+        model._booster = Booster.from_bytes(trees)
+        return model
+
     def _require_fitted(self) -> None:
         if self._booster is None:
             raise NotFittedError("This classifier has no trees yet; use fit() or ChurnClassifier.load().")

@@ -14,9 +14,9 @@ from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, stacked, summarize
 from lapsewise.functions.sql import literal
 from lapsewise.models.trees import MISSING, Booster, BoostingParams
-from lapsewise.operators.frames import aggregate, stacked, summarize
 from lapsewise.operators.ranks import ranked_values
 from lapsewise.workspace import materialize, new_folder
 

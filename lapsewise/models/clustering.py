@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, summarize, with_known
 from lapsewise.functions.sql import literal
-from lapsewise.operators.frames import aggregate, summarize, with_known
 from lapsewise.operators.splits import SEED
 from lapsewise.schemas import SEGMENT
 from lapsewise.workspace import materialize

@@ -8,13 +8,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, lookup_side, stacked, summarize
 from lapsewise.functions.numbers import sigmoid, zero_if_missing
 from lapsewise.functions.sql import literal
 from lapsewise.models.boosting import Inputs, fit_boosters, require_fitted, with_own_model_score
 from lapsewise.models.logistic import fit_logistic, linear_predictor
 from lapsewise.models.trees import BoostingParams
 from lapsewise.operators.accuracy import accuracy
-from lapsewise.operators.frames import aggregate, lookup_side, stacked, summarize
 from lapsewise.operators.splits import SEED, with_folds
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from lapsewise.workspace import concurrently, materialize

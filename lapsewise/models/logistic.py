@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, constant_rows
 from lapsewise.functions.numbers import sigmoid, softplus, zero_if_missing
 from lapsewise.functions.sql import literal
-from lapsewise.operators.frames import aggregate, constant_rows
 from lapsewise.schemas import MONITORED_FEATURES, NUMERIC_FEATURES, TARGET
 
 MAX_SCANS = 100

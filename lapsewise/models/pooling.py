@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import lookup_side, summarize
 from lapsewise.functions.sql import literal
 from lapsewise.models.boosting import Inputs, fit_boosters, require_fitted, with_own_model_score
 from lapsewise.models.clustering import CLUSTERS, PROFILE, cluster_profiles, segment_profiles
 from lapsewise.models.trees import BoostingParams
-from lapsewise.operators.frames import lookup_side, summarize
 from lapsewise.operators.splits import with_holdout
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
 from lapsewise.workspace import materialize

@@ -5,9 +5,9 @@ from typing import Self
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.frames import aggregate, assign
 from lapsewise.functions.numbers import clamped
 from lapsewise.operators.accuracy import judged_rows
-from lapsewise.operators.frames import aggregate, assign
 from lapsewise.sources.files import Files, read_json, write_json
 
 # Scores are counted on a grid of this many steps, which bounds the fit and the model on any input.

@@ -1,13 +1,15 @@
 """The store of segment models: every version, with its metadata and metrics, under its segment and run id."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from lapsewise.frames import aggregate, summarize
 from lapsewise.functions.sql import literal
-from lapsewise.operators.frames import aggregate, summarize
+from lapsewise.models.classifier import ChurnClassifier, NotFittedError
 from lapsewise.schemas import BINARY, MODEL_RUNS, SEGMENT, STRING
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.sources.tables import read_parquet
 
 _SCHEMA = StructType([*MODEL_RUNS, StructField("job", STRING), StructField("booster", BINARY)])
 
@@ -22,15 +24,13 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, ["run_id"], _SCHEMA)
 
-    def exists(self) -> bool:
-        return self._table.exists()
-
     def import_history(self, runs: DataFrame) -> None:
         """Start a new registry from earlier runs, whose models are not available."""
         absent = ("CAST(NULL AS STRING) AS job", "CAST(NULL AS BINARY) AS booster")
         self._table.create_if_absent(lambda: runs.selectExpr(*MODEL_RUNS.names, *absent))
 
     def runs(self) -> DataFrame:
+        """Every registered run, imported ones included."""
         return self._table.read()
 
     def runs_of(self, job: str) -> DataFrame:
@@ -49,10 +49,15 @@ class ModelRegistry:
         return aggregate(self.runs().where("job IS NOT NULL"), SEGMENT, latest)
 
     def boosters(self) -> DataFrame:
+        """Every stored model, with its run as `model_id`."""
         return self.runs().where("job IS NOT NULL").selectExpr("run_id AS model_id", "booster")
 
-
-def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The training runs in a registry, or in a plain Parquet table."""
-    registry = ModelRegistry(spark, path)
-    return registry.runs() if registry.exists() else read_parquet(spark, path, MODEL_RUNS)
+    def load(self, partner_id: str, state: str, run_id: int | None = None) -> ChurnClassifier:
+        """One segment's model, ready to score: that of `run_id`, or else its newest."""
+        wanted = [f"partner_id = {literal(partner_id)}", f"state = {literal(state)}", "job IS NOT NULL"]
+        if run_id is not None:
+            wanted.append(f"run_id = {run_id}")
+        run = self.runs().where(" AND ".join(wanted)).orderBy("trained_at", "run_id", ascending=False).first()
+        if run is None:
+            raise NotFittedError(f"The registry has no such model for {partner_id}, {state}.")
+        return ChurnClassifier.restore(json.loads(run.meta_json), run.booster)

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, lookup_side, summarize
 from lapsewise.functions.sql import UP_TO_HERE, listed, literal, over
-from lapsewise.models.boosting import Inputs, fit_boosters, with_own_model_score
+from lapsewise.models.boosting import Inputs, fit_boosters, fitting_errors, with_own_model_score
 from lapsewise.models.classifier import ChurnClassifier
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.operators.accuracy import accuracy
 from lapsewise.operators.features import TrainingAccounts, scoring_features
-from lapsewise.operators.frames import aggregate, lookup_side, summarize
 from lapsewise.operators.versions import parse_runs
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
 from lapsewise.sources.tables import write_parquet
@@ -91,11 +91,9 @@ def train_segments(
 def _finished_runs(rows: DataFrame, planned: DataFrame, template: ChurnClassifier, job: str) -> DataFrame:
     inputs = template.inputs
     results = materialize(fit_boosters(inputs.training_rows(rows, "label", "model_id"), inputs, template.params))
-    failures = results.where("error IS NOT NULL").select("model_id", "error").collect()
-    for failure in failures:
-        log.error("Run %s of job %s failed: %s", failure.model_id, job, failure.error)
-    if failures:
-        rows = rows.where(~rows.model_id.isin([failure.model_id for failure in failures]))
+    if errors := fitting_errors(results):
+        log.error("These runs of job %s failed: %s", job, errors)
+        rows = rows.where(~rows.model_id.isin(list(errors)))
     boosters = results.where("error IS NULL")
     measured = accuracy(with_own_model_score(rows, boosters, inputs), ["model_id"]).selectExpr(
         "model_id", "to_json(struct(auc_roc, auc_pr, brier, n_records AS n_train)) AS metrics_json"

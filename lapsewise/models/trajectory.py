@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, summarize
 from lapsewise.functions.dates import month_index
 from lapsewise.functions.sql import typed
 from lapsewise.models.boosting import Inputs, fit_booster, with_score
 from lapsewise.models.trees import BoostingParams
-from lapsewise.operators.frames import aggregate, summarize
 from lapsewise.operators.lifetimes import SILENT_MONTHS
 from lapsewise.operators.splits import with_holdout
 from lapsewise.workspace import materialize

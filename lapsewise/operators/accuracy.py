@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, constant_rows, summarize
 from lapsewise.functions.numbers import is_probability
 from lapsewise.functions.sql import over, typed
-from lapsewise.operators.frames import aggregate, constant_rows, summarize
 from lapsewise.operators.ranks import row_numbers, running_totals
 from lapsewise.workspace import materialize
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, lookup_side, nans_to_nulls
 from lapsewise.functions.numbers import finite_or_null
 from lapsewise.operators import cleaning
 from lapsewise.operators.cleaning import FIRST_DATE, HAS_KEY
-from lapsewise.operators.frames import aggregate, lookup_side, nans_to_nulls
 from lapsewise.operators.ranks import row_numbers
 from lapsewise.schemas import ACCOUNT_MONTH
 

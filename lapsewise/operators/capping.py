@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, assign, fill_steps, lookup_side, stacked
 from lapsewise.functions.numbers import clamped, nan_to_null
 from lapsewise.functions.sql import literal, quoted
-from lapsewise.operators.frames import aggregate, assign, fill_steps, lookup_side, stacked
 from lapsewise.operators.ranks import quantile, ranked_values, share_of, value_at
 from lapsewise.schemas import CAPPED_AMOUNTS
 

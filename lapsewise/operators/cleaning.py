@@ -12,11 +12,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, assign, floating_columns, nans_to_nulls
 from lapsewise.functions.dates import calendar_months
 from lapsewise.functions.numbers import finite_or_null, log_amount, signed_log, zero_if_missing
 from lapsewise.functions.sql import WHOLE_GROUP, listed, over, quoted
 from lapsewise.operators.capping import UPPER_LIMIT, Caps, apply_caps, fit_caps
-from lapsewise.operators.frames import aggregate, assign, floating_columns, nans_to_nulls
 from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, CAPPED_AMOUNTS, conform
 from lapsewise.workspace import materialize
 

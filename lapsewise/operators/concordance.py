@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, fill_steps, stacked, summarize
 from lapsewise.functions.numbers import is_probability
 from lapsewise.functions.sql import literal
-from lapsewise.operators.frames import aggregate, fill_steps, stacked, summarize
 from lapsewise.operators.ranks import running_totals
 from lapsewise.workspace import materialize
 

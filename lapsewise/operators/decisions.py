@@ -5,10 +5,10 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, fill_steps, with_known
 from lapsewise.functions.numbers import DECISION_THRESHOLD, predicted_label, ratio_or_zero
 from lapsewise.functions.sql import UP_TO_HERE, WHOLE_GROUP, over
 from lapsewise.operators.accuracy import judged_rows
-from lapsewise.operators.frames import aggregate, fill_steps, with_known
 
 _CELLS = list(product((0, 1), repeat=2))
 

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, stacked, with_known
 from lapsewise.functions.numbers import is_finite
 from lapsewise.functions.sql import literal, over
-from lapsewise.operators.frames import aggregate, stacked, with_known
 from lapsewise.operators.ranks import running_totals
 from lapsewise.operators.splits import SEED
 from lapsewise.schemas import MONITORED_FEATURES

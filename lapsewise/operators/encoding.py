@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, lookup_side
 from lapsewise.functions.sql import literal, quoted
-from lapsewise.operators.frames import aggregate, lookup_side
 from lapsewise.operators.ranks import row_numbers
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 

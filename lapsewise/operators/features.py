@@ -4,12 +4,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, assign
 from lapsewise.functions.dates import month_index
 from lapsewise.functions.numbers import log_amount, positive_flag, signed_log, zero_if_missing
 from lapsewise.functions.sql import listed
 from lapsewise.operators import cleaning
 from lapsewise.operators.capping import Caps, apply_caps, fit_caps
-from lapsewise.operators.frames import aggregate, assign
 from lapsewise.operators.lifetimes import account_lifetimes, account_spans, label_spans
 from lapsewise.schemas import AMOUNTS, CAPPED_AMOUNTS, CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
 from lapsewise.workspace import concurrently, materialize

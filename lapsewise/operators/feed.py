@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, lookup_side, nans_to_nulls
 from lapsewise.functions.sql import listed
 from lapsewise.operators.cleaning import HAS_KEY, tenured_rows
-from lapsewise.operators.frames import aggregate, lookup_side, nans_to_nulls
 from lapsewise.operators.lifetimes import SPAN_COLUMNS, account_spans, label_spans
 from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY
 from lapsewise.workspace import materialize

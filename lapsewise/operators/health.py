@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import assign, constant_rows, fill_steps, lookup_side, stacked
 from lapsewise.functions.numbers import exceeds, finite_or_null
 from lapsewise.functions.sql import literal, over
 from lapsewise.operators.accuracy import accuracy, judged_rows, overall_accuracy
 from lapsewise.operators.drift import DRIFT_THRESHOLD, drift, shared_reference_drift
-from lapsewise.operators.frames import assign, constant_rows, fill_steps, lookup_side, stacked
 from lapsewise.schemas import METRICS_LOG, MONITORED_FEATURES, SEGMENT
 from lapsewise.workspace import concurrently
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lapsewise.operators.frames import aggregate, assign, lookup_side, with_known
+from lapsewise.frames import aggregate, assign, lookup_side, with_known
 from lapsewise.operators.lifetimes import SETTLED
 
 

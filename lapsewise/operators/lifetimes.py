@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, summarize, with_known
 from lapsewise.functions.dates import calendar_months
 from lapsewise.functions.sql import listed, typed
-from lapsewise.operators.frames import aggregate, summarize, with_known
 from lapsewise.schemas import SEGMENT
 from lapsewise.workspace import materialize
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, with_known
 from lapsewise.functions.numbers import exceeds
 from lapsewise.functions.sql import listed, literal
 from lapsewise.operators.accuracy import accuracy
-from lapsewise.operators.frames import aggregate, with_known
 from lapsewise.operators.health import Thresholds
 from lapsewise.operators.validation import check_configs
 from lapsewise.operators.versions import current_versions

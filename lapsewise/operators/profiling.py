@@ -6,10 +6,10 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, fill_steps, floating_columns, nans_to_nulls, stacked
 from lapsewise.functions.numbers import is_finite, is_infinite
 from lapsewise.functions.sql import literal, quoted
 from lapsewise.operators import cleaning
-from lapsewise.operators.frames import aggregate, fill_steps, floating_columns, nans_to_nulls, stacked
 from lapsewise.operators.ranks import quantile, running_totals
 from lapsewise.schemas import AMOUNTS
 from lapsewise.workspace import materialize

@@ -14,9 +14,9 @@ from fractions import Fraction
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 
+from lapsewise.frames import aggregate, with_known
 from lapsewise.functions.numbers import is_finite
 from lapsewise.functions.sql import UP_TO_HERE, WHOLE_GROUP, over
-from lapsewise.operators.frames import aggregate, with_known
 from lapsewise.workspace import materialize
 
 RANGES_PER_PARTITION = 4

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate
 from lapsewise.functions.numbers import is_probability, predicted_label
-from lapsewise.operators.frames import aggregate
 from lapsewise.operators.ranks import row_numbers, share_of
 
 RISKIEST_SHARE = 0.1

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, with_known
 from lapsewise.functions.numbers import is_finite
 from lapsewise.functions.sql import literal, over, quoted
 from lapsewise.operators.accuracy import judged_rows
 from lapsewise.operators.cleaning import HAS_KEY, MOVED_MONEY
-from lapsewise.operators.frames import aggregate, with_known
 from lapsewise.operators.lifetimes import SILENT_MONTHS
 from lapsewise.schemas import AMOUNTS
 

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.frames import aggregate, fill_steps, with_known
 from lapsewise.functions.numbers import ratio_or_zero
 from lapsewise.functions.sql import UP_TO_HERE, WHOLE_GROUP, literal, over
-from lapsewise.operators.frames import aggregate, fill_steps, with_known
 from lapsewise.operators.lifetimes import account_lifetimes
 
 HORIZON_MONTHS = 60

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, lookup_side, nans_to_nulls, with_known
 from lapsewise.functions.numbers import is_infinite
 from lapsewise.functions.sql import over
-from lapsewise.operators.frames import aggregate, lookup_side, nans_to_nulls, with_known
 from lapsewise.schemas import AMOUNTS, NEW_PLAYERS, SEGMENT, SEGMENT_CONFIG, TARGET, conform
 from lapsewise.workspace import materialize
 

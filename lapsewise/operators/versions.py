@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate
 from lapsewise.functions.documents import member, parse_document
 from lapsewise.functions.numbers import exceeds, is_probability
 from lapsewise.functions.sql import listed
 from lapsewise.operators.accuracy import accuracy, judged_rows
-from lapsewise.operators.frames import aggregate
 from lapsewise.operators.health import Thresholds
 from lapsewise.schemas import SEGMENT
 

@@ -1 +1 @@
-"""Batch jobs. Each takes a session and paths, writes its outputs, and returns its main result."""
+"""Jobs. Each takes a session and paths, writes its outputs, and returns its main result."""

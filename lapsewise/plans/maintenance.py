@@ -6,16 +6,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from lapsewise.frames import aggregate, empty_table
 from lapsewise.functions.sql import literal
 from lapsewise.operators import feed
-from lapsewise.operators.frames import aggregate
 from lapsewise.operators.labels import newly_labelled
 from lapsewise.plans.preparation import read_lifetimes
 from lapsewise.plans.reports import report
 from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, ACTIVITY_FEED, DATE, PREDICTIONS, conform
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.score_store import move_days_before, store_by_day, stored_days
-from lapsewise.sources.tables import empty_table, read_parquet, write_parquet
+from lapsewise.sources.tables import open_table, write_parquet
 from lapsewise.workspace import concurrently, materialize
 
 RETENTION_MONTHS = 18
@@ -39,7 +39,7 @@ def prediction_store(spark: SparkSession, path: str) -> KeyedTable:
 def import_activity(spark: SparkSession, activity_path: str, store_path: str) -> DataFrame:
     """Start an activity store from a raw export; an existing store is left alone."""
     store = activity_store(spark, store_path)
-    store.create_if_absent(lambda: feed.as_stored_activity(read_parquet(spark, activity_path, ACTIVITY)))
+    store.create_if_absent(lambda: feed.as_stored_activity(open_table(spark, activity_path, ACTIVITY)))
     return store.read()
 
 
@@ -67,7 +67,7 @@ def add_predictions(spark: SparkSession, predictions_path: str, store_path: str)
 
 def merge_feed(spark: SparkSession, feed_path: str, store_path: str, quarantine_path: str) -> DataFrame:
     """Merge a delivery into an activity store; records without account or month go to the quarantine."""
-    records, store = read_parquet(spark, feed_path, ACTIVITY_FEED), activity_store(spark, store_path)
+    records, store = open_table(spark, feed_path, ACTIVITY_FEED), activity_store(spark, store_path)
     concurrently(
         spark,
         lambda: store.upsert(feed.pending_changes(store.read(), records)),
@@ -82,7 +82,7 @@ def refresh_lifetimes(
     """Update a lifetime store after `merge_feed`, and return every account's transition."""
     store = lifetime_store(spark, lifetime_store_path)
     before, activity = store.read(), activity_store(spark, activity_store_path).read()
-    after = feed.refreshed_lifetimes(before, activity, read_parquet(spark, feed_path, ACTIVITY_FEED))
+    after = feed.refreshed_lifetimes(before, activity, open_table(spark, feed_path, ACTIVITY_FEED))
     transitions = materialize(feed.lifetime_transitions(before, after))
     store.upsert(transitions.where("changed"), delete_where="transition = 'removed'")
     return transitions
@@ -100,7 +100,7 @@ def backfill_labels(spark: SparkSession, activity_path: str, store_path: str, ou
 
 def store_scores_by_day(spark: SparkSession, predictions_path: str, live_path: str) -> DataFrame:
     """Overwrite the live store with all predictions, in one folder for each day."""
-    return store_by_day(read_parquet(spark, predictions_path, PREDICTIONS), live_path)
+    return store_by_day(open_table(spark, predictions_path, PREDICTIONS), live_path)
 
 
 def archive_old_scores(

@@ -12,7 +12,7 @@ from lapsewise.plans.reports import records, report
 from lapsewise.schemas import ACTIVITY, CLEANED_ACTIVITY
 from lapsewise.sources import workbooks
 from lapsewise.sources.files import Files, read_json, write_json
-from lapsewise.sources.tables import read_parquet, write_lines, write_parquet
+from lapsewise.sources.tables import open_table, write_lines, write_parquet
 from lapsewise.workspace import concurrently
 
 # Readers of a Parquet folder skip names that start with an underscore.
@@ -36,17 +36,17 @@ def stored_caps(spark: SparkSession, path: str) -> Caps:
 
 def read_cleaned(spark: SparkSession, path: str) -> CleanedActivity:
     """Open a table that `clean_table` wrote."""
-    return CleanedActivity(read_parquet(spark, path, CLEANED_ACTIVITY), stored_caps(spark, path))
+    return CleanedActivity(open_table(spark, path, CLEANED_ACTIVITY), stored_caps(spark, path))
 
 
 def read_accounts(spark: SparkSession, activity_path: str) -> TrainingAccounts:
     """The accounts of a raw export, with their labels and first-month features."""
-    return training_accounts(read_parquet(spark, activity_path, ACTIVITY))
+    return training_accounts(open_table(spark, activity_path, ACTIVITY))
 
 
 def read_lifetimes(spark: SparkSession, activity_path: str) -> DataFrame:
     """The account lifetimes of a raw export."""
-    return account_lifetimes(cleaning.tenured_rows(read_parquet(spark, activity_path, ACTIVITY)))
+    return account_lifetimes(cleaning.tenured_rows(open_table(spark, activity_path, ACTIVITY)))
 
 
 def ingest_workbooks(spark: SparkSession, uploads_path: str, output_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def ingest_workbooks(spark: SparkSession, uploads_path: str, output_dir: str) ->
 
 def clean_table(spark: SparkSession, activity_path: str, cleaned_path: str) -> DataFrame:
     """Clean a raw export and overwrite the cleaned table."""
-    return write_with_caps(*cleaning.clean_activity(read_parquet(spark, activity_path, ACTIVITY)), cleaned_path)
+    return write_with_caps(*cleaning.clean_activity(open_table(spark, activity_path, ACTIVITY)), cleaned_path)
 
 
 def prepare_from_workbooks(spark: SparkSession, uploads_path: str, output_dir: str) -> DataFrame:
@@ -87,14 +87,14 @@ def prepare_from_workbooks(spark: SparkSession, uploads_path: str, output_dir: s
 
 def profile_export(spark: SparkSession, activity_path: str, output_dir: str) -> DataFrame:
     """Report a raw export's columns and types, and return its size, copies, accounts and months."""
-    raw = read_parquet(spark, activity_path, ACTIVITY)
+    raw = open_table(spark, activity_path, ACTIVITY)
     report(spark, output_dir, "column_types", dict(raw.dtypes))
     return profiling.overview(raw)
 
 
 def list_unfunded_players(spark: SparkSession, activity_path: str, output_dir: str) -> DataFrame:
     """Write the players who wagered but never deposited as the table `accounts`, and report their number."""
-    uncapped = cleaning.uncapped_rows(read_parquet(spark, activity_path, ACTIVITY))
+    uncapped = cleaning.uncapped_rows(open_table(spark, activity_path, ACTIVITY))
     players = write_parquet(profiling.wagered_without_deposit(uncapped), f"{output_dir}/accounts")
     report(spark, output_dir, "wagered_without_deposit", {"accounts": players.count()})
     return players

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewise.functions.numbers import predicted_label
 from lapsewise.functions.sql import literal
 from lapsewise.models.classifier import ChurnClassifier
+from lapsewise.models.recalibration import ScoreCorrection
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.models.segments import score_by_segment
 from lapsewise.operators.scores import RISKIEST_SHARE, daily_scores, riskiest_accounts, unpublishable_scores
 from lapsewise.operators.validation import SCORING_KEY, check_scoring_input
 from lapsewise.schemas import DAILY_SCORES, MONITORED_FEATURES, NEW_PLAYERS, NIGHTLY_SCORES, PREDICTIONS, SEGMENT
 from lapsewise.sources.score_store import publish_days, read_published
-from lapsewise.sources.tables import read_parquet, write_csv, write_parquet
+from lapsewise.sources.tables import open_table, write_csv, write_parquet
 from lapsewise.workspace import concurrently
 
 _OK, _REJECTED = "status = 'ok'", "status != 'ok'"
@@ -21,7 +22,7 @@ _OK, _REJECTED = "status = 'ok'", "status != 'ok'"
 
 def validate_players(spark: SparkSession, players_path: str, output_dir: str) -> DataFrame:
     """Split the rows sent for scoring into the tables `accepted` and `quarantine`; returns both."""
-    checked = check_scoring_input(read_parquet(spark, players_path, NEW_PLAYERS))
+    checked = check_scoring_input(open_table(spark, players_path, NEW_PLAYERS))
     accepted, quarantined = concurrently(
         spark,
         lambda: write_parquet(checked.where(_OK), f"{output_dir}/accepted"),
@@ -30,13 +31,20 @@ def validate_players(spark: SparkSession, players_path: str, output_dir: str) ->
     return accepted.union(quarantined)
 
 
-def score_players(spark: SparkSession, players_path: str, model_dir: str, output_dir: str) -> DataFrame:
-    """Score new players with a published model into the table `scores`; faulty rows go to `quarantine`."""
+def score_players(
+    spark: SparkSession, players_path: str, model_dir: str, output_dir: str, correction_dir: str | None = None
+) -> DataFrame:
+    """Score new players with a published model into the table `scores`; faulty rows go to `quarantine`.
+
+    With the folder of a saved correction, the table also gets the `calibrated_score`.
+    """
     model = ChurnClassifier.load(spark, model_dir)
-    checked = check_scoring_input(read_parquet(spark, players_path, NEW_PLAYERS))
+    checked = check_scoring_input(open_table(spark, players_path, NEW_PLAYERS))
     scores = model.score_players(checked.where(_OK)).selectExpr(
         *SCORING_KEY, *SEGMENT, "score", f"{predicted_label('score')} AS predicted"
     )
+    if correction_dir:
+        scores = ScoreCorrection.load(spark, correction_dir).apply(scores)
     return concurrently(
         spark,
         lambda: write_parquet(scores, f"{output_dir}/scores"),
@@ -58,7 +66,7 @@ def score_night(
     its own folders, there and in `quarantine`, and no others. The stored rows also have the columns of
     predictions, so that monitoring can read them as they are.
     """
-    players = read_parquet(spark, players_path, NEW_PLAYERS)
+    players = open_table(spark, players_path, NEW_PLAYERS)
     checked = check_scoring_input(players.where(f"batch_date = {literal(night)}") if night else players)
     registry, overall = ModelRegistry(spark, registry_path), ChurnClassifier.load(spark, model_dir)
     scored = score_by_segment(checked.where(_OK), registry, overall)
@@ -80,7 +88,7 @@ def publish_scores(
     With `day`, only that date is published, or published again. Rows without a partner or a valid score
     go to `quarantine`.
     """
-    predictions = read_parquet(spark, predictions_path, PREDICTIONS)
+    predictions = open_table(spark, predictions_path, PREDICTIONS)
     if "score_date" not in predictions.columns:
         predictions = predictions.selectExpr("*", "CAST(score_ts AS DATE) AS score_date")
     if day:
@@ -123,6 +131,6 @@ def export_riskiest_accounts(
 
     `scores_path` is any Parquet table of daily scores: a published store, or one of its date folders.
     """
-    riskiest = riskiest_accounts(read_parquet(spark, scores_path, DAILY_SCORES), share)
+    riskiest = riskiest_accounts(open_table(spark, scores_path, DAILY_SCORES), share)
     write_csv(riskiest, csv_path)
     return riskiest

@@ -13,7 +13,7 @@ from lapsewise.operators.validation import configured_segments
 from lapsewise.plans.preparation import read_accounts
 from lapsewise.plans.reports import records, report
 from lapsewise.schemas import ACTIVITY, SEGMENT_CONFIG, TARGET
-from lapsewise.sources.tables import read_parquet
+from lapsewise.sources.tables import open_table
 from lapsewise.workspace import concurrently, materialize
 
 
@@ -46,7 +46,7 @@ def fit_individual_curves(spark: SparkSession, activity_path: str, output_dir: s
 
 def fit_trajectory_model(spark: SparkSession, activity_path: str, output_dir: str) -> DataFrame:
     """Predict coming silence from each current player's timeline, and report the test metrics."""
-    cleaned = cleaning.with_scaled_columns(cleaning.tenured_rows(read_parquet(spark, activity_path, ACTIVITY)))
+    cleaned = cleaning.with_scaled_columns(cleaning.tenured_rows(open_table(spark, activity_path, ACTIVITY)))
     scores = materialize(trajectory.trajectory_scores(cleaned))
     test = scores.where("is_test").selectExpr("score", "churned AS label")
     report(spark, output_dir, "test_metrics", overall_accuracy(test))
@@ -61,7 +61,7 @@ def fit_pooled_models(
     enough_accounts: int = pooling.ENOUGH_ACCOUNTS,
 ) -> DataFrame:
     """Score small segments with models shared among like ones, and report test metrics for each scope."""
-    segments = configured_segments(read_parquet(spark, config_path, SEGMENT_CONFIG))
+    segments = configured_segments(open_table(spark, config_path, SEGMENT_CONFIG))
     accounts = read_accounts(spark, activity_path).rows
     scores = materialize(pooling.pooled_scores(accounts, segments, enough_accounts))
     test = scores.where("is_test").selectExpr("model_scope", "score", f"{TARGET} AS label")

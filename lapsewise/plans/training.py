@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.frames import summarize
 from lapsewise.functions.numbers import predicted_label
 from lapsewise.functions.sql import literal, quoted, typed
 from lapsewise.models.classifier import ChurnClassifier
@@ -15,7 +16,6 @@ from lapsewise.operators.concordance import concordance
 from lapsewise.operators.decisions import classification_report, confusion_matrix
 from lapsewise.operators.encoding import feature_names
 from lapsewise.operators.features import FEATURE_TABLE_COLUMNS, first_month_accounts
-from lapsewise.operators.frames import summarize
 from lapsewise.operators.lifetimes import account_lifetimes
 from lapsewise.operators.splits import SEED, with_holdout
 from lapsewise.operators.validation import configured_segments
@@ -24,7 +24,7 @@ from lapsewise.plans.monitoring import control_table
 from lapsewise.plans.preparation import read_accounts, read_cleaned, stored_caps, write_with_caps
 from lapsewise.plans.reports import records, report
 from lapsewise.schemas import CATEGORICAL_FEATURES, MODEL_RUNS, NUMERIC_FEATURES, SEGMENT, SEGMENT_CONFIG, TARGET
-from lapsewise.sources.tables import read_parquet, write_csv, write_lines, write_parquet
+from lapsewise.sources.tables import open_table, write_csv, write_lines, write_parquet
 from lapsewise.workspace import concurrently, materialize, new_folder
 
 
@@ -111,7 +111,7 @@ def train_and_publish(
 def import_model_runs(spark: SparkSession, runs_path: str, registry_path: str) -> DataFrame:
     """Start a model registry from a table of earlier runs; an existing registry is left alone."""
     registry = ModelRegistry(spark, registry_path)
-    registry.import_history(read_parquet(spark, runs_path, MODEL_RUNS))
+    registry.import_history(open_table(spark, runs_path, MODEL_RUNS))
     return registry.runs()
 
 
@@ -127,7 +127,7 @@ def train_segment_models(
 
     A new `job` name gives every segment a new version. The same name again finishes what a stop left.
     """
-    segments = configured_segments(read_parquet(spark, config_path, SEGMENT_CONFIG))
+    segments = configured_segments(open_table(spark, config_path, SEGMENT_CONFIG))
     registry = ModelRegistry(spark, registry_path)
     return train_segments(read_accounts(spark, activity_path), segments, registry, job, params)
 
@@ -142,7 +142,7 @@ def train_all_models(
     params: dict | None = None,
 ) -> DataFrame:
     """`train_segment_models` and `train_and_publish` side by side, cleaning the export only once."""
-    segments = configured_segments(read_parquet(spark, config_path, SEGMENT_CONFIG))
+    segments = configured_segments(open_table(spark, config_path, SEGMENT_CONFIG))
     accounts, features_path = read_accounts(spark, activity_path), new_folder(spark)
     write_with_caps(accounts.rows.selectExpr(*FEATURE_TABLE_COLUMNS), accounts.caps, features_path)
     return concurrently(
@@ -165,7 +165,7 @@ def retrain_flagged_segments(
     snapshot, segments, accounts = concurrently(
         spark,
         lambda: summarize(control, "max(snapshot)")[0],
-        lambda: materialize(configured_segments(read_parquet(spark, config_path, SEGMENT_CONFIG))),
+        lambda: materialize(configured_segments(open_table(spark, config_path, SEGMENT_CONFIG))),
         lambda: read_accounts(spark, activity_path),
     )
     job, registry = f"retrain-{snapshot}", ModelRegistry(spark, registry_path)

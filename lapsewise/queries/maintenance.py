@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.operators.frames import nans_to_nulls
+from lapsewise.frames import nans_to_nulls
 from lapsewise.plans import maintenance
 from lapsewise.queries import inputs
 from lapsewise.schemas import ACTIVITY, SEGMENT

@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.frames import stacked
 from lapsewise.operators import accuracy, health
-from lapsewise.operators.frames import stacked
 from lapsewise.operators.validation import configured_segments
 from lapsewise.plans import monitoring
 from lapsewise.queries import inputs

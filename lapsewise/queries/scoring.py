@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.frames import summarize
 from lapsewise.operators import encoding
 from lapsewise.operators.features import scoring_features
-from lapsewise.operators.frames import summarize
 from lapsewise.operators.scores import daily_scores
 from lapsewise.operators.validation import SCORING_KEY, check_scoring_input
 from lapsewise.plans import scoring, training

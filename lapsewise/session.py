@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows leave the cleaning windows sorted by account, so aggregating them needs no hash table.
-    "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     # The jobs share most of their generated code, so keep it compiled.

@@ -24,6 +24,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file is there. Asking below another file is an error on HDFS, so the parent comes first."""
+        file = self._path(path)
+        return self._system.isDirectory(file.getParent()) and self._system.isFile(file)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it is absent."""
         if not self.exists(folder):

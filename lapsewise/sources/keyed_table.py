@@ -3,19 +3,20 @@
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from lapsewise.frames import empty_table
 from lapsewise.functions.sql import quoted
-from lapsewise.sources.files import Files
-from lapsewise.sources.tables import empty_table
+from lapsewise.sources.files import Files, read_json, write_json
 
 MAX_PENDING_CHANGES = 16
 
 _VERSION = re.compile(r"(\d{8})-(full|change)")
-_FINISHED = "_FINISHED"
+_FINISHED, _KEYS = "_FINISHED", "_keys.json"
 
 
 class KeyedTable:
@@ -33,6 +34,12 @@ class KeyedTable:
         self._schema = schema
         self._files = Files(spark, path)
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table that was written to `path`, or None if the path holds something else."""
+        keyed = Files(spark, path).is_file(f"{path}/{_KEYS}")
+        return cls(spark, path, read_json(spark, f"{path}/{_KEYS}")) if keyed else None
+
     def exists(self) -> bool:
         return bool(self._live_versions())
 
@@ -62,6 +69,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` as the whole table. They may repeat a key or lack one."""
+        if not self.exists():
+            write_json(self.spark, f"{self.path}/{_KEYS}", self.keys)
         self._write(rows, "full")
         self._schema = rows.schema
 

@@ -8,6 +8,11 @@ from lapsewise.schemas import METRICS_LOG
 from lapsewise.sources.files import Files
 
 
+def log_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been logged at `path`."""
+    return any(name.endswith(".parquet") for name in Files(spark, path).names(path))
+
+
 def append_to_log(headline: DataFrame, path: str, run_name: str | None = None) -> None:
     """Add a run's row, creating the log if need be. A run with a name is logged at most once.
 

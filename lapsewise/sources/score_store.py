@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lapsewise.frames import aggregate, assign, empty_table, lookup_side
 from lapsewise.functions.sql import literal
-from lapsewise.operators.frames import aggregate, lookup_side
 from lapsewise.schemas import DATE, STRING
 from lapsewise.sources.files import Files
-from lapsewise.sources.tables import empty_table, write_parquet
+from lapsewise.sources.tables import write_parquet
 from lapsewise.workspace import materialize
 
 FOLDER_FIELDS = StructType([StructField("date", DATE), StructField("partner", STRING)])
@@ -47,7 +47,7 @@ def with_folders(
     They are copies. The files keep the exact values, which a folder name cannot always hold.
     """
     sources = {"date": date_column, "partner": "partner_id"}
-    return scores.selectExpr("*", *(f"{sources[name]} AS {name}" for name in folders))
+    return assign(scores, {name: sources[name] for name in folders})
 
 
 def publish_days(

@@ -1,18 +1,19 @@
-"""Plain Parquet, CSV and text tables."""
+"""Opening input tables, and writing plain Parquet, CSV and text."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapsewise.functions.sql import quoted, typed
 from lapsewise.schemas import TABLES, conform
 from lapsewise.sources.files import Files
+from lapsewise.sources.keyed_table import KeyedTable
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a Parquet table, failing at once if it lacks the columns or types of `schema`."""
-    return conform(spark.read.parquet(path), schema)
+def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan a plain Parquet table or a `KeyedTable`, failing at once if it does not fit `schema`."""
+    keyed = KeyedTable.at(spark, path)
+    return conform(keyed.read() if keyed else spark.read.parquet(path), schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,13 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the standard tables of a data folder, checked against its declared schema."""
-    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from any plan that uses it."""
-    columns = [f"{typed(None, field.dataType.simpleString())} AS {quoted(field.name)}" for field in schema]
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    return open_table(spark, table_path(data_dir, name), TABLES[name])
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from lapsewise.functions.numbers import nan_to_null
 from lapsewise.functions.sql import quoted
 from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, WORKBOOKS
 from lapsewise.sources import xlsx
-from lapsewise.sources.tables import read_parquet
+from lapsewise.sources.tables import open_table
 from lapsewise.workspace import materialize
 
 # Tasks receive the module with their code, so executors need no copy of this package.
@@ -35,7 +35,7 @@ class Ingested(NamedTuple):
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded files, from a glob that ends in `.xlsx` or from a Parquet table of file contents."""
     if not path.lower().endswith(".xlsx"):
-        return read_parquet(spark, path, WORKBOOKS)
+        return open_table(spark, path, WORKBOOKS)
     files = spark.read.format("binaryFile").load(path)
     return files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content")
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, summarize
 from lapsewise.functions.dates import calendar_months
 from lapsewise.functions.sql import typed
 from lapsewise.operators.cleaning import HAS_KEY, MOVED_MONEY
 from lapsewise.operators.feed import newest_records, unkeyed_records
-from lapsewise.operators.frames import aggregate, summarize
 from lapsewise.operators.lifetimes import SILENT_MONTHS
 from lapsewise.schemas import ACCOUNT_MONTH
 from lapsewise.streaming.runtime import append_stream, upsert_stream

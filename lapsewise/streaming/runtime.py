@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lapsewise.schemas import conform
 from lapsewise.sources.files import Files
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.sources.tables import read_parquet
 
+FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in `folder`, however long ago they were written."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.parquet(folder)
@@ -26,7 +29,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, folder: str, batc
     A batch is made of whole files, so a table with too few is first copied into smaller ones. The copy is
     made once, in the job's `folder`, so that a resumed job finds the files that it has already read.
     """
-    table = read_parquet(spark, path, schema)
+    table = conform(spark.read.parquet(path), schema)
     if len(table.inputFiles()) < max(batches, 2):
         files, path = Files(spark, folder), f"{folder}/replayed"
         if not files.exists(path):

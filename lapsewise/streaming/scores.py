@@ -4,12 +4,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from lapsewise.frames import aggregate, summarize, with_known
 from lapsewise.functions.dates import week_start
 from lapsewise.functions.numbers import exceeds, is_finite, predicted_label
 from lapsewise.functions.sql import literal, typed
 from lapsewise.models.classifier import ChurnClassifier
 from lapsewise.operators.drift import DRIFT_BINS, DRIFT_THRESHOLD, divergences
-from lapsewise.operators.frames import aggregate, summarize, with_known
 from lapsewise.operators.health import HEADLINE_FEATURE, WINDOW_DAYS, in_weekly_windows
 from lapsewise.operators.ranks import exact_quantiles
 from lapsewise.operators.scores import latest_scores

@@ -9,8 +9,6 @@ from lapsewise import schemas
 from lapsewise.cli import JOBS, build_parser
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.operators import health
-from lapsewise.operators.cleaning import tenured_rows
-from lapsewise.operators.lifetimes import account_lifetimes
 from lapsewise.operators.validation import check_scoring_input, config_coverage
 from lapsewise.plans import maintenance, monitoring, preparation, scoring, training
 from lapsewise.sources.metrics_log import read_log
@@ -137,7 +135,9 @@ def test_training_scoring_and_monitoring_form_one_chain(spark, paths, tmp_path):
     assert rows_of(scoring.nightly_scores(spark, output)) == one_by_one
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "account_id", "status") == [(3, "bad_amount")]
 
-    # Monitoring reads what training and scoring wrote.
+    # Publishing and monitoring read what training and scoring wrote.
+    scoring.publish_scores(spark, f"{output}/scores", f"{tmp_path}/published")
+    assert scoring.published_scores(spark, f"{tmp_path}/published").count() == 3
     monitoring.build_drift_reference(spark, paths["player_activity"], f"{tmp_path}/references")
     inputs = (f"{output}/scores", paths["player_activity"], f"{tmp_path}/references/*/*.json", registry)
     control = monitoring.run_nightly_cycle(spark, *inputs, f"{tmp_path}/monitoring", NIGHTS[1])
@@ -145,6 +145,18 @@ def test_training_scoring_and_monitoring_form_one_chain(spark, paths, tmp_path):
     assert control.where("benchmark_auc IS NULL OR psi_total_deposit_log IS NULL").isEmpty()
 
 
+def test_scoring_applies_a_saved_correction(spark, paths, tmp_path):
+    too_high = [prediction(i, "2024-04-01", 0.8 + i % 2 / 10, label=int(i < 2)) for i in range(8)]
+    served = parquet(tmp_path / "served.parquet", too_high, schemas.PREDICTIONS)
+    monitoring.recalibrate(spark, served, str(tmp_path), SNAPSHOT)
+    summary = json.loads((tmp_path / "calibration.json").read_text())
+    assert (summary["method"], summary["ece_before"]) == ("isotonic", pytest.approx(0.6))
+    preparation.write_feature_table(spark, paths["player_activity"], f"{tmp_path}/features")
+    training.train_and_publish(spark, f"{tmp_path}/features", f"{tmp_path}/model", params=FEW_TREES)
+    folders = (f"{tmp_path}/{name}" for name in ("model", "scored", "correction"))
+    assert rows_of(scoring.score_players(spark, paths["new_players"], *folders), "calibrated_score") == [(0.25,)] * 3
+
+
 def test_a_growing_table_of_predictions_is_copied_file_by_file(spark, tmp_path):
     rows = [prediction(1, "2024-01-01", 0.5)] * 2
     for number in (1, 2):
@@ -181,7 +193,7 @@ def test_deliveries_update_lifetimes_as_a_rebuild_would(spark, tmp_path):
     stale = delivery("stale", 2, [activity(3, month(6))])
     assert rows_of(maintenance.merge_feed(spark, stale, store, quarantine)) == rows_of(merged)
     assert maintenance.refresh_lifetimes(spark, feed, store, lifetimes).where("changed").isEmpty()
-    rebuilt = account_lifetimes(tenured_rows(merged.select(*schemas.ACTIVITY.names)))
+    rebuilt = preparation.read_lifetimes(spark, store)
     assert rows_of(maintenance.lifetime_store(spark, lifetimes).read()) == rows_of(rebuilt)
 
 

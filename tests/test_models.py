@@ -144,6 +144,10 @@ def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured
     for state, own in as_pandas(with_own_model_score(routed, reopened.boosters(), Inputs())).groupby("state"):
         assert (own.model_id > 3).all()
         assert report.brier[state] == pytest.approx((own.score - own.quick_churn).pow(2).mean())
+    earlier = as_pandas(reopened.load("P", "large", run_id=1).score_players(accounts.where("state = 'large'")))
+    assert report.brier["large"] == pytest.approx((earlier.score - earlier.quick_churn).pow(2).mean())
+    with pytest.raises(NotFittedError):
+        reopened.load("P", "lost")
 
 
 def test_a_failing_segment_leaves_the_others_trained(spark, accounts, configured, tmp_path, monkeypatch):

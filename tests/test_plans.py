@@ -5,7 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from lapsewise.operators import cleaning, decisions, frames, health
+from lapsewise import frames
+from lapsewise.operators import cleaning, decisions, health
 from lapsewise.operators.labels import newly_labelled
 from lapsewise.operators.lifetimes import account_spans
 from lapsewise.schemas import ACTIVITY, PREDICTIONS
