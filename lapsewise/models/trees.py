@@ -209,32 +209,44 @@ def _grow(
     slopes: np.ndarray,
     params: BoostingParams,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one tree for every group. Returns the split at each group's nodes, and each row's leaf."""
+    """Grow one tree for every group. Returns the split at each group's nodes, and each row's leaf.
+
+    Sums are arrays with a row for each node of the level and a column for each split.
+    """
     unsplit, numbers = np.flatnonzero(np.isinf(splits.high)), np.arange(len(splits.group))
     stride, rows = bins[-1].max() + 1, np.arange(len(group))
 
+    def left_sums(counted: np.ndarray | slice, node: np.ndarray | int, width: int) -> np.ndarray:
+        histogram, offset, amounts = np.zeros(width * stride, complex), node * stride, slopes[counted]
+        for column in bins:
+            np.add.at(histogram, offset + column[counted], amounts)
+        upto = histogram.reshape(width, stride).cumsum(axis=1)
+        return upto.take(splits.last, axis=1) - upto.take(splits.first - 1, axis=1)
+
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + params.reg_lambda)
 
-    node, levels = np.zeros(len(group), np.intp), []
+    # `at` numbers a row's node across all groups: group * width + node.
+    at, left, levels = group, left_sums(slice(None), 0, 1), []
     for width in (2**level for level in range(params.max_depth)):
-        histogram, offset = np.zeros(width * stride, complex), node * stride
-        for column in bins:
-            np.add.at(histogram, offset + column, slopes)
-
-        # From here on, arrays have a row for each node of the level and a column for each split.
-        upto = histogram.reshape(width, stride).cumsum(axis=1)
-        left = upto.take(splits.last, axis=1) - upto.take(splits.first - 1, axis=1)
         whole = left.take(unsplit, axis=1)
         right = whole.take(splits.group, axis=1) - left
         usable = allowed & (np.minimum(left.imag, right.imag) >= params.min_child_weight)
         merit = (worth(left) + worth(right)) * usable
         merit[:, unsplit] = worth(whole) + _MIN_GAIN
         is_best = merit == np.maximum.reduceat(merit, unsplit, axis=1).take(splits.group, axis=1)
-        chosen = np.minimum.reduceat(np.where(is_best, numbers, len(numbers)), unsplit, axis=1).T
-        levels.append(chosen)
-
-        split = chosen.take(group * width + node)
-        own_bin = bins.take(splits.input[split] * len(group) + rows)
-        node = 2 * node + ((own_bin < splits.first[split]) | (own_bin > splits.last[split]))
-    return np.hstack(levels), group * 2**params.max_depth + node
+        best = np.minimum.reduceat(np.where(is_best, numbers, len(numbers)), unsplit, axis=1)
+        levels.append(best.T)
+
+        chosen = splits.pick(best.T.ravel())
+        own_bin = bins.take((chosen.input * len(group))[at] + rows)
+        goes_right = (own_bin < chosen.first[at]) | (own_bin > chosen.last[at])
+        if len(levels) < params.max_depth:
+            # Only the lighter child is counted; the other has what is left of its parent's sums.
+            right_is_lighter = 2 * np.take_along_axis(left.imag, best, axis=1) > whole.imag
+            counted = np.flatnonzero(goes_right == right_is_lighter.T.ravel()[at])
+            lighter = left_sums(counted, at[counted] & (width - 1), width)
+            second = np.where(right_is_lighter.take(splits.group, axis=1), lighter, left - lighter)
+            left = np.stack([left - second, second], axis=1).reshape(2 * width, -1)
+        at = 2 * at + goes_right
+    return np.hstack(levels), at

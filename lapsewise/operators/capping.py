@@ -1,17 +1,20 @@
 """Winsorising: holding extreme amounts to actual order statistics, so that a few whales do not dominate."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from lapsewise.frames import aggregate, assign, fill_steps, lookup_side, stacked
-from lapsewise.functions.numbers import clamped, nan_to_null
+from lapsewise.functions.numbers import clamped, finite_or_null, nan_to_null
 from lapsewise.functions.sql import literal, quoted
 from lapsewise.operators.ranks import quantile, ranked_values, share_of, value_at
 from lapsewise.schemas import CAPPED_AMOUNTS
 
 UPPER_LIMIT = 0.01
 
+_PIVOT_ROWS, _PIVOT_MARGIN = 1_000, 4
+
 Caps = Mapping[str, float | None]
 
 
@@ -37,9 +40,29 @@ def cap_report(
 
 
 def fit_caps(df: DataFrame, columns: Sequence[str] = CAPPED_AMOUNTS, upper: float = UPPER_LIMIT) -> Caps:
-    """Each column's value of ascending rank n - floor(n * upper); None for a column without values."""
-    limits = _limits(df, columns, [], upper, lower=0.0).collect()[0]
-    return dict(zip(columns, limits["_highs"]))
+    """Each column's value of ascending rank n - floor(n * upper); None for a column without values.
+
+    Only the tail needs ranking, so all values below a pivot are counted as the pivot (Floyd and Rivest,
+    1975). A cap above its pivot is exact. Otherwise the pivot was too high, and all values are ranked.
+    """
+
+    def caps_of(rows: DataFrame) -> Caps:
+        return dict(zip(columns, _limits(rows, columns, [], upper, lower=0.0).collect()[0]["_highs"]))
+
+    pivots = _tail_pivots(df, columns, _PIVOT_MARGIN * upper)
+    raised = {name: clamped(finite_or_null(quoted(name)), low=literal(pivot)) for name, pivot in pivots.items()}
+    caps = caps_of(assign(df, raised))
+    return caps if all(caps[name] > pivot for name, pivot in pivots.items()) else caps_of(df)
+
+
+def _tail_pivots(df: DataFrame, columns: Sequence[str], tail: float) -> dict[str, float]:
+    """Guess, from a few rows, where the top `tail` share of each column starts."""
+    pivots = {}
+    for name, seen in zip(columns, zip(*df.selectExpr(*(f"double({quoted(c)})" for c in columns)).head(_PIVOT_ROWS))):
+        values = sorted((value for value in seen if value is not None and math.isfinite(value)), reverse=True)
+        if 1 <= len(values) * tail < len(values):
+            pivots[name] = values[int(len(values) * tail)]
+    return pivots
 
 
 def apply_caps(df: DataFrame, caps: Caps) -> DataFrame:

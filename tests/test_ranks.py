@@ -48,6 +48,12 @@ def test_a_cap_is_an_actual_value_and_needs_a_hundred_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("value", ["id", "49999 - id", "id * 7919 % 50000"], ids=["rising", "falling", "mixed"])
+def test_a_cap_is_exact_however_misleading_the_first_rows_are(spark, value):
+    amounts = spark.range(50_000).selectExpr(f"explode(array(double({value}), double('-inf'), double('nan'))) AS a")
+    assert fit_caps(amounts, ["a"]) == {"a": 49_499.0}
+
+
 @pytest.mark.parametrize("by", [(), ("g",)])
 def test_winsorizing_clamps_both_ends_and_keeps_nulls(spark, by):
     amounts = spark.range(101).selectExpr("'x' AS g", "id", "IF(id = 0, NULL, double(id)) AS a")
