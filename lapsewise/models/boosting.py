@@ -23,7 +23,7 @@ from lapsewise.models import trees
 from lapsewise.models.cluster_trees import fit_on_cluster
 from lapsewise.models.trees import Booster, BoostingParams
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from lapsewise.workspace import concurrently, materialize
+from lapsewise.workspace import concurrently, fixed_partitions, materialize
 
 # Tasks receive the module with their code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(trees)
@@ -207,7 +207,7 @@ def with_own_model_score(rows: DataFrame, boosters: DataFrame, inputs: Inputs) -
     copies = boosters.join(shards, "model_id").selectExpr(
         "bigint(model_id) AS _model", "explode(sequence(0L, _shards - 1)) AS _shard", "booster"
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_partitions(rows.sparkSession)
     key = ["_model", "_shard"]
     left, right = (side.repartition(tasks, *key).groupBy(*key) for side in (sharded, copies))
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in [*rows.dtypes, ("score", "double")])

@@ -26,6 +26,7 @@ MIN_CATEGORY_SHARE = 1e-5
 PRIOR_ROWS = 20
 # A heavier cell is split into equal parts, so that sampling cells stays as even as sampling rows.
 MAX_CELL_SHARE = 1e-5
+CELLS_PER_TASK = 150_000
 
 _ALL_PASS = (0, -math.inf, math.inf)
 
@@ -81,11 +82,12 @@ def _weighted_cells(table: DataFrame, cuts: dict[str, list[float]], max_weight:
     splits = [[*starts, math.inf] for starts in cuts.values()]
     binned = Bucketizer(splitsArray=splits, inputCols=list(cuts), outputCols=bins).transform(table)
     key = [*bins, "label", "part"]
+    parts = f"ceil(sum(weight) / {literal(max_weight)}) AS parts"
+    counted = materialize(aggregate(binned, key[:-1], "sum(weight) AS whole", parts))
     cells = (
-        aggregate(binned, key[:-1], "sum(weight) AS whole", f"ceil(sum(weight) / {literal(max_weight)}) AS parts")
-        .selectExpr("*", "explode(sequence(1L, parts)) AS part", "whole / parts AS weight")
-        # A fixed arrangement makes MLlib's seeded sampling repeatable.
-        .repartition(table.sparkSession.sparkContext.defaultParallelism, *key)
+        counted.selectExpr("*", "explode(sequence(1L, parts)) AS part", "whole / parts AS weight")
+        # An arrangement that depends on the cells alone makes MLlib's seeded sampling repeatable.
+        .repartition(math.ceil(summarize(counted, "sum(parts)")[0] / CELLS_PER_TASK), *key)
         .sortWithinPartitions(*key)
         # Adding 0 drops the metadata by which MLlib would take the bins for unordered categories.
         .selectExpr("label", "weight", *(f"{name} + 0 AS {name}" for name in bins))

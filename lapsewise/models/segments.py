@@ -21,8 +21,10 @@ from lapsewise.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-# Segments are trained and registered in waves of about this many accounts; a stop loses one wave at most.
+# Segments are trained and registered in waves, so a stop loses one wave at most. On average a wave has at
+# least this many accounts, and at least this many segments, so that very large ones still train side by side.
 WAVE_ACCOUNTS = 50_000_000
+WAVE_SEGMENTS = 16
 
 
 def segment_census(accounts: DataFrame, segments: DataFrame) -> DataFrame:
@@ -52,7 +54,6 @@ def train_segments(
     registry: ModelRegistry,
     job: str,
     params: dict | None = None,
-    wave_accounts: int = WAVE_ACCOUNTS,
 ) -> DataFrame:
     """Fit, measure and register a new version for each of `segments` that `job` has not finished yet.
 
@@ -64,18 +65,20 @@ def train_segments(
     unfinished = census.where("trainable").join(registry.runs_of(job), list(SEGMENT), "left_anti")
     # This window spans the configured segments, not their accounts.
     in_order = over([], listed(SEGMENT), UP_TO_HERE)
+    accounts_before, segments_before = f"sum(n_train) {in_order} - n_train", f"row_number() {in_order} - 1"
     planned = lookup_side(
         unfinished.selectExpr(
             "*",
             f"{registry.last_run_id()}L + row_number() {in_order} AS model_id",
-            f"(sum(n_train) {in_order} - n_train) DIV {wave_accounts} AS wave",
+            f"least(({accounts_before}) DIV {WAVE_ACCOUNTS}, ({segments_before}) DIV {WAVE_SEGMENTS}) AS wave",
         )
     )
     if waves := summarize(planned, "sort_array(collect_set(wave))")[0]:
         assigned = accounts.rows.join(planned, list(SEGMENT)).selectExpr(
             "wave", "model_id", "account_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, f"{TARGET} AS label"
         )
-        rows = write_parquet(assigned, new_folder(census.sparkSession), ["wave"])
+        # Sorted files let a large segment's scans skip the pages of the wave's other segments.
+        rows = write_parquet(assigned.sortWithinPartitions("wave", "model_id"), new_folder(census.sparkSession), ["wave"])
         for wave in waves:
             registry.register(_finished_runs(rows.where(f"wave = {wave}"), planned, template, job))
 

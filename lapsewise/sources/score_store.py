@@ -13,7 +13,7 @@ from lapsewise.functions.sql import literal
 from lapsewise.schemas import DATE, STRING
 from lapsewise.sources.files import Files
 from lapsewise.sources.tables import write_parquet
-from lapsewise.workspace import materialize
+from lapsewise.workspace import fixed_partitions, materialize
 
 FOLDER_FIELDS = StructType([StructField("date", DATE), StructField("partner", STRING)])
 ROWS_PER_FILE = 4_000_000
@@ -28,7 +28,7 @@ _STORED_DAY = re.compile(r"score_date=(\d{4}-\d{2}-\d{2})")
 
 def spread_over_writers(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Share out the folders, so that a small one becomes one file and a large one has many writers."""
-    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writers = fixed_partitions(rows.sparkSession)
     if rows.isStreaming:
         # A stream cannot be counted first; ranges are sampled for each batch.
         return rows.repartitionByRange(writers, *folder_columns, "account_id")

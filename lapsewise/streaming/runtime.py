@@ -1,19 +1,23 @@
 """Sources and sinks that the streaming jobs share."""
 
 import math
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lapsewise.schemas import conform
 from lapsewise.sources.files import Files
 from lapsewise.sources.keyed_table import KeyedTable
+from lapsewise.workspace import PARTITIONS_SETTING, fixed_partitions
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
+_start_lock = threading.Lock()
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -40,15 +44,27 @@ def replay(spark: SparkSession, path: str, schema: StructType, folder: str, batc
     return file_stream(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what has arrived since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A new stream takes the number of its state partitions, for good, from the session as it starts."""
+    with _start_lock:
+        if spark.conf.get(PARTITIONS_SETTING, None) is not None:
+            return writer.start()
+        spark.conf.set(PARTITIONS_SETTING, fixed_partitions(spark))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(PARTITIONS_SETTING)
+
+
 def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes, and return the stored table.
 
@@ -56,7 +72,7 @@ def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str) -> Da
     """
     table = KeyedTable(aggregates.sparkSession, f"{folder}/table", keys, aggregates.schema)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
-    drain(writer, f"{folder}/checkpoints/table")
+    drain(aggregates.sparkSession, writer, f"{folder}/checkpoints/table")
     return table.read()
 
 
@@ -64,5 +80,5 @@ def append_stream(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
     """Append rows exactly once to the Snappy Parquet table `name`, and return its path."""
     path = f"{folder}/{name}"
     writer = rows.writeStream.format("parquet").options(path=path, compression="snappy")
-    drain(writer.partitionBy(*partition_by), f"{folder}/checkpoints/{name}")
+    drain(rows.sparkSession, writer.partitionBy(*partition_by), f"{folder}/checkpoints/{name}")
     return path

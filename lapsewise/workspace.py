@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 _setup_lock = threading.Lock()
@@ -44,6 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to give a shuffle that adaptive execution cannot resize.
+
+    That is the session's setting, except that a local session without one gets as many as it has cores.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     inherit = inheritable_thread_target(spark)

@@ -87,6 +87,9 @@ def test_the_health_check_takes_a_json_reference_and_a_single_feature(spark, pat
     assert check("slim").psi_total_deposit_log == pytest.approx(drift_of([1], [2, 3])[2])
     with pytest.raises(schemas.SchemaError, match="absent: label"):
         check("unlabelled")
+    (tmp_path / "reference.json").write_text("[2, 3]")
+    with pytest.raises(ValueError, match="reference.json is no drift reference"):
+        check("slim")
 
 
 def test_a_stopped_night_resumes_and_its_flags_retrain_once(spark, paths, tmp_path, monkeypatch):

@@ -17,7 +17,7 @@ from lapsewise.models.logistic import coefficient_table, fit_logistic
 from lapsewise.models.recalibration import ScoreCorrection
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.models.trajectory import timeline_examples
-from lapsewise.models.trees import BoostingParams
+from lapsewise.models.trees import Booster, BoostingParams
 from lapsewise.operators.encoding import encode, feature_list, feature_names
 from lapsewise.operators.features import TrainingAccounts, with_numeric_features
 from lapsewise.schemas import SEGMENT, SchemaError
@@ -119,9 +119,8 @@ def test_a_model_too_large_for_a_task_scores_exactly_as_mllib_does(spark, accoun
 def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured, tmp_path, monkeypatch):
     registry, register = ModelRegistry(spark, str(tmp_path)), ModelRegistry.register
 
-    def train(job, **options):
-        training = TrainingAccounts(accounts, CAPS)
-        return segments.train_segments(training, configured, registry, job, FEW_TREES, **options)
+    def train(job):
+        return segments.train_segments(TrainingAccounts(accounts, CAPS), configured, registry, job, FEW_TREES)
 
     def register_then_stop(self, runs):
         register(self, runs)
@@ -129,7 +128,9 @@ def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured
 
     with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
         stopping.setattr(ModelRegistry, "register", register_then_stop)
-        train("first", wave_accounts=400)
+        stopping.setattr(segments, "WAVE_ACCOUNTS", 400)
+        stopping.setattr(segments, "WAVE_SEGMENTS", 1)
+        train("first")
     (finished,) = rows_of(registry.runs(), "state", "run_id", "trained_at")
 
     report = as_pandas(train("first")).set_index("state")
@@ -150,6 +151,15 @@ def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured
         reopened.load("P", "lost")
 
 
+def test_a_hot_segment_is_trained_across_the_cluster_beside_the_small_ones(spark, accounts, configured, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    with settings(spark, {MAX_TASK_ROWS_SETTING: "300"}):
+        report = segments.train_segments(TrainingAccounts(accounts, CAPS), configured, registry, "job", FEW_TREES)
+    assert rows_of(report.where("auc_roc > 0.95"), "state") == [("large",), ("small",), ("tiny",)]
+    boosters = {run.state: Booster.from_bytes(run.booster) for run in registry.runs().collect()}
+    assert [state for state, booster in boosters.items() if len(booster.categories)] == ["large"]
+
+
 def test_a_failing_segment_leaves_the_others_trained(spark, accounts, configured, tmp_path, monkeypatch):
     monkeypatch.setattr(boosting, "_deal_out", lambda sizes, cores: dict.fromkeys(sizes, 0))
     spoiled = accounts.withColumn("quick_churn", accounts.quick_churn + (accounts.account_id == 450).cast("int") * 5)
