@@ -78,7 +78,8 @@ def train_segments(
             "wave", "model_id", "account_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, f"{TARGET} AS label"
         )
         # Sorted files let a large segment's scans skip the pages of the wave's other segments.
-        rows = write_parquet(assigned.sortWithinPartitions("wave", "model_id"), new_folder(census.sparkSession), ["wave"])
+        in_file_order = assigned.sortWithinPartitions("wave", "model_id")
+        rows = write_parquet(in_file_order, new_folder(census.sparkSession), ["wave"])
         for wave in waves:
             registry.register(_finished_runs(rows.where(f"wave = {wave}"), planned, template, job))
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from lapsewise.session import build_session
 from tests.comparison import connect
-from tests.support import settings
+from tests.support import LARGE_TABLE_PLANS, settings
 
 # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -51,10 +51,5 @@ def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
 @pytest.fixture(params=["one partition", "many partitions"])
 def any_partitioning(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as Spark plans small rows, and with the ranges and joins of large ones."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large if request.param == "many partitions" else {}):
+    with settings(spark, LARGE_TABLE_PLANS if request.param == "many partitions" else {}):
         yield

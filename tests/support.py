@@ -16,6 +16,13 @@ from pyspark.sql.types import StructType
 
 NAN, INF = float("nan"), float("inf")
 
+# Under these settings a few rows stay in several partitions, and meet in shuffled joins.
+LARGE_TABLE_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def month(number: int, year: int = 2024) -> dt.date:
     return dt.date(year, number, 1)

@@ -3,10 +3,11 @@
 import datetime as dt
 import json
 
+from lapsewise.operators.model_cards import model_cards
 from lapsewise.operators.versions import current_versions, parse_runs, unusable_runs
-from lapsewise.schemas import MODEL_RUNS, REFERENCE_FILES
+from lapsewise.schemas import MODEL_RUNS, PREDICTIONS, REFERENCE_FILES, SEGMENT_CONFIG
 from lapsewise.sources.reference_files import invalid_files, reference_values
-from tests.support import frame, rows_of
+from tests.support import frame, prediction, rows_of
 
 
 def run(run_id, metrics_json, meta_json=None, day=1, **segment):
@@ -76,3 +77,17 @@ def test_a_mistyped_member_is_null_and_leaves_the_others(spark):
     parsed = parse_runs(frame(spark, [run(1, metrics, meta)], MODEL_RUNS)).first()
     assert (parsed.auc_roc, parsed.auc_pr, parsed.brier, parsed.n_train) == (0.7, None, 0.2, None)
     assert (parsed.numeric_cols, parsed.categorical_cols, parsed.max_depth, parsed.n_estimators) == (None, [], None, 9)
+
+
+def test_a_card_describes_the_serving_run_by_its_own_scores(spark):
+    runs = [run(1, '{"auc_roc": 0.9, "n_train": 500}', "{", partner_id="P", state="S"), run(2, '{"auc_roc": 0.7}')]
+    configs = [("P", "S", "100% of rows", "quick_churn", "bucket"), ("P", "T", None, "quick_churn", "bucket")]
+    scores = [prediction(i, "2024-02-01", 0.5, label=i % 2, run_id=1 if i < 40 else 2) for i in range(50)]
+    found = model_cards(
+        frame(spark, runs, MODEL_RUNS), frame(spark, configs, SEGMENT_CONFIG), frame(spark, scores, PREDICTIONS)
+    )
+    own, borrowed = found.orderBy("state").collect()
+    assert (own.model_scope, own.served_records, len(own.concerns)) == ("segment", 40, 2)
+    assert all(text in own.card for text in ("| AUC-ROC | 0.900 | 0.500 |", "100% of rows", "consider retraining"))
+    assert (borrowed.model_scope, borrowed.run_id, borrowed.config_status) == ("global", 2, "missing_field")
+    assert "Training rows: unknown" in borrowed.card
