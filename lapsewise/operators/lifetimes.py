@@ -58,13 +58,17 @@ def label_spans(
 
 
 def account_lifetimes(
-    cleaned: DataFrame, first_values: Sequence[str] = SEGMENT, totals: Sequence[str] = ()
+    cleaned: DataFrame,
+    first_values: Sequence[str] = SEGMENT,
+    totals: Sequence[str] = (),
+    silent_months: int = SILENT_MONTHS,
+    quick_months: int = QUICK_CHURN_MONTHS,
 ) -> DataFrame:
     """Each account's span and labels, stored and so cheap to read again.
 
     Accounts too recent to judge have the labels 0; `where(SETTLED)` leaves them out.
     """
-    return label_spans(materialize(account_spans(cleaned, first_values, totals)))
+    return label_spans(materialize(account_spans(cleaned, first_values, totals)), silent_months, quick_months)
 
 
 def preview_labels(lifetimes: DataFrame, accounts: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from lapsewise.plans.preparation import read_lifetimes
 from lapsewise.plans.reports import report
 from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, ACTIVITY_FEED, DATE, PREDICTIONS, conform
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.sources.score_store import move_days_before, store_by_day, stored_days
+from lapsewise.sources.score_store import move_days_before, store_by_day, stored_days, with_score_date
 from lapsewise.sources.tables import open_table, write_parquet
 from lapsewise.workspace import concurrently, materialize
 
@@ -61,7 +61,7 @@ def add_predictions(spark: SparkSession, predictions_path: str, store_path: str)
             return store.read()
         source = source.where(f"{file} IN ({', '.join(literal(row.source_file) for row in new_files)})")
     added = (f"{file} AS source_file", "_metadata.row_index AS source_row", "false AS backfilled")
-    store.upsert(conform(source.selectExpr("*", *added), PREDICTIONS))
+    store.upsert(with_score_date(conform(source.selectExpr("*", *added), PREDICTIONS)))
     return store.read()
 
 

@@ -13,7 +13,7 @@ from lapsewise.models.segments import score_by_segment
 from lapsewise.operators.scores import RISKIEST_SHARE, daily_scores, riskiest_accounts, unpublishable_scores
 from lapsewise.operators.validation import SCORING_KEY, check_scoring_input
 from lapsewise.schemas import DAILY_SCORES, MONITORED_FEATURES, NEW_PLAYERS, NIGHTLY_SCORES, PREDICTIONS, SEGMENT
-from lapsewise.sources.score_store import publish_days, read_published
+from lapsewise.sources.score_store import publish_days, read_published, with_score_date
 from lapsewise.sources.tables import open_table, write_csv, write_parquet
 from lapsewise.workspace import concurrently
 
@@ -88,9 +88,7 @@ def publish_scores(
     With `day`, only that date is published, or published again. Rows without a partner or a valid score
     go to `quarantine`.
     """
-    predictions = open_table(spark, predictions_path, PREDICTIONS)
-    if "score_date" not in predictions.columns:
-        predictions = predictions.selectExpr("*", "CAST(score_ts AS DATE) AS score_date")
+    predictions = with_score_date(open_table(spark, predictions_path, PREDICTIONS))
     if day:
         predictions = predictions.where(f"score_date = {literal(day)}")
     _publish(daily_scores(predictions), unpublishable_scores(predictions), "score_date", output_dir, day)

@@ -86,10 +86,16 @@ def read_published(
     return rows.drop(*FOLDER_FIELDS.names)
 
 
+def with_score_date(predictions: DataFrame) -> DataFrame:
+    """Make sure of a `score_date`. Spark skips folders and row groups by a date, but not by `score_ts`."""
+    if "score_date" in predictions.columns:
+        return predictions
+    return predictions.selectExpr("*", "CAST(score_ts AS DATE) AS score_date")
+
+
 def store_by_day(predictions: DataFrame, path: str) -> DataFrame:
     """Store every prediction unchanged, in one folder for each `score_date`."""
-    dated = predictions.selectExpr("*", "CAST(score_ts AS DATE) AS score_date")
-    return write_parquet(spread_over_writers(dated, "score_date"), path, ["score_date"])
+    return write_parquet(spread_over_writers(with_score_date(predictions), "score_date"), path, ["score_date"])
 
 
 def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
