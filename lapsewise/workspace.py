@@ -45,6 +45,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, of known size, and readable a few columns at a time."""
+    folder = new_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """How many partitions to give a shuffle that adaptive execution cannot resize.
 
