@@ -63,6 +63,11 @@ def fixed_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     inherit = inheritable_thread_target(spark)
