@@ -11,16 +11,22 @@ _VARIANT_TYPES = {
     "int": "^BIGINT$",
     "array<string>": "^ARRAY<(STRING|VOID)>$",
 }
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_document(text: str) -> str:
-    """A variant for `member` to read. A marker parsed after the text proves that nothing trails it."""
-    return f"""try_parse_json(concat('[', {text}, ', "end of document"]'))"""
+    """The members of a JSON object, for `member` to read; null unless the whole text is one object.
+
+    A marker is parsed after the text to prove that nothing trails it. It is the text's hash, which no text can hold.
+    """
+    marked = f"""concat('[', {text}, ', {{"', sha1({text}), '": 0}}]')"""
+    parsed = f"array(from_json({marked}, 'array<map<string, variant>>', {_STRICT}))"
+    whole = f"array_size(objects) = 2 AND map_keys(get(objects, 1)) = array(sha1({text}))"
+    return f"transform({parsed}, objects -> IF({whole}, map_entries(objects[0]), NULL))[0]"
 
 
 def member(document: str, path: str, kind: str) -> str:
-    """The member of a parsed JSON object at the dotted `path`; null unless it has the type `kind`."""
-    value = f"variant_get({document}, '$[0].{path}')"
-    whole = f"try_variant_get({document}, '$[1]', 'string') = 'end of document'"
-    matches = f"schema_of_variant({value}) RLIKE '{_VARIANT_TYPES[kind]}'"
-    return f"IF({whole} AND {matches}, try_cast({value} AS {kind}), NULL)"
+    """The member of a parsed object at the dotted `path`, the last if repeated; null unless of the type `kind`."""
+    name, dot, rest = path.partition(".")
+    value = f"variant_get(try_element_at(filter({document}, m -> m.key = '{name}'), -1).value, '${dot}{rest}')"
+    return f"IF(schema_of_variant({value}) RLIKE '{_VARIANT_TYPES[kind]}', try_cast({value} AS {kind}), NULL)"

@@ -107,7 +107,11 @@ def correlations(df: DataFrame, columns: Sequence[str] = AMOUNTS) -> DataFrame:
         pair = f"{quoted(columns[i])}, {quoted(columns[j])}"
         spread = f"sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair}))"
         coefficient = f"try_divide({spread if i == j else f'regr_sxy({pair})'}, {spread})"
-        return f"struct(regr_count({pair}) AS n, {coefficient} AS correlation) AS pair_{i}_{j}"
+        # Merging partitions can leave a constant column with a spread of rounding noise, so compare its extremes.
+        a, b = quoted(columns[i]), quoted(columns[j])
+        paired = (f"IF({b} IS NULL, NULL, {a})", f"IF({a} IS NULL, NULL, {b})")
+        varying = " AND ".join(f"min({value}) < max({value})" for value in paired)
+        return f"struct(regr_count({pair}) AS n, IF({varying}, {coefficient}, NULL) AS correlation) AS pair_{i}_{j}"
 
     cells = [
         f"{literal(columns[i])}, {literal(columns[j])}, pair_{min(i, j)}_{max(i, j)}"

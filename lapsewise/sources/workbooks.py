@@ -45,8 +45,8 @@ def ingest(
 ) -> Ingested:
     """Read the first sheet of every upload against `schema`, matching headers by exact name.
 
-    An absent column, a blank cell and a value of the wrong kind are null. A file that is damaged or lacks
-    a `required` header is rejected whole.
+    An absent column, a blank cell and a value of the wrong kind are null. A file that is damaged, lacks
+    a `required` header or has no data rows is rejected whole.
     """
     cells = materialize(_unpack(uploads.select("file_id", "content"), schema.names, required))
     columns = [
@@ -59,13 +59,21 @@ def ingest(
     )
 
 
+def rejected_uploads(uploads: DataFrame) -> DataFrame:
+    """The files that `ingest` rejects, without storing the cells of the others."""
+    cells = _unpack(uploads.select("file_id", "content"), ACTIVITY.names, ACCOUNT_MONTH)
+    return cells.where("reason IS NOT NULL").select("file_id", "reason")
+
+
 def _unpack(uploads: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
     def records(file_id: int, content: bytes) -> list[tuple]:
         try:
             rows = xlsx.read_columns(content, columns, required)
         except xlsx.UnusableWorkbook as problem:
             return [(file_id, None, None, None, str(problem))]
-        return [(file_id, row_no, *zip(*cells), None) for row_no, cells in rows]
+        return [(file_id, row_no, *zip(*cells), None) for row_no, cells in rows] or [
+            (file_id, None, None, None, "no data rows")
+        ]
 
     def as_batch(pending: list[tuple]) -> pa.RecordBatch:
         texts = pa.list_(pa.string())
