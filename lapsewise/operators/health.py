@@ -12,11 +12,13 @@ from lapsewise.functions.numbers import exceeds, finite_or_null
 from lapsewise.functions.sql import literal, over
 from lapsewise.operators.accuracy import accuracy, judged_rows, overall_accuracy
 from lapsewise.operators.drift import DRIFT_THRESHOLD, drift, shared_reference_drift
-from lapsewise.schemas import METRICS_LOG, MONITORED_FEATURES, SEGMENT
+from lapsewise.schemas import METRICS_LOG, MONITORED_FEATURES, SEGMENT, day_column
 from lapsewise.workspace import concurrently
 
 WINDOW_DAYS = 60
 HEADLINE_FEATURE = "total_deposit_log"
+# What `headline`, `segment_drift` and `control_flags` read of a window.
+HEALTH_COLUMNS = (*SEGMENT, "score", "label", f"feature_{HEADLINE_FEATURE}")
 
 
 class EmptyWindowError(ValueError):
@@ -47,9 +49,9 @@ def labelled_window(
     """
     end = snapshot - dt.timedelta(label_lag_days)
     rows = judged_rows(predictions).where(in_window(end, window_days))
-    if "score_date" in rows.columns:
+    if day := day_column(rows):
         # A table stored by day skips the other days' folders.
-        rows = rows.where(f"score_date BETWEEN {literal(end - dt.timedelta(window_days))} AND {literal(end)}")
+        rows = rows.where(f"{day} BETWEEN {literal(end - dt.timedelta(window_days))} AND {literal(end)}")
     return assign(rows, {name: finite_or_null(name) for name in rows.columns if name.startswith("feature_")})
 
 
@@ -111,11 +113,15 @@ def own_reference_drift(
 def partner_drift(window: DataFrame, values: DataFrame) -> DataFrame:
     """The drift of every feature for each partner in the window, from that partner's own `values`.
 
-    Values are compared at nine decimals: two systems' logs of one amount can differ in the last bit.
+    Values are compared at nine decimals: two systems' logs of one amount can differ in the last bit. A
+    feature without a finite value in the window has null drift.
     """
     sides = (_served_values(window, MONITORED_FEATURES, ["partner_id"]), values)
     current, reference = (assign(side, {"value": "rint(value * 1e9) / 1e9"}) for side in sides)
-    return drift(current, reference, ["partner_id", "feature"]).where("n_current > 0")
+    partners = window.where("partner_id IS NOT NULL").select("partner_id").distinct()
+    expected = partners.selectExpr("*", f"explode({literal(MONITORED_FEATURES)}) AS feature")
+    measured = expected.join(drift(current, reference, expected.columns), expected.columns, "left")
+    return measured.fillna(0, ["n_current", "n_reference"])
 
 
 def headline(window: DataFrame, reference: DataFrame, snapshot: dt.date, window_days: int) -> DataFrame:

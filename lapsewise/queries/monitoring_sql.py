@@ -118,7 +118,7 @@ FROM {divergence("(FROM ours LEFT JOIN theirs USING (ref_bucket, feature))")}"""
 
 PARTNER_TRAINING_DRIFT = f"""
 WITH {CLEANING}, {_SERVED_VALUES},
-ours AS (SELECT partner_id, feature, list(round(value, 9)) AS cur FROM served WHERE isfinite(value) GROUP BY ALL),
+ours AS (SELECT partner_id, feature, list(round(value, 9)) FILTER (isfinite(value)) AS cur FROM served GROUP BY ALL),
 trained AS (UNPIVOT features ON total_deposit_log, total_handle_log, abs_ngr_log INTO NAME feature VALUE value),
 theirs AS (SELECT partner_id, feature, list(round(value, 9)) AS ref FROM trained GROUP BY ALL)
 FROM {divergence("(FROM ours LEFT JOIN theirs USING (partner_id, feature))")} WHERE partner_id IS NOT NULL"""

@@ -56,6 +56,7 @@ DAILY_SCORES = _schema(
     score_date=DATE, partner_id=STRING, account_id=BIGINT, score_ts=TIMESTAMP, churn_prob=DOUBLE
 )
 NIGHTLY_SCORES = _schema(account_id=BIGINT, batch_date=DATE, **_SEGMENT, model_scope=STRING, score=DOUBLE)
+SEGMENT_CORRECTIONS = _schema(**_SEGMENT, run_id=BIGINT, correction=T.ArrayType(_schema(start=DOUBLE, value=DOUBLE)))
 DRIFT_REFERENCE = _schema(feature=STRING, value=DOUBLE)
 REFERENCE_FILES = _schema(file_id=BIGINT, ref_bucket=STRING, content=STRING)
 SEGMENT_CONFIG = _schema(**_SEGMENT, train_query=STRING, target_col=STRING, ref_bucket=STRING)
@@ -104,7 +105,8 @@ _OPTIONAL = {
 _CONVERTIBLE = {
     "bigint": {"tinyint", "smallint", "int"},
     "int": {"tinyint", "smallint", "bigint"},
-    "double": {"tinyint", "smallint", "int", "bigint", "float"},
+    "double": {"tinyint", "smallint", "int", "bigint", "float", "decimal"},
+    "string": {"tinyint", "smallint", "int", "bigint", "boolean"},
     "date": {"timestamp", "timestamp_ntz"},
     "timestamp_ntz": {"timestamp"},
 }
@@ -121,18 +123,31 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
         raise SchemaError(f"Required columns are absent: {', '.join(absent)}")
 
 
+def day_column(scores: DataFrame) -> str | None:
+    """The date column by which Spark can skip the other days of a table of scores, if it has one."""
+    if {"date", "partner"} <= set(scores.columns):
+        return "date"
+    return "score_date" if "score_date" in scores.columns else None
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Check `df` against `schema` and convert near types to the declared ones. Other columns pass."""
+    """Check `df` against `schema` and convert near types to the declared ones. Other columns pass.
+
+    An account id is only ever compared, so one of any other atomic type stays as it is.
+    """
     if omitted := [name for name in _OPTIONAL.get(schema, ()) if name not in df.columns]:
         df = df.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in omitted})
     require_columns(df, schema.names)
     found = dict(df.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in schema}
     differing = {name: kind for name, kind in declared.items() if found[name] != kind}
+    if "account_id" in differing and found["account_id"] not in _CONVERTIBLE["bigint"]:
+        if isinstance(df.schema["account_id"].dataType, T.AtomicType):
+            del differing["account_id"]
     wrong = [
         f"{name} is {found[name]}, not {kind}"
         for name, kind in differing.items()
-        if found[name] not in _CONVERTIBLE.get(kind, ())
+        if found[name].partition("(")[0] not in _CONVERTIBLE.get(kind, ())
     ]
     if wrong:
         raise SchemaError(f"Columns have the wrong type: {'; '.join(wrong)}")
