@@ -18,7 +18,7 @@ from lapsewise.functions.numbers import finite_or_null, log_amount, signed_log,
 from lapsewise.functions.sql import WHOLE_GROUP, listed, over, quoted
 from lapsewise.operators.capping import UPPER_LIMIT, Caps, apply_caps, fit_caps
 from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, CAPPED_AMOUNTS, conform
-from lapsewise.workspace import materialize
+from lapsewise.workspace import stage
 
 HAS_KEY = "(account_id IS NOT NULL AND activity_month IS NOT NULL)"
 MOVED_MONEY = f"({zero_if_missing('total_deposit')} != 0 OR {zero_if_missing('total_handle')} != 0)"
@@ -145,6 +145,6 @@ def tenured_rows(raw: DataFrame) -> DataFrame:
 
 def clean_activity(raw: DataFrame, upper: float = UPPER_LIMIT) -> CleanedActivity:
     """Apply every rule. The logs are those of the uncapped amounts, and unknown columns pass through."""
-    uncapped = materialize(uncapped_rows(raw))
+    uncapped = stage(uncapped_rows(raw))
     caps = fit_caps(uncapped, upper=upper)
     return CleanedActivity(apply_caps(with_scaled_columns(uncapped), caps).where(HAS_TENURE), caps)

@@ -1,23 +1,19 @@
 """Sources and sinks that the streaming jobs share."""
 
 import math
-import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lapsewise.schemas import conform
 from lapsewise.sources.files import Files
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.workspace import PARTITIONS_SETTING, fixed_partitions
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
-_start_lock = threading.Lock()
-
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -28,7 +24,7 @@ def file_stream(
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of about `batches` batches, to build up a job's state.
+    """All rows of a stored table as a stream of about `batches` batches, or more if they would grow too large.
 
     A batch is made of whole files, so a table with too few is first copied into smaller ones. The copy is
     made once, in the job's `folder`, so that a resumed job finds the files that it has already read.
@@ -41,30 +37,19 @@ def replay(spark: SparkSession, path: str, schema: StructType, folder: str, batc
                 table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(staged)
                 files.move(staged, path)
         table = spark.read.schema(schema).parquet(path)
-    return file_stream(spark, path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), FILES_PER_BATCH)
+    return file_stream(spark, path, schema, max(1, files_per_batch))
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what has arrived since the checkpoint, then stop."""
-    query = _start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A new stream takes the number of its state partitions, for good, from the session as it starts."""
-    with _start_lock:
-        if spark.conf.get(PARTITIONS_SETTING, None) is not None:
-            return writer.start()
-        spark.conf.set(PARTITIONS_SETTING, fixed_partitions(spark))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(PARTITIONS_SETTING)
-
-
 def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes, and return the stored table.
 
