@@ -37,12 +37,15 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     training.evaluate_classifier,
     training.train_and_publish,
     training.import_model_runs,
+    training.train_overall_model,
     training.train_segment_models,
     training.train_all_models,
     training.retrain_flagged_segments,
     scoring.validate_players,
     scoring.score_players,
+    scoring.score_with_run,
     scoring.score_night,
+    scoring.run_daily_cycle,
     scoring.publish_scores,
     scoring.export_riskiest_accounts,
     monitoring.build_drift_reference,
@@ -53,6 +56,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     monitoring.update_control_table,
     monitoring.run_nightly_cycle,
     monitoring.recalibrate,
+    monitoring.recalibrate_flagged_segments,
     monitoring.write_model_cards,
     maintenance.import_activity,
     maintenance.import_lifetimes,
@@ -70,6 +74,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     streams.follow_health,
     streams.follow_drift,
     studies.compare_models,
+    studies.backtest_model,
     studies.fit_individual_curves,
     studies.fit_trajectory_model,
     studies.fit_pooled_models,

@@ -1,40 +1,24 @@
-"""Fitting and applying any number of boosted-tree models, each on its own rows.
+"""One boosted-tree model, fitted across the cluster and applied by an MLlib pipeline, at any number of rows."""
 
-Rows are counted first. A model with more rows than the setting `spark.lapsewise.boosting.maxTaskRows` is
-fitted across the cluster by MLlib. Smaller ones are dealt out to tasks that fit them side by side.
-"""
-
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 
-from lapsewise.frames import aggregate, lookup_side
-from lapsewise.functions.numbers import finite_or_null, sigmoid
+from lapsewise.frames import assign, summarize
+from lapsewise.functions.numbers import finite_or_null
 from lapsewise.functions.sql import literal, quoted
-from lapsewise.models import trees
-from lapsewise.models.cluster_trees import fit_on_cluster
-from lapsewise.models.trees import Booster, BoostingParams
+from lapsewise.models.trees import MISSING, BoostingParams
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from lapsewise.workspace import concurrently, fixed_partitions, materialize
-
-# Tasks receive the module with their code, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(trees)
-
-MAX_TASK_ROWS_SETTING = "spark.lapsewise.boosting.maxTaskRows"
-MAX_TASK_ROWS = 1_000_000
-USUAL_TASK_ROWS = 100_000
-# A model, however small, costs a task about as much as this many rows.
-MODEL_OVERHEAD_ROWS = 100
+from lapsewise.workspace import materialize, shuffle_partitions
 
-_BOOSTERS = "model_id bigint, booster binary, error string"
+# Every level of every tree is a job, so tasks with fewer rows would spend their time on starting.
+MIN_TASK_ROWS = 10_000
 
 
 class TrainingError(RuntimeError):
@@ -48,167 +32,75 @@ class Inputs:
     numeric: Sequence[str] = NUMERIC_FEATURES
     categorical: Sequence[str] = CATEGORICAL_FEATURES
 
-    def vector(self, fixed: Mapping[str, float] | None = None) -> str:
-        """The expression of a row's inputs as an array of doubles; `fixed` overrides numeric ones.
-
-        A category, null included, becomes a 52-bit hash of its exact text. Testing it for equality is
-        a split on its one-hot column, and all values that training has not seen score alike.
-        """
-        fixed = fixed or {}
-        numbers = [literal(float(fixed[n])) if n in fixed else f"double({quoted(n)})" for n in self.numeric]
-        filled = [f"coalesce({finite_or_null(number)} + 0D, {literal(trees.MISSING)})" for number in numbers]
-        return f"array({', '.join(filled + [category_code(quoted(name)) for name in self.categorical])})"
-
-    def training_rows(self, df: DataFrame, label: str, model_id: str = "0", weight: str = "1") -> DataFrame:
-        """The layout that `fit_boosters` takes, from expressions over `df`."""
-        return df.selectExpr(
-            f"bigint({model_id}) AS model_id",
-            f"{self.vector()} AS x",
-            f"double({label}) AS label",
-            f"double({weight}) AS weight",
-        )
-
-
-def category_code(value: str) -> str:
-    """The number by which trees know a category."""
-    return f"double(shiftright(xxhash64(string({value})), 12))"
-
-
-def fit_boosters(rows: DataFrame, inputs: Inputs, params: BoostingParams) -> DataFrame:
-    """One row for each `model_id`, with its `booster` or else the `error` that kept it from being fitted.
+    def numbers(self) -> dict[str, str]:
+        """Expressions of the numeric inputs, in which a missing value sorts below all others."""
+        finite = (finite_or_null(f"double({quoted(name)})") for name in self.numeric)
+        return {f"_number{i}": f"coalesce({value} + 0D, {literal(MISSING)})" for i, value in enumerate(finite)}
 
-    `rows` is read more than once.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(MAX_TASK_ROWS)))
-    sizes = dict(aggregate(rows, ["model_id"], "count(*)").collect())
-    large = sorted(model_id for model_id, size in sizes.items() if size > limit)
-    small = {model_id: size for model_id, size in sizes.items() if size <= limit}
-    tasks = _deal_out(small, spark.sparkContext.defaultParallelism)
-    fitted = _fit_in_tasks(rows, tasks, len(inputs.numeric), params)
-    if large:
-        results = concurrently(spark, *(partial(_fit_large, rows, i, inputs, params) for i in large))
-        fitted = fitted.union(spark.createDataFrame(results, _BOOSTERS))
-    return fitted
-
-
-def fit_booster(rows: DataFrame, inputs: Inputs, params: BoostingParams) -> Booster:
-    """Fit the one model that `rows` holds, or raise `TrainingError`."""
-    results = fit_boosters(rows, inputs, params).collect()
-    if not results or results[0].error:
-        raise TrainingError(results[0].error if results else "There are no rows to train on.")
-    return Booster.from_bytes(results[0].booster)
-
-
-def fitting_errors(boosters: DataFrame) -> dict[int, str]:
-    """The failed models in a stored result of `fit_boosters`."""
-    return dict(boosters.where("error IS NOT NULL").select("model_id", "error").collect())
+    def categories(self) -> dict[str, str]:
+        """Expressions of the categories, never null, whose alphabetical order is that of `feature_list`."""
+        return {
+            f"_category{i}": f"coalesce(concat('=', hex(string({quoted(name)}))), 'null')"
+            for i, name in enumerate(self.categorical)
+        }
 
 
-def require_fitted(boosters: DataFrame) -> DataFrame:
-    """Store the result of `fit_boosters`, raising `TrainingError` if any model failed."""
-    stored = materialize(boosters)
-    if errors := fitting_errors(stored):
-        raise TrainingError(f"These models could not be fitted: {errors}")
-    return stored
+@dataclass(frozen=True)
+class BoostedModel:
+    """A fitted pipeline. Its feature vector is one-hot blocks and then numbers; an unseen category is all zeros."""
 
+    inputs: Inputs
+    pipeline: PipelineModel
 
-def _fit_large(rows: DataFrame, model_id: int, inputs: Inputs, params: BoostingParams) -> tuple:
-    try:
-        own = rows.where(f"model_id = {model_id}")
-        booster = fit_on_cluster(own, len(inputs.numeric), len(inputs.categorical), params)
-    except Exception as error:
-        return model_id, None, f"{type(error).__name__}: {error}"
-    return model_id, booster.to_bytes(), None
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of label 1. It needs no shuffle, and so also works on a stream."""
+        scored = self.pipeline.transform(assign(rows, self.inputs.numbers() | self.inputs.categories()))
+        given = [quoted(column) for column in rows.columns if column != name]
+        return scored.select(*given, vector_to_array("_probability")[1].alias(name))
 
 
-def _deal_out(sizes: Mapping[int, int], cores: int) -> dict[int, int]:
-    """Give each model, the largest first, to the task with least work so far.
+def fit_boosted_model(
+    rows: DataFrame, inputs: Inputs, label: str, params: BoostingParams, weight: str = "1"
+) -> BoostedModel:
+    """Learn the categories and the trees from all rows, which are read twice; `label` and `weight` are expressions.
 
-    No task then gets more than `USUAL_TASK_ROWS` plus one model.
-    """
-    work = {model_id: size + MODEL_OVERHEAD_ROWS for model_id, size in sizes.items()}
-    loads = [(0, task) for task in range(max(cores, math.ceil(sum(work.values()) / USUAL_TASK_ROWS)))]
-    tasks = {}
-    for model_id in sorted(work, key=work.get, reverse=True):
-        load, tasks[model_id] = loads[0]
-        heapq.heapreplace(loads, (load + work[model_id], tasks[model_id]))
-    return tasks
-
-
-def _fit_in_tasks(rows: DataFrame, tasks: Mapping[int, int], numeric: int, params: BoostingParams) -> DataFrame:
-    def fit(ids: np.ndarray, *columns: np.ndarray) -> list[tuple]:
-        try:
-            boosters = trees.fit_groups(ids, *columns, numeric, params)
-        except (ArithmeticError, MemoryError, ValueError) as error:
-            # Halve the task's models until the failing one stands alone.
-            lower = ids <= (ids.min() + ids.max()) // 2
-            if lower.all():
-                return [(int(ids[0]), None, f"{type(error).__name__}: {error}")]
-            return [row for half in (lower, ~lower) for row in fit(*(c[half] for c in (ids, *columns)))]
-        return [(model_id, booster.to_bytes(), None) for model_id, booster in boosters.items()]
-
-    def fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            ids, x, label, weight = (c.combine_chunks() for c in pa.Table.from_batches(received).columns)
-            matrix = x.flatten().to_numpy().reshape(len(x), -1)
-            results = fit(ids.to_numpy(), matrix, label.to_numpy(zero_copy_only=False), weight.to_numpy())
-            schema = pa.schema(dict(model_id=pa.int64(), booster=pa.binary(), error=pa.string()))
-            yield pa.record_batch(list(zip(*results)), schema=schema)
-
-    if len(tasks) > 1:
-        plan = pa.table({"model_id": list(tasks), "task": pa.array(tasks.values(), pa.int32())})
-        # The plan has twelve bytes for each model.
-        assigned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), "model_id")
-        dealt = assigned.repartitionById(max(tasks.values()) + 1, F.col("task"))
-    else:
-        # A lone model was counted too, and is within the limit for one task.
-        dealt = rows.where(F.col("model_id").isin(list(tasks))).repartition(1)
-    return dealt.select("model_id", "x", "label", "weight").mapInArrow(fit_task, _BOOSTERS)
-
-
-def log_odds(booster: Booster, vector: str) -> Column:
-    """One model's log-odds for the input `vector`. It needs no shuffle, and so also works on a stream."""
-
-    def apply(x: pa.Array) -> pa.Array:
-        return pa.array(booster.log_odds(x.flatten().to_numpy().reshape(len(x), -1)))
-
-    return F.arrow_udf(apply, "double")(F.expr(vector))
-
-
-def with_score(rows: DataFrame, booster: Booster, inputs: Inputs) -> DataFrame:
-    """Add one model's probability as `score`."""
-    scored = rows.withColumn("score", log_odds(booster, inputs.vector()))
-    return scored.withColumn("score", F.expr(sigmoid("score")))
-
-
-def with_own_model_score(rows: DataFrame, boosters: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add the `score` of the booster that each row's `model_id` names; every such booster must exist.
-
-    Models travel to their rows in a shuffle, so their total size is never broadcast. A model with many
-    rows is copied to as many shards as keep each near `USUAL_TASK_ROWS`. `rows` are distinct, and read twice.
+    MLlib takes first-order steps, samples columns at every node, and has no use for `reg_lambda`.
     """
-
-    def score(shard: pa.Table, models: pa.Table) -> pa.Table:
-        values = np.empty(0)
-        if shard.num_rows:
-            x = shard["_x"].combine_chunks().flatten().to_numpy().reshape(shard.num_rows, -1)
-            values = Booster.from_bytes(models["booster"][0].as_py()).log_odds(x)
-        return shard.drop_columns(["_model", "_shard", "_x"]).append_column("score", pa.array(values))
-
-    shards = lookup_side(aggregate(rows, ["model_id"], f"ceil(count(*) / {USUAL_TASK_ROWS}) AS _shards"))
-    columns = list(map(quoted, rows.columns))
-    sharded = rows.join(shards, "model_id").selectExpr(
-        *columns,
-        "bigint(model_id) AS _model",
-        f"pmod(xxhash64({', '.join(columns)}), _shards) AS _shard",
-        f"{inputs.vector()} AS _x",
-    )
-    copies = boosters.join(shards, "model_id").selectExpr(
-        "bigint(model_id) AS _model", "explode(sequence(0L, _shards - 1)) AS _shard", "booster"
+    columns = inputs.numbers() | inputs.categories() | {"_label": f"double({label})", "_weight": f"double({weight})"}
+    # The account, where there is one, spreads rows with equal features over the partitions.
+    table = assign(rows, columns).select(*columns, *({"account_id"} & set(rows.columns)))
+    count, binary = summarize(table, "count(*)", "count_if(_label IN (0, 1))")
+    if not count or binary < count:
+        raise TrainingError("Every label must be 0 or 1." if count else "There are no rows to train on.")
+    # An arrangement that depends on the rows alone makes MLlib's seeded sampling repeatable.
+    tasks = min(math.ceil(count / MIN_TASK_ROWS), shuffle_partitions(rows.sparkSession))
+    arranged = materialize(table.repartition(tasks, *table.columns).sortWithinPartitions(*table.columns))
+    return BoostedModel(inputs, _pipeline(inputs, params).fit(arranged))
+
+
+def _pipeline(inputs: Inputs, params: BoostingParams) -> Pipeline:
+    categories = list(inputs.categories())
+    indexes, blocks = ([f"{name}_{step}" for name in categories] for step in ("index", "block"))
+    encoders = [
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        # The last index is that of unseen values, so no category is dropped.
+        OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True),
+    ]
+    trees = GBTClassifier(
+        featuresCol="_features",
+        labelCol="_label",
+        weightCol="_weight",
+        predictionCol="_prediction",
+        maxIter=params.n_estimators,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.subsample,
+        featureSubsetStrategy=str(float(params.colsample_bytree)),
+        # A row's curvature under logistic loss is at most a quarter.
+        minInstancesPerNode=max(1, math.ceil(4 * params.min_child_weight)),
+        maxBins=params.max_bin,
+        seed=params.random_state,
     )
-    tasks = fixed_partitions(rows.sparkSession)
-    key = ["_model", "_shard"]
-    left, right = (side.repartition(tasks, *key).groupBy(*key) for side in (sharded, copies))
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in [*rows.dtypes, ("score", "double")])
-    return left.cogroup(right).applyInArrow(score, schema).withColumn("score", F.expr(sigmoid("score")))
+    assembler = VectorAssembler(inputCols=[*blocks, *inputs.numbers()], outputCol="_features")
+    trees.setProbabilityCol("_probability").setRawPredictionCol("_margins")
+    return Pipeline(stages=[*(encoders if categories else []), assembler, trees])

@@ -4,17 +4,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from typing import Any, Self
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.functions.sql import quoted
-from lapsewise.models.boosting import Inputs, category_code, fit_booster, with_score
-from lapsewise.models.trees import Booster, BoostingParams
+from lapsewise.models.boosting import BoostedModel, Inputs, fit_boosted_model
+from lapsewise.models.trees import BoostingParams
+from lapsewise.operators.accuracy import overall_accuracy
 from lapsewise.operators.capping import Caps
 from lapsewise.operators.encoding import feature_list
 from lapsewise.operators.features import scoring_features
 from lapsewise.schemas import AMOUNTS, CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET, require_columns
 from lapsewise.sources.files import Files, read_json, write_json
-from lapsewise.workspace import concurrently
+from lapsewise.workspace import concurrently, materialize
 
 _ENCODING = "feature_index int, source_column string, category string, accounts bigint"
 
@@ -26,7 +28,8 @@ class NotFittedError(RuntimeError):
 class ChurnClassifier:
     """Boosted trees over numeric and categorical columns, with the amount caps of their training data.
 
-    `params` overrides single settings of `BoostingParams`; the others keep their defaults.
+    `params` overrides single settings of `BoostingParams`; the others keep their defaults. A model gets its
+    `run_id` when it is registered.
     """
 
     def __init__(
@@ -37,9 +40,10 @@ class ChurnClassifier:
         amount_caps: Caps | None = None,
     ) -> None:
         self.inputs = Inputs(tuple(numeric_cols), tuple(categorical_cols))
-        self.params = BoostingParams(**(params or {}))
+        self.params = BoostingParams.of(params)
         self.amount_caps = dict(amount_caps or {})
-        self._booster: Booster | None = None
+        self.run_id: int | None = None
+        self._trees: BoostedModel | None = None
         self._encoding: DataFrame | None = None
 
     @property
@@ -55,17 +59,15 @@ class ChurnClassifier:
     @property
     def encoding(self) -> DataFrame:
         """The `feature_list` learned from the training rows."""
-        if self._encoding is None:
-            raise NotFittedError("Only a model that was fitted here or loaded from a folder lists its encoding.")
+        self._require_fitted()
         return self._encoding
 
     def fit(self, training: DataFrame, target: str = TARGET) -> Self:
         """Learn the categories and the trees from rows with a 0/1 `target`. They are read more than once."""
         require_columns(training, [*self.inputs.numeric, *self.inputs.categorical, target])
-        rows = self.inputs.training_rows(training, quoted(target))
-        self._booster, self._encoding = concurrently(
+        self._trees, self._encoding = concurrently(
             training.sparkSession,
-            lambda: fit_booster(rows, self.inputs, self.params),
+            lambda: fit_boosted_model(training, self.inputs, quoted(target), self.params),
             lambda: feature_list(training, self.inputs.numeric, self.inputs.categorical),
         )
         return self
@@ -74,40 +76,39 @@ class ChurnClassifier:
         """Add the probability of the target as `score`, to a table or a stream that has the model's columns."""
         self._require_fitted()
         require_columns(features, [*self.inputs.numeric, *self.inputs.categorical])
-        return with_score(features, self._booster, self.inputs)
+        return self._trees.with_score(features)
 
     def score_players(self, players: DataFrame) -> DataFrame:
         """Score rows of raw first-month amounts, deriving their features as training did."""
         require_columns(players, AMOUNTS)
         return self.score(scoring_features(players, self.amount_caps))
 
+    def training_metrics(self, training: DataFrame, target: str = TARGET) -> dict[str, Any]:
+        """The content of `metrics.json`: the model's accuracy on the rows that it was fitted on."""
+        labelled = self.score(training).selectExpr("score", f"int({quoted(target)}) AS label")
+        measured = overall_accuracy(materialize(labelled))
+        return {**{name: measured[name] for name in ("auc_roc", "auc_pr", "brier")}, "n_train": measured["n_records"]}
+
     def save(self, folder: str) -> None:
-        """Write `trees.npy`, `encoding/` and `meta.json`. An earlier model stays until all are written."""
+        """Write `pipeline/`, `encoding/` and `meta.json`. An earlier model stays until all are written."""
         spark = self.encoding.sparkSession
-        files = Files(spark, folder)
-        with files.replacing(folder) as target:
-            code = f"IF(accounts IS NULL, NULL, {category_code('category')}) AS code"
-            self.encoding.selectExpr("*", code).write.parquet(f"{target}/encoding")
-            files.create(f"{target}/trees.npy", self._booster.to_bytes())
-            write_json(spark, f"{target}/meta.json", self.metadata)
+        with Files(spark, folder).replacing(folder) as target:
+            self.encoding.write.parquet(f"{target}/encoding")
+            self._trees.pipeline.save(f"{target}/pipeline")
+            write_json(spark, f"{target}/meta.json", {**self.metadata, "run_id": self.run_id})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Restore a saved model, ready to score."""
-        files = Files(spark, folder)
-        if not files.exists(f"{folder}/meta.json"):
+        if not Files(spark, folder).exists(f"{folder}/meta.json"):
             raise NotFittedError(f"No fitted model has been saved in {folder}")
-        model = cls.restore(read_json(spark, f"{folder}/meta.json"), files.read(f"{folder}/trees.npy"))
-        model._encoding = spark.read.schema(_ENCODING).parquet(f"{folder}/encoding")
-        return model
-
-    @classmethod
-    def restore(cls, metadata: Mapping[str, Any], trees: bytes) -> Self:
-        """A model that can score, from its stored metadata and trees alone."""
+        metadata = read_json(spark, f"{folder}/meta.json")
         model = cls(*(metadata[key] for key in ("numeric_cols", "categorical_cols", "xgb_params", "amount_caps")))
-        model._booster = Booster.from_bytes(trees)
+        model.run_id = metadata["run_id"]
+        model._trees = BoostedModel(model.inputs, PipelineModel.load(f"{folder}/pipeline"))
+        model._encoding = spark.read.schema(_ENCODING).parquet(f"{folder}/encoding")
         return model
 
     def _require_fitted(self) -> None:
-        if self._booster is None:
+        if self._trees is None:
             raise NotFittedError("This classifier has no trees yet; use fit() or ChurnClassifier.load().")

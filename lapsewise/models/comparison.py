@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewise.frames import aggregate, lookup_side, stacked, summarize
 from lapsewise.functions.numbers import sigmoid, zero_if_missing
 from lapsewise.functions.sql import literal
-from lapsewise.models.boosting import Inputs, fit_boosters, require_fitted, with_own_model_score
+from lapsewise.models.boosting import Inputs, fit_boosted_model
 from lapsewise.models.logistic import fit_logistic, linear_predictor
 from lapsewise.models.trees import BoostingParams
 from lapsewise.operators.accuracy import accuracy
@@ -31,24 +31,20 @@ def cross_validated_scores(
     accounts: DataFrame, folds: int = FOLDS, params: BoostingParams = BoostingParams()
 ) -> DataFrame:
     """Each account's `fold` and three scores, all from models that were fitted on the other folds."""
-    inputs = Inputs()
     columns = ("account_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, TARGET)
     copies = materialize(_copies_with_rates(with_folds(accounts.select(*columns), TARGET, folds), folds))
     training, held_out = copies.where("fold != model_id"), copies.where("fold = model_id")
-    boosting_rows = inputs.training_rows(training, TARGET, "model_id")
-    boosters, coefficients, *forests = concurrently(
+    coefficients, *scored = concurrently(
         accounts.sparkSession,
-        lambda: require_fitted(fit_boosters(boosting_rows, inputs, params)),
         lambda: fit_logistic(training, TARGET, _PREDICTORS, "model_id"),
-        *(partial(_with_forest_score, training, held_out, fold) for fold in range(folds)),
+        *(partial(_with_tree_scores, training, held_out, fold, params) for fold in range(folds)),
     )
     logistic = sigmoid(linear_predictor(coefficients, _PREDICTORS, "model_id"))
-    scored = with_own_model_score(materialize(reduce(DataFrame.union, forests)), boosters, inputs)
-    return scored.selectExpr(
+    return reduce(DataFrame.union, scored).selectExpr(
         "account_id",
         TARGET,
         "fold",
-        "score AS score_boosted",
+        "score_boosted",
         "score_forest",
         f"coalesce({logistic}, overall_rate) AS score_logistic",
     )
@@ -93,11 +89,12 @@ def _copies_with_rates(accounts: DataFrame, folds: int) -> DataFrame:
     )
 
 
-def _with_forest_score(training: DataFrame, held_out: DataFrame, fold: int) -> DataFrame:
-    def prepared(rows: DataFrame) -> DataFrame:
-        vector = array_to_vector(F.expr(f"array({', '.join(_PREDICTORS)})"))
-        return rows.where(f"model_id = {fold}").withColumn("features", vector)
-
+def _with_tree_scores(training: DataFrame, held_out: DataFrame, fold: int, params: BoostingParams) -> DataFrame:
+    """One fold's held-out accounts, with the scores of its boosted trees and its forest."""
+    vector = array_to_vector(F.expr(f"array({', '.join(_PREDICTORS)})"))
+    fitted, judged = (rows.where(f"model_id = {fold}").withColumn("features", vector) for rows in (training, held_out))
+    boosted = fit_boosted_model(fitted, Inputs(), TARGET, params)
     forest = RandomForestClassifier(labelCol=TARGET, numTrees=50, maxDepth=6, minInstancesPerNode=20, seed=SEED)
-    scored = forest.fit(prepared(training)).transform(prepared(held_out))
-    return scored.select(*held_out.columns, (1 - vector_to_array("probability")[0]).alias("score_forest"))
+    scored = forest.fit(fitted).transform(boosted.with_score(judged, "score_boosted"))
+    forest_score = (1 - vector_to_array("probability")[0]).alias("score_forest")
+    return materialize(scored.select(*held_out.columns, "score_boosted", forest_score))

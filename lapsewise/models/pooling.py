@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from lapsewise.frames import lookup_side, summarize
 from lapsewise.functions.sql import literal
-from lapsewise.models.boosting import Inputs, fit_boosters, require_fitted, with_own_model_score
+from lapsewise.models.boosting import Inputs
 from lapsewise.models.clustering import CLUSTERS, PROFILE, cluster_profiles, segment_profiles
+from lapsewise.models.group_boosting import MAX_FIT_ROWS, fit_boosters, require_fitted, with_own_model_score
 from lapsewise.models.trees import BoostingParams
 from lapsewise.operators.splits import with_holdout
 from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
@@ -28,12 +29,14 @@ def pooled_scores(
     enough_accounts: int = ENOUGH_ACCOUNTS,
     pools: int = CLUSTERS,
     params: BoostingParams = POOL_PARAMS,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Score every account of `segments` with the narrowest model that has enough training accounts.
 
     Its `model_scope` is `segment` for the segment's own accounts, `pool` for those of all segments that
     behave like it, and `global` for those of all segments. `n_train` counts them. A stratified test set
-    feeds neither the pooling nor any fit, so that the scores can be judged on it.
+    feeds neither the pooling nor any fit, so that the scores can be judged on it. A model is fitted on at most
+    `max_fit_rows` of its training accounts.
     """
     inputs = Inputs()
     keys = lookup_side(segments.select(*SEGMENT))
@@ -42,8 +45,8 @@ def pooled_scores(
     training = members.where("NOT is_test")
     routes = lookup_side(_routes(_pools(training, keys, pools), enough_accounts, pools))
 
-    lent = training.join(routes, list(SEGMENT)).selectExpr("*", "explode(feeds) AS fed")
-    boosters = require_fitted(fit_boosters(inputs.training_rows(lent, TARGET, "fed"), inputs, params))
+    lent = training.join(routes, list(SEGMENT)).selectExpr("* EXCEPT (model_id)", "explode(feeds) AS model_id")
+    boosters = require_fitted(fit_boosters(lent, inputs, TARGET, params, max_fit_rows))
     scored = with_own_model_score(members.join(routes.drop("feeds"), list(SEGMENT)), boosters, inputs)
     return scored.select("account_id", *SEGMENT, "pool_id", "model_scope", "n_train", TARGET, "is_test", "score")
 

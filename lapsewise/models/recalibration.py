@@ -2,12 +2,14 @@
 
 from typing import Self
 
+import pandas as pd
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.frames import aggregate, assign
+from lapsewise.frames import aggregate, assign, lookup_side
 from lapsewise.functions.numbers import clamped
 from lapsewise.operators.accuracy import judged_rows
+from lapsewise.schemas import SEGMENT
 from lapsewise.sources.files import Files, read_json, write_json
 
 # Scores are counted on a grid of this many steps, which bounds the fit and the model on any input.
@@ -56,3 +58,39 @@ class ScoreCorrection:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         fitted = read_json(spark, f"{folder}/meta.json")["method"] == "isotonic"
         return cls(IsotonicRegressionModel.load(f"{folder}/isotonic") if fitted else None)
+
+
+def fit_segment_corrections(labelled: DataFrame) -> DataFrame:
+    """One isotonic `correction` for each segment: its steps, each a `start` score and the `value` from there on.
+
+    Scores are counted on the grid first, so a task gets a bounded table of even the largest segment.
+    """
+
+    def pool_adjacent_violators(steps: pd.DataFrame) -> pd.DataFrame:
+        blocks = []
+        for start, churned, n in sorted(zip(steps["_grid_score"], steps["churned"], steps["n"])):
+            while blocks and blocks[-1][1] * n >= churned * blocks[-1][2]:
+                start, earlier_churned, earlier_n = blocks.pop()
+                churned, n = churned + earlier_churned, n + earlier_n
+            blocks.append((start, churned, n))
+        correction = [{"start": start, "value": churned / n} for start, churned, n in blocks]
+        return steps[list(SEGMENT)].head(1).assign(correction=[correction])
+
+    on_grid = judged_rows(labelled).selectExpr(*SEGMENT, _ON_GRID, "label")
+    steps = aggregate(on_grid, [*SEGMENT, "_grid_score"], "sum(label) AS churned", "count(*) AS n")
+    schema = "partner_id string, state string, correction array<struct<start: double, value: double>>"
+    return steps.groupBy(*SEGMENT).applyInPandas(pool_adjacent_violators, schema)
+
+
+def with_segment_corrections(scored: DataFrame, corrections: DataFrame, applies: str = "true") -> DataFrame:
+    """Add `corrected` and `calibrated_score` to a table or stream; `score` itself never changes.
+
+    A row is corrected if it meets `applies` and agrees with a row of `corrections` in all columns but `correction`.
+    """
+    keys = [name for name in corrections.columns if name != "correction"]
+    step = "correction[greatest(size(filter(correction, step -> step.start <= _grid_score)), 1) - 1]"
+    return (
+        scored.join(lookup_side(corrections), keys, "left")
+        .selectExpr("*", _ON_GRID, f"(correction IS NOT NULL AND {applies}) IS TRUE AS corrected")
+        .selectExpr("* EXCEPT (correction, _grid_score)", f"IF(corrected, {step}.value, score) AS calibrated_score")
+    )

@@ -1,14 +1,16 @@
-"""The store of segment models: every version, with its metadata and metrics, under its segment and run id."""
+"""The store of models: every version, with its metadata and metrics, under its segment and run id."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from lapsewise.frames import aggregate, summarize
+from lapsewise.frames import aggregate, constant_rows, summarize
 from lapsewise.functions.sql import literal
 from lapsewise.models.classifier import ChurnClassifier, NotFittedError
 from lapsewise.schemas import BINARY, MODEL_RUNS, SEGMENT, STRING
+from lapsewise.sources.files import write_json
 from lapsewise.sources.keyed_table import KeyedTable
 
 _SCHEMA = StructType([*MODEL_RUNS, StructField("job", STRING), StructField("booster", BINARY)])
@@ -17,8 +19,9 @@ _SCHEMA = StructType([*MODEL_RUNS, StructField("job", STRING), StructField("boos
 class ModelRegistry:
     """The `model_runs` table plus two columns: the `job` that made a run, and its fitted `booster`.
 
-    A run and its model are one row, so neither is ever stored without the other, and thousands of models
-    make a few files. Parquet lets readers of the metadata skip the models.
+    A segment's run and its model are one row, so neither is ever stored without the other, and thousands of
+    models make a few files. Parquet lets readers of the metadata skip the models. A run of the model of all
+    segments has a null segment, and its model in the folder `models/<run_id>`.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -44,20 +47,49 @@ class ModelRegistry:
         self._table.upsert(runs.select(*_SCHEMA.names))
 
     def serving_runs(self) -> DataFrame:
-        """Each segment's newest run that has a model here, as `model_id`."""
-        latest = "max(struct(trained_at, run_id)).run_id AS model_id"
-        return aggregate(self.runs().where("job IS NOT NULL"), SEGMENT, latest)
+        """Each segment's newest run that has a model here, as `model_id`, with the `amount_caps` of its training."""
+        caps = "from_json(latest.meta_json, 'amount_caps map<string, double>').amount_caps AS amount_caps"
+        newest = aggregate(self._segment_runs(), SEGMENT, "max(struct(trained_at, run_id, meta_json)) AS latest")
+        return newest.selectExpr(*SEGMENT, "latest.run_id AS model_id", caps)
 
     def boosters(self) -> DataFrame:
-        """Every stored model, with its run as `model_id`."""
-        return self.runs().where("job IS NOT NULL").selectExpr("run_id AS model_id", "booster")
-
-    def load(self, partner_id: str, state: str, run_id: int | None = None) -> ChurnClassifier:
-        """One segment's model, ready to score: that of `run_id`, or else its newest."""
-        wanted = [f"partner_id = {literal(partner_id)}", f"state = {literal(state)}", "job IS NOT NULL"]
-        if run_id is not None:
-            wanted.append(f"run_id = {run_id}")
-        run = self.runs().where(" AND ".join(wanted)).orderBy("trained_at", "run_id", ascending=False).first()
-        if run is None:
-            raise NotFittedError(f"The registry has no such model for {partner_id}, {state}.")
-        return ChurnClassifier.restore(json.loads(run.meta_json), run.booster)
+        """Every stored segment model, with its run as `model_id`."""
+        return self._segment_runs().selectExpr("run_id AS model_id", "booster")
+
+    def overall_runs(self) -> DataFrame:
+        """The runs of the model of all segments that have their model here."""
+        return self.runs().where("job IS NOT NULL AND partner_id IS NULL")
+
+    def has_overall_run(self, job: str) -> bool:
+        return not self.overall_runs().where(f"job = {literal(job)}").isEmpty()
+
+    def register_overall(self, model: ChurnClassifier, accounts: DataFrame, job: str) -> None:
+        """Give a model of all segments the next run id. Its folder is complete before its run appears."""
+        spark, metrics = self._table.spark, model.training_metrics(accounts)
+        model.run_id = self.last_run_id() + 1
+        model.save(self.model_folder(model.run_id))
+        write_json(spark, f"{self.model_folder(model.run_id)}/metrics.json", metrics)
+        run = {
+            "run_id": model.run_id,
+            "trained_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
+            **summarize(accounts, "min(first_month) AS data_start", "max(last_month) AS data_end").asDict(),
+            "meta_json": json.dumps(model.metadata),
+            "metrics_json": json.dumps(metrics),
+            "job": job,
+        }
+        types = {field.name: field.dataType.simpleString() for field in _SCHEMA}
+        self.register(constant_rows(spark, [list(map(run.get, types))], types))
+
+    def model_folder(self, run_id: int) -> str:
+        """Where a run of the model of all segments is saved, for the jobs that take a published model."""
+        return f"{self._table.path}/models/{run_id}"
+
+    def load_overall(self, run_id: int | None = None) -> ChurnClassifier:
+        """The model of all segments, ready to score: that of `run_id`, or else the newest."""
+        run_id = summarize(self.overall_runs(), "max(run_id)")[0] if run_id is None else run_id
+        if run_id is None:
+            raise NotFittedError("No model of all segments has been registered.")
+        return ChurnClassifier.load(self._table.spark, self.model_folder(run_id))
+
+    def _segment_runs(self) -> DataFrame:
+        return self.runs().where("job IS NOT NULL AND partner_id IS NOT NULL")

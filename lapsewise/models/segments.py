@@ -5,17 +5,18 @@ import json
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lapsewise.frames import aggregate, lookup_side, summarize
+from lapsewise.frames import aggregate, assign, lookup_side, summarize
+from lapsewise.functions.numbers import clamped, zero_if_missing
 from lapsewise.functions.sql import UP_TO_HERE, listed, literal, over
-from lapsewise.models.boosting import Inputs, fit_boosters, fitting_errors, with_own_model_score
+from lapsewise.models.boosting import Inputs
 from lapsewise.models.classifier import ChurnClassifier
+from lapsewise.models.group_boosting import MAX_FIT_ROWS, fit_boosters, fitting_errors, with_own_model_score
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.operators.accuracy import accuracy
 from lapsewise.operators.features import TrainingAccounts, scoring_features
 from lapsewise.operators.versions import parse_runs
-from lapsewise.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
+from lapsewise.schemas import CAPPED_AMOUNTS, CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT, TARGET
 from lapsewise.sources.tables import write_parquet
 from lapsewise.workspace import materialize, new_folder
 
@@ -54,11 +55,13 @@ def train_segments(
     registry: ModelRegistry,
     job: str,
     params: dict | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Fit, measure and register a new version for each of `segments` that `job` has not finished yet.
 
     Returns every segment's `status`, training data, `run_id` and in-sample metrics. A segment whose fit
     fails has the status `failed` and is tried again when the job is rerun; the others are not affected.
+    A segment is fitted on at most `max_fit_rows` of its accounts, and measured on all of them.
     """
     template = ChurnClassifier(params=params, amount_caps=accounts.caps)
     census = materialize(segment_census(accounts.rows, segments))
@@ -77,11 +80,9 @@ def train_segments(
         assigned = accounts.rows.join(planned, list(SEGMENT)).selectExpr(
             "wave", "model_id", "account_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, f"{TARGET} AS label"
         )
-        # Sorted files let a large segment's scans skip the pages of the wave's other segments.
-        in_file_order = assigned.sortWithinPartitions("wave", "model_id")
-        rows = write_parquet(in_file_order, new_folder(census.sparkSession), ["wave"])
+        rows = write_parquet(assigned, new_folder(census.sparkSession), ["wave"])
         for wave in waves:
-            registry.register(_finished_runs(rows.where(f"wave = {wave}"), planned, template, job))
+            registry.register(_finished_runs(rows.where(f"wave = {wave}"), planned, template, job, max_fit_rows))
 
     metrics = ("run_id", "auc_roc", "auc_pr", "brier")
     status = """CASE WHEN run_id IS NOT NULL THEN 'trained' WHEN trainable THEN 'failed'
@@ -92,9 +93,11 @@ def train_segments(
     )
 
 
-def _finished_runs(rows: DataFrame, planned: DataFrame, template: ChurnClassifier, job: str) -> DataFrame:
+def _finished_runs(
+    rows: DataFrame, planned: DataFrame, template: ChurnClassifier, job: str, max_fit_rows: int
+) -> DataFrame:
     inputs = template.inputs
-    results = materialize(fit_boosters(inputs.training_rows(rows, "label", "model_id"), inputs, template.params))
+    results = materialize(fit_boosters(rows, inputs, "label", template.params, max_fit_rows))
     if errors := fitting_errors(results):
         log.error("These runs of job %s failed: %s", job, errors)
         rows = rows.where(~rows.model_id.isin(list(errors)))
@@ -102,8 +105,7 @@ def _finished_runs(rows: DataFrame, planned: DataFrame, template: ChurnClassifie
     measured = accuracy(with_own_model_score(rows, boosters, inputs), ["model_id"]).selectExpr(
         "model_id", "to_json(struct(auc_roc, auc_pr, brier, n_records AS n_train)) AS metrics_json"
     )
-    # The broadcast side has at most one narrow row for each configured segment; the models stay put.
-    return boosters.join(F.broadcast(measured.join(planned, "model_id")), "model_id").selectExpr(
+    return boosters.join(lookup_side(measured.join(planned, "model_id")), "model_id").selectExpr(
         "*",
         "model_id AS run_id",
         f"{literal(dt.datetime.now(dt.UTC).replace(tzinfo=None))} AS trained_at",
@@ -112,13 +114,19 @@ def _finished_runs(rows: DataFrame, planned: DataFrame, template: ChurnClassifie
     )
 
 
-def score_by_segment(players: DataFrame, registry: ModelRegistry, overall: ChurnClassifier) -> DataFrame:
-    """Score new players with their segment's newest model, or with `overall` where it has none.
+def score_by_segment(players: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Score new players with their segment's newest model, or with that of all segments where it has none.
 
-    `model_scope` tells which it was.
+    Amounts are capped as in the training of that very model. `model_scope` and `run_id` tell which it was.
     """
-    features = scoring_features(players, overall.amount_caps)
-    routed = materialize(features.join(lookup_side(registry.serving_runs()), list(SEGMENT), "left"))
-    own = with_own_model_score(routed.where("model_id IS NOT NULL"), registry.boosters(), Inputs())
-    scored = own.unionByName(overall.score(routed.where("model_id IS NULL")))
-    return scored.selectExpr("*", "IF(model_id IS NULL, 'global', 'segment') AS model_scope")
+    overall = registry.load_overall()
+    routed = materialize(players.join(lookup_side(registry.serving_runs()), list(SEGMENT), "left"))
+    own_caps = {name: clamped(zero_if_missing(name), high=f"amount_caps['{name}']") for name in CAPPED_AMOUNTS}
+    capped = assign(routed.where("model_id IS NOT NULL"), own_caps).drop("amount_caps")
+    own = with_own_model_score(scoring_features(capped, {}), registry.boosters(), Inputs())
+    others = overall.score_players(routed.where("model_id IS NULL").drop("amount_caps"))
+    return own.unionByName(others).selectExpr(
+        "* EXCEPT (model_id)",
+        "IF(model_id IS NULL, 'global', 'segment') AS model_scope",
+        f"coalesce(model_id, {overall.run_id}) AS run_id",
+    )

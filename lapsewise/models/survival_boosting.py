@@ -10,22 +10,22 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from lapsewise.functions.numbers import softplus
+from lapsewise.frames import assign
 from lapsewise.functions.sql import literal
-from lapsewise.models.boosting import Inputs, fit_booster, log_odds
-from lapsewise.models.trees import Booster, BoostingParams
+from lapsewise.models.boosting import BoostedModel, Inputs, fit_boosted_model
+from lapsewise.models.trees import BoostingParams
 from lapsewise.operators.survival import CHECK_HORIZONS, HORIZON_MONTHS, churned_by
 from lapsewise.schemas import NUMERIC_FEATURES
 from lapsewise.workspace import materialize
 
 # The first month of each period and of the one after it. They are short where most churn happens.
 PERIODS = tuple(pairwise((0, 1, 2, 3, 4, 7, 13, 25, HORIZON_MONTHS + 1)))
-HAZARD_PARAMS = BoostingParams(n_estimators=80, max_depth=3, learning_rate=0.12, min_child_weight=10.0)
+HAZARD_PARAMS = BoostingParams(n_estimators=80, max_depth=3, learning_rate=0.3, min_child_weight=10.0)
 
 _INPUTS = Inputs(numeric=("period_start", *NUMERIC_FEATURES))
 
 
-def fit_hazard(accounts: DataFrame, params: BoostingParams = HAZARD_PARAMS) -> Booster:
+def fit_hazard(accounts: DataFrame, params: BoostingParams = HAZARD_PARAMS) -> BoostedModel:
     """Fit the model to accounts with first-month features, `duration` and `event`."""
     outcomes = """array(
         (0 AS churned, least(duration + 1 - event, period[1]) - period[0] AS months),
@@ -35,15 +35,14 @@ def fit_hazard(accounts: DataFrame, params: BoostingParams = HAZARD_PARAMS) -> B
         .selectExpr("*", "period[0] AS period_start", f"inline({outcomes})")
         .where("months > 0")
     )
-    return fit_booster(_INPUTS.training_rows(exposure, "churned", weight="months"), _INPUTS, params)
+    return fit_boosted_model(exposure, _INPUTS, "churned", params, weight="months")
 
 
-def with_own_curve(accounts: DataFrame, hazard: Booster, keep: Sequence[str]) -> DataFrame:
+def with_own_curve(accounts: DataFrame, hazard: BoostedModel, keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, the array `survival` over months 0 to 60, and `expected_months` among them."""
-    odds = [
-        log_odds(hazard, _INPUTS.vector({"period_start": start})).alias(f"odds_{start}") for start, _ in PERIODS
-    ]
-    rates = [f"{softplus(f'odds_{start}')} AS rate_{start}" for start, _ in PERIODS]
+    for start, _ in PERIODS:
+        accounts = hazard.with_score(assign(accounts, {"period_start": str(start)}), f"chance_{start}")
+    rates = [f"-log1p(-least(chance_{start}, 1 - 1e-12)) AS rate_{start}" for start, _ in PERIODS]
     pieces, before = [], "0D"
     for start, stop in PERIODS:
         months = literal(range(1, stop - start + 1))
@@ -51,7 +50,7 @@ def with_own_curve(accounts: DataFrame, hazard: Booster, keep: Sequence[str]) ->
         before += f" + {stop - start} * rate_{start}"
     expected = f"aggregate(slice(survival, 1, {HORIZON_MONTHS}), 1D, (total, s) -> total + s)"
     return (
-        materialize(accounts.select(*keep, *odds).selectExpr(*keep, *rates))
+        materialize(accounts.selectExpr(*keep, *rates))
         .selectExpr(*keep, f"concat({', '.join(pieces)}) AS survival")
         .selectExpr("*", f"{expected} AS expected_months")
     )

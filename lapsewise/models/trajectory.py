@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lapsewise.frames import aggregate, summarize
 from lapsewise.functions.dates import month_index
 from lapsewise.functions.sql import typed
-from lapsewise.models.boosting import Inputs, fit_booster, with_score
+from lapsewise.models.boosting import Inputs, fit_boosted_model
 from lapsewise.models.trees import BoostingParams
 from lapsewise.operators.lifetimes import SILENT_MONTHS
 from lapsewise.operators.splits import with_holdout
@@ -63,6 +63,5 @@ def trajectory_scores(cleaned: DataFrame, params: BoostingParams = TRAJECTORY_PA
     """Score all `timeline_examples` with boosted trees fitted on those outside a stratified test set."""
     inputs = Inputs(numeric=tuple(_timeline_features()), categorical=())
     examples = with_holdout(materialize(timeline_examples(cleaned)), "churned")
-    booster = fit_booster(inputs.training_rows(examples.where("NOT is_test"), "churned"), inputs, params)
-    scored = with_score(examples, booster, inputs)
+    scored = fit_boosted_model(examples.where("NOT is_test"), inputs, "churned", params).with_score(examples)
     return scored.select("account_id", "months_silent", "churned", "is_test", "score")

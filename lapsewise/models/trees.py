@@ -7,8 +7,9 @@ their order, and not on the groups beside it.
 """
 
 import io
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,9 @@ _GRID = 2.0**20
 _MIN_GAIN = 1e-6
 _SCORING_ROWS = 128
 
+# Settings in stored run metadata that change no fit here, with the values that they may have; None allows any.
+_ACCEPTED = {"objective": ("binary:logistic",), "eval_metric": ("auc", "aucpr", "logloss"), "n_jobs": None}
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -41,25 +45,29 @@ class BoostingParams:
         if min(positive) <= 0 or not 1 <= self.max_depth <= 12 or not 0 < min(shares) <= max(shares) <= 1:
             raise ValueError(f"Boosting settings are out of range: {self}")
 
+    @classmethod
+    def of(cls, overrides: Mapping[str, Any] | None) -> "BoostingParams":
+        """The defaults with single settings replaced. A setting that cannot be honoured is an error."""
+        given = dict(overrides or {})
+        for name, allowed in _ACCEPTED.items():
+            if name in given and (allowed is None or given[name] in allowed):
+                del given[name]
+        if unsupported := {name: value for name, value in given.items() if name not in vars(cls())}:
+            raise ValueError(f"These model settings are not supported: {unsupported}")
+        return cls(**given)
+
 
 class Booster(NamedTuple):
     """Complete binary trees. A node names a row of `tests`, and rows that pass go to its first child.
 
     A test is (input, low, high) and passes within those bounds. An unsplit node has a test that all pass.
-    If an input has sorted rows of (input, code, lift) in `categories`, its tests see the lift, 0 if unknown.
     """
 
     tests: np.ndarray
     nodes: np.ndarray
     leaves: np.ndarray
-    categories: np.ndarray = np.empty((0, 3))
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        x = x.copy()
-        for j in np.unique(self.categories[:, 0]).astype(int):
-            _, codes, lifts = self.categories[self.categories[:, 0] == j].T
-            nearest = np.minimum(codes.searchsorted(x[:, j]), len(codes) - 1)
-            x[:, j] = np.where(codes[nearest] == x[:, j], lifts[nearest], 0)
         trees, inner = self.nodes.shape
         first_node, first_leaf = np.arange(trees) * inner, np.arange(trees) * (inner + 1) - inner
         inputs, low, high = self.tests.T

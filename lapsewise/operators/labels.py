@@ -6,11 +6,11 @@ from lapsewise.frames import aggregate, assign, lookup_side, with_known
 from lapsewise.operators.lifetimes import SETTLED
 
 
-def newly_labelled(predictions: DataFrame, lifetimes: DataFrame) -> DataFrame:
-    """The unlabelled predictions whose account has settled, with their label and `backfilled` set."""
-    outcomes = lookup_side(lifetimes.where(SETTLED).select("account_id", "quick_churn"))
-    settled = predictions.where("label IS NULL").join(outcomes, "account_id")
-    return assign(settled, {"label": "quick_churn", "backfilled": "true"}).drop("quick_churn")
+def with_settled_labels(predictions: DataFrame, lifetimes: DataFrame) -> DataFrame:
+    """Label the unlabelled predictions whose account has settled; `filled` marks them among all rows."""
+    outcomes = lookup_side(lifetimes.where(SETTLED).selectExpr("account_id", "quick_churn AS _outcome"))
+    changes = {"label": "coalesce(label, _outcome)", "filled": "label IS NULL AND _outcome IS NOT NULL"}
+    return assign(predictions.join(outcomes, "account_id", "left"), changes).drop("_outcome")
 
 
 def label_coverage(predictions: DataFrame, lifetimes: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ SPAN_COLUMNS = ("account_id", *SEGMENT, "first_month", "last_month", "duration")
 
 # Until an account has churned or outlived quick churn, its label 0 can still turn into 1.
 SETTLED = f"(event = 1 OR duration > {QUICK_CHURN_MONTHS})"
+# The account's monthly cohort has had time to show all of its quick churn.
+MATURE = f"({calendar_months('first_month', 'last_month')} + months_silent >= {QUICK_CHURN_MONTHS + SILENT_MONTHS})"
 
 
 def account_spans(
@@ -79,7 +81,6 @@ def preview_labels(lifetimes: DataFrame, accounts: int = 5) -> DataFrame:
 
 def cohort_rates(lifetimes: DataFrame, by: Sequence[str] = ("partner_id",)) -> DataFrame:
     """Quick churn for each group and first month. A `mature` cohort has had time to show all of it."""
-    age = f"{calendar_months('first_month', 'last_month')} + months_silent"
     return aggregate(
         with_known(lifetimes, by),
         [*by, "first_month"],
@@ -88,5 +89,5 @@ def cohort_rates(lifetimes: DataFrame, by: Sequence[str] = ("partner_id",)) -> D
         "sum(quick_churn) AS quick_churners",
         "avg(quick_churn) AS quick_churn_rate",
         f"count_if(NOT {SETTLED}) AS unsettled",
-        f"max({age}) >= {QUICK_CHURN_MONTHS + SILENT_MONTHS} AS mature",
+        f"max({MATURE}) AS mature",
     )

@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.frames import aggregate, fill_steps, with_known
+from lapsewise.frames import aggregate, fill_steps, lookup_side, with_known
 from lapsewise.functions.numbers import ratio_or_zero
 from lapsewise.functions.sql import UP_TO_HERE, WHOLE_GROUP, literal, over
-from lapsewise.operators.lifetimes import account_lifetimes
+from lapsewise.operators.lifetimes import SETTLED, account_lifetimes
 
 HORIZON_MONTHS = 60
 CHECK_HORIZONS = (1, 3, 6, 12)
 
+_TOTAL_NGR = "coalesce(sum(total_ngr), 0D) AS ngr"
+
 
 def kaplan_meier(
     lifetimes: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON_MONTHS, extend: bool = False
@@ -108,7 +110,28 @@ def horizon_brier(
 
 def lifetime_value(cleaned: DataFrame, by: Sequence[str] = ("partner_id",)) -> DataFrame:
     """Each group's expected months of play within the horizon, times its revenue for each month lived."""
-    lifetimes = account_lifetimes(cleaned, by, totals=["coalesce(sum(total_ngr), 0D) AS ngr"])
+    return _group_values(account_lifetimes(cleaned, by, totals=[_TOTAL_NGR]), by)
+
+
+def scored_player_values(cleaned: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each player's expected revenue: the values of quick churners and stayers, weighted by the `latest` score.
+
+    The values are those of the partner's settled accounts, or of all settled accounts where it has none.
+    """
+    history = account_lifetimes(cleaned, ["partner_id"], totals=[_TOTAL_NGR]).where(SETTLED)
+    outcomes = {"value_if_quick": 1, "value_if_staying": 0}
+    overall = dict(_group_values(history, ["quick_churn"]).select("quick_churn", "lifetime_value").collect())
+    pivoted = [f"max(IF(quick_churn = {label}, lifetime_value, NULL)) AS {name}" for name, label in outcomes.items()]
+    partners = aggregate(_group_values(history, ["partner_id", "quick_churn"]), ["partner_id"], *pivoted)
+    values = [f"coalesce({name}, {literal(overall.get(label))}) AS {name}" for name, label in outcomes.items()]
+    return (
+        latest.join(lookup_side(partners), "partner_id", "left")
+        .selectExpr("account_id", "partner_id", "score_ts", "score", *values)
+        .selectExpr("*", "score * value_if_quick + (1 - score) * value_if_staying AS expected_value")
+    )
+
+
+def _group_values(lifetimes: DataFrame, by: Sequence[str]) -> DataFrame:
     revenue = aggregate(lifetimes, by, "count(*) AS accounts", "sum(ngr) / sum(duration + 1) AS monthly_ngr")
     curves = kaplan_meier(lifetimes, by, HORIZON_MONTHS - 1)
     months = aggregate(curves, by, "1 + sum(survival_prob) AS expected_months")

@@ -4,22 +4,24 @@ import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from lapsewise.frames import aggregate, empty_table
-from lapsewise.functions.sql import literal
+from lapsewise.frames import aggregate, assign, empty_table
 from lapsewise.operators import feed
-from lapsewise.operators.labels import newly_labelled
+from lapsewise.operators.labels import with_settled_labels
 from lapsewise.plans.preparation import read_lifetimes
 from lapsewise.plans.reports import report
-from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, ACTIVITY_FEED, DATE, PREDICTIONS, conform
+from lapsewise.schemas import ACCOUNT_MONTH, ACTIVITY, ACTIVITY_FEED, BIGINT, DATE, PREDICTIONS, conform
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.sources.score_store import move_days_before, store_by_day, stored_days, with_score_date
+from lapsewise.sources.score_store import move_days_before, replace_days, store_by_day, stored_days, with_score_date
 from lapsewise.sources.tables import open_table, write_parquet
 from lapsewise.workspace import concurrently, materialize
 
 RETENTION_MONTHS = 18
 
+_STORE_COLUMNS = {"backfilled": BooleanType(), "source_version": BIGINT, "score_date": DATE}
+
 
 def activity_store(spark: SparkSession, path: str) -> KeyedTable:
     """Raw activity that deliveries are merged into."""
@@ -31,9 +33,11 @@ def lifetime_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["account_id"])
 
 
-def prediction_store(spark: SparkSession, path: str) -> KeyedTable:
-    """Predictions that labels are merged into. Having no key, a row is known by where it came from."""
-    return KeyedTable(spark, path, ["source_file", "source_row"])
+def stored_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a prediction store: the copy, in one folder for each day, that labels are merged into."""
+    if stored_days(spark, path):
+        return spark.read.parquet(path)
+    return empty_table(spark, StructType([*PREDICTIONS, *(StructField(*field) for field in _STORE_COLUMNS.items())]))
 
 
 def import_activity(spark: SparkSession, activity_path: str, store_path: str) -> DataFrame:
@@ -51,18 +55,24 @@ def import_lifetimes(spark: SparkSession, activity_path: str, store_path: str) -
 
 
 def add_predictions(spark: SparkSession, predictions_path: str, store_path: str) -> DataFrame:
-    """Copy the files of a growing table of predictions into a prediction store, each file once."""
-    store, file = prediction_store(spark, store_path), "_metadata.file_path"
-    source = spark.read.parquet(predictions_path)
-    if store.exists():
-        offered = source.selectExpr(f"{file} AS source_file").distinct()
-        new_files = offered.subtract(store.read().select("source_file").distinct()).collect()
-        if not new_files:
-            return store.read()
-        source = source.where(f"{file} IN ({', '.join(literal(row.source_file) for row in new_files)})")
-    added = (f"{file} AS source_file", "_metadata.row_index AS source_row", "false AS backfilled")
-    store.upsert(with_score_date(conform(source.selectExpr("*", *added), PREDICTIONS)))
-    return store.read()
+    """Bring a prediction store level with a table of predictions, replacing whole days.
+
+    A day is copied again if the path, size or modification time of any file with its rows has changed, so a
+    night that was scored again is not doubled. Its labels return with the next `backfill_labels`.
+    """
+    version = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS source_version"
+    tagged = spark.read.parquet(predictions_path).selectExpr("*", "false AS backfilled", version)
+    source = with_score_date(conform(tagged, PREDICTIONS))
+
+    def day_versions(rows: DataFrame) -> set[tuple]:
+        return set(aggregate(rows, ["score_date"], "bit_xor(DISTINCT source_version)", "count(*)").collect())
+
+    changed = {day for day, *_ in day_versions(source) ^ day_versions(stored_predictions(spark, store_path))}
+    if None in changed:
+        raise ValueError(f"Some predictions in {predictions_path} have no score_ts.")
+    if changed:
+        replace_days(source.where(F.col("score_date").isin(changed)), store_path, ["score_date"], list(changed))
+    return stored_predictions(spark, store_path)
 
 
 def merge_feed(spark: SparkSession, feed_path: str, store_path: str, quarantine_path: str) -> DataFrame:
@@ -89,13 +99,14 @@ def refresh_lifetimes(
 
 
 def backfill_labels(spark: SparkSession, activity_path: str, store_path: str, output_dir: str) -> DataFrame:
-    """Fill settled outcomes into a prediction store, and report how many rows gained one."""
-    store = prediction_store(spark, store_path)
-    filled = materialize(newly_labelled(store.read(), read_lifetimes(spark, activity_path)))
-    if count := filled.count():
-        store.upsert(filled)
-    report(spark, output_dir, "backfill", {"rows_filled": count})
-    return store.read()
+    """Fill settled outcomes into a prediction store, rewriting only the days that gain one; reports the rows."""
+    labelled = with_settled_labels(stored_predictions(spark, store_path), read_lifetimes(spark, activity_path))
+    gains = dict(aggregate(labelled.where("filled"), ["score_date"], "count(*)").collect())
+    if gains:
+        days = assign(labelled.where(F.col("score_date").isin(list(gains))), {"backfilled": "backfilled OR filled"})
+        replace_days(days.drop("filled"), store_path, ["score_date"])
+    report(spark, output_dir, "backfill", {"rows_filled": sum(gains.values())})
+    return stored_predictions(spark, store_path)
 
 
 def store_scores_by_day(spark: SparkSession, predictions_path: str, live_path: str) -> DataFrame:
@@ -103,18 +114,25 @@ def store_scores_by_day(spark: SparkSession, predictions_path: str, live_path: s
     return store_by_day(open_table(spark, predictions_path, PREDICTIONS), live_path)
 
 
+def retention_cutoff(run_date: dt.date, months: int) -> dt.date:
+    """The oldest day that stays live: so many calendar months before `run_date`."""
+    year, month = divmod(run_date.year * 12 + run_date.month - 1 - months, 12)
+    return dt.date(year, month + 1, min(run_date.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def archive_old_scores(
     spark: SparkSession, live_path: str, archive_path: str, run_date: dt.date, months: int = RETENTION_MONTHS
 ) -> DataFrame:
-    """Move the days more than `months` before `run_date` to the archive; returns a count of both stores."""
-    year, month = divmod(run_date.year * 12 + run_date.month - 1 - months, 12)
-    cutoff = dt.date(year, month + 1, min(run_date.day, calendar.monthrange(year, month + 1)[1]))
-    move_days_before(spark, live_path, archive_path, cutoff)
+    """Move the days more than `months` before `run_date` to the archive; returns a count of both stores.
+
+    The live store may be laid out by `score_date=`, or by `date=` and `partner=` as scoring and publishing write it.
+    """
+    move_days_before(spark, live_path, archive_path, retention_cutoff(run_date, months), run_date)
 
     def tier(name: str, path: str) -> DataFrame:
-        schema = StructType([*PREDICTIONS, StructField("score_date", DATE)])
-        rows = spark.read.schema(schema).parquet(path) if stored_days(spark, path) else empty_table(spark, schema)
-        return rows.selectExpr("score_date", f"'{name}' AS tier", "account_id", "label")
+        rows = with_score_date(stored_predictions(spark, path))
+        label = "label" if "label" in rows.columns else "CAST(NULL AS INT) AS label"
+        return rows.selectExpr("score_date", f"'{name}' AS tier", "string(account_id) AS account_id", label)
 
     return aggregate(
         tier("live", live_path).union(tier("archive", archive_path)),

@@ -3,21 +3,44 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import predicted_label
-from lapsewise.functions.sql import literal
+from lapsewise.functions.sql import literal, typed
 from lapsewise.models.classifier import ChurnClassifier
-from lapsewise.models.recalibration import ScoreCorrection
+from lapsewise.models.recalibration import ScoreCorrection, with_segment_corrections
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.models.segments import score_by_segment
 from lapsewise.operators.scores import RISKIEST_SHARE, daily_scores, riskiest_accounts, unpublishable_scores
 from lapsewise.operators.validation import SCORING_KEY, check_scoring_input
-from lapsewise.schemas import DAILY_SCORES, MONITORED_FEATURES, NEW_PLAYERS, NIGHTLY_SCORES, PREDICTIONS, SEGMENT
-from lapsewise.sources.score_store import publish_days, read_published, with_score_date
+from lapsewise.plans.maintenance import RETENTION_MONTHS, retention_cutoff
+from lapsewise.schemas import (
+    DAILY_SCORES,
+    MONITORED_FEATURES,
+    NEW_PLAYERS,
+    NIGHTLY_SCORES,
+    PREDICTIONS,
+    SEGMENT,
+    SEGMENT_CORRECTIONS,
+)
+from lapsewise.sources.score_store import (
+    move_days_before,
+    moving_dates,
+    publish_days,
+    read_published,
+    stored_days,
+    with_score_date,
+)
 from lapsewise.sources.tables import open_table, write_csv, write_parquet
 from lapsewise.workspace import concurrently
 
 _OK, _REJECTED = "status = 'ok'", "status != 'ok'"
+# What a scored player lacks of the layout of predictions, beside its run.
+_AS_PREDICTION = (
+    "CAST(batch_date AS TIMESTAMP_NTZ) AS score_ts",
+    "CAST(NULL AS INT) AS label",
+    *(f"{name} AS feature_{name}" for name in MONITORED_FEATURES),
+)
 
 
 def validate_players(spark: SparkSession, players_path: str, output_dir: str) -> DataFrame:
@@ -52,31 +75,44 @@ def score_players(
     )[0]
 
 
+def score_with_run(
+    spark: SparkSession, players_path: str, registry_path: str, output_dir: str, run_id: int | None = None
+) -> DataFrame:
+    """Score new players with a registered model of all segments, by default the newest, into `predictions`.
+
+    Faulty rows go to `quarantine`.
+    """
+    model = ModelRegistry(spark, registry_path).load_overall(run_id)
+    checked = check_scoring_input(open_table(spark, players_path, NEW_PLAYERS))
+    scores = model.score_players(checked.where(_OK)).selectExpr(
+        *SCORING_KEY, *SEGMENT, "score", *_AS_PREDICTION, f"{model.run_id}L AS run_id"
+    )
+    write_parquet(checked.where(_REJECTED), f"{output_dir}/quarantine")
+    return write_parquet(scores.select(*PREDICTIONS.names), f"{output_dir}/predictions")
+
+
 def score_night(
     spark: SparkSession,
     players_path: str,
     registry_path: str,
-    model_dir: str,
     output_dir: str,
     night: dt.date | None = None,
+    corrections_path: str | None = None,
 ) -> None:
     """Score a night's new players with their segments' models, into `scores/date=.../partner=...`.
 
     Without `night`, all nights in the input are caught up in one pass. A night that is run again replaces
     its own folders, there and in `quarantine`, and no others. The stored rows also have the columns of
-    predictions, so that monitoring can read them as they are.
+    predictions, so that monitoring can read them as they are. With the `corrections` of
+    `recalibrate_flagged_segments`, they also get the `calibrated_score` for their segment and model version.
     """
     players = open_table(spark, players_path, NEW_PLAYERS)
     checked = check_scoring_input(players.where(f"batch_date = {literal(night)}") if night else players)
-    registry, overall = ModelRegistry(spark, registry_path), ChurnClassifier.load(spark, model_dir)
-    scored = score_by_segment(checked.where(_OK), registry, overall)
-    scores = scored.selectExpr(
-        *NIGHTLY_SCORES.names,
-        "CAST(batch_date AS TIMESTAMP_NTZ) AS score_ts",
-        "CAST(NULL AS INT) AS label",
-        *(f"{name} AS feature_{name}" for name in MONITORED_FEATURES),
-        "model_id AS run_id",
+    scores = score_by_segment(checked.where(_OK), ModelRegistry(spark, registry_path)).selectExpr(
+        *NIGHTLY_SCORES.names, *_AS_PREDICTION, "run_id"
     )
+    if corrections_path:
+        scores = with_segment_corrections(scores, open_table(spark, corrections_path, SEGMENT_CORRECTIONS))
     _publish(scores, checked.where(_REJECTED), "batch_date", output_dir, night)
 
 
@@ -132,3 +168,41 @@ def export_riskiest_accounts(
     riskiest = riskiest_accounts(open_table(spark, scores_path, DAILY_SCORES), share)
     write_csv(riskiest, csv_path)
     return riskiest
+
+
+def run_daily_cycle(
+    spark: SparkSession,
+    predictions_path: str,
+    output_dir: str,
+    run_date: dt.date,
+    months: int = RETENTION_MONTHS,
+    publish_before: dt.date | None = None,
+) -> None:
+    """Publish the new days, export yesterday's riskiest players, and archive old days.
+
+    Writes `scores`, `archive`, `quarantine` and `riskiest/<day>`. Days from `publish_before` on, by default the run
+    date, wait for a later run. A day that is live or archived is never written again, so any run can be repeated.
+    """
+    live, archive, quarantine = (f"{output_dir}/{name}" for name in ("scores", "archive", "quarantine"))
+    predictions, day = with_score_date(open_table(spark, predictions_path, PREDICTIONS)), F.col("score_date")
+
+    def absent_from(*stores: str) -> DataFrame:
+        stored = [known for store in stores for known in stored_days(spark, store)]
+        return predictions.where((day < (publish_before or run_date)) & ~day.isin(stored))
+
+    publish_days(daily_scores(absent_from(live, archive)), live, "score_date")
+    publish_days(unpublishable_scores(absent_from(quarantine)), quarantine, "score_date", by_partner=False)
+    yesterday = run_date - dt.timedelta(1)
+    if yesterday not in stored_days(spark, archive):
+        riskiest = riskiest_accounts(published_scores(spark, output_dir, yesterday))
+        write_csv(riskiest, f"{output_dir}/riskiest/{yesterday}")
+    move_days_before(spark, live, archive, retention_cutoff(run_date, months), run_date)
+
+
+def tiered_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read both stores of `run_daily_cycle`, with each row's `tier` and the run that it was `archived_on`."""
+    moves = moving_dates(spark, f"{output_dir}/archive")
+    by_day = f"map_from_arrays({typed(list(moves), 'ARRAY<DATE>')}, {typed(list(moves.values()), 'ARRAY<DATE>')})"
+    live = published_scores(spark, output_dir).selectExpr("*", "'live' AS tier", "CAST(NULL AS DATE) AS archived_on")
+    archived = read_published(spark, f"{output_dir}/archive", DAILY_SCORES)
+    return live.union(archived.selectExpr("*", "'archive'", f"{by_day}[score_date]"))

@@ -23,9 +23,11 @@ def follow_spells(spark: SparkSession, landing_dir: str, output_dir: str) -> Dat
     return activity.activity_spells(activity.keep_active_months(file_stream(spark, landing_dir, ACTIVITY), output_dir))
 
 
-def follow_new_players(spark: SparkSession, landing_dir: str, model_dir: str, output_dir: str) -> DataFrame:
-    """Score new players with a published model as they arrive."""
-    return scores.score_arrivals(file_stream(spark, landing_dir, NEW_PLAYERS), model_dir, output_dir)
+def follow_new_players(
+    spark: SparkSession, landing_dir: str, model_dir: str, output_dir: str, corrections_path: str | None = None
+) -> DataFrame:
+    """Score new players with a published model as they arrive, applying any saved segment corrections."""
+    return scores.score_arrivals(file_stream(spark, landing_dir, NEW_PLAYERS), model_dir, output_dir, corrections_path)
 
 
 def follow_latest_scores(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Alternatives to the served models, each judged on accounts that it was not fitted on."""
 
+import datetime as dt
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.models import comparison, pooling, survival_boosting, trajectory
+from lapsewise.models import backtest, comparison, pooling, survival_boosting, trajectory
 from lapsewise.operators import cleaning
 from lapsewise.operators.accuracy import accuracy, overall_accuracy
 from lapsewise.operators.splits import with_holdout
@@ -67,3 +68,12 @@ def fit_pooled_models(
     test = scores.where("is_test").selectExpr("model_scope", "score", f"{TARGET} AS label")
     report(spark, output_dir, "test_metrics", records(accuracy(test, ["model_scope"])))
     return scores
+
+
+def backtest_model(
+    spark: SparkSession, activity_path: str, output_dir: str, cutoff: dt.date, params: dict | None = None
+) -> DataFrame:
+    """Train on the activity before `cutoff`, score all later accounts, and report each mature cohort's metrics."""
+    accounts, cohorts = backtest.backtest(open_table(spark, activity_path, ACTIVITY), cutoff, params)
+    report(spark, output_dir, "cohort_metrics", records(cohorts.orderBy("first_month")))
+    return accounts

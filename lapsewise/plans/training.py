@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.frames import summarize
 from lapsewise.functions.numbers import predicted_label
-from lapsewise.functions.sql import literal, quoted, typed
+from lapsewise.functions.sql import literal, typed
+from lapsewise.models.boosting import TrainingError
 from lapsewise.models.classifier import ChurnClassifier
+from lapsewise.models.group_boosting import MAX_FIT_ROWS
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.models.segments import train_segments
 from lapsewise.operators import survival
@@ -15,17 +17,17 @@ from lapsewise.operators.accuracy import overall_accuracy, roc_curve
 from lapsewise.operators.concordance import concordance
 from lapsewise.operators.decisions import classification_report, confusion_matrix
 from lapsewise.operators.encoding import feature_names
-from lapsewise.operators.features import FEATURE_TABLE_COLUMNS, first_month_accounts
+from lapsewise.operators.features import TrainingAccounts, first_month_accounts
 from lapsewise.operators.lifetimes import account_lifetimes
 from lapsewise.operators.splits import SEED, with_holdout
 from lapsewise.operators.validation import configured_segments
 from lapsewise.operators.versions import current_versions
 from lapsewise.plans.monitoring import control_table
-from lapsewise.plans.preparation import read_accounts, read_cleaned, stored_caps, write_with_caps
+from lapsewise.plans.preparation import read_accounts, read_cleaned, stored_caps
 from lapsewise.plans.reports import records, report
 from lapsewise.schemas import CATEGORICAL_FEATURES, MODEL_RUNS, NUMERIC_FEATURES, SEGMENT, SEGMENT_CONFIG, TARGET
 from lapsewise.sources.tables import open_table, write_csv, write_lines, write_parquet
-from lapsewise.workspace import concurrently, materialize, new_folder
+from lapsewise.workspace import concurrently, materialize
 
 
 def fit_survival_baseline(
@@ -101,11 +103,35 @@ def train_and_publish(
     features = spark.read.parquet(features_path)
     model = ChurnClassifier(numeric_cols, categorical_cols, params, stored_caps(spark, features_path))
     model.fit(features, target).save(model_dir)
-    scored = materialize(ChurnClassifier.load(spark, model_dir).score(features))
-    measured = overall_accuracy(scored.selectExpr("score", f"int({quoted(target)}) AS label"))
-    metrics = {name: measured[name] for name in ("auc_roc", "auc_pr", "brier")}
-    report(spark, model_dir, "metrics", {**metrics, "n_train": measured["n_records"]})
-    return scored
+    published = ChurnClassifier.load(spark, model_dir)
+    report(spark, model_dir, "metrics", published.training_metrics(features, target))
+    return published.score(features)
+
+
+def train_overall_model(
+    spark: SparkSession, activity_path: str, registry_path: str, job: str, params: dict | None = None
+) -> DataFrame:
+    """Clean a raw export, train the model of all segments on it, and register it; returns all its runs.
+
+    `job` names the delivery. A name that already has a run adds no further version.
+    """
+    registry = ModelRegistry(spark, registry_path)
+    if not registry.has_overall_run(job):
+        accounts = read_accounts(spark, activity_path)
+        registry.register_overall(_fit_overall(accounts, params), accounts.rows, job)
+    return registry.overall_runs().select(*MODEL_RUNS.names)
+
+
+def _fit_overall(accounts: TrainingAccounts, params: dict | None) -> ChurnClassifier:
+    return ChurnClassifier(params=params, amount_caps=accounts.caps).fit(accounts.rows)
+
+
+def _require_no_failure(trained: DataFrame) -> DataFrame:
+    """Fail the job, now that all other segments are registered, if some could not be fitted."""
+    stored = materialize(trained)
+    if failed := stored.where("status = 'failed'").count():
+        raise TrainingError(f"{failed} segments could not be fitted; running the job again retries only those.")
+    return stored
 
 
 def import_model_runs(spark: SparkSession, runs_path: str, registry_path: str) -> DataFrame:
@@ -122,14 +148,16 @@ def train_segment_models(
     registry_path: str,
     job: str,
     params: dict | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train, measure and register a model for every segment that the config table allows.
 
-    A new `job` name gives every segment a new version. The same name again finishes what a stop left.
+    A new `job` name gives every segment a new version. The same name again finishes what a stop left. A
+    segment with more than `max_fit_rows` accounts is fitted on a stratified draw of that many.
     """
     segments = configured_segments(open_table(spark, config_path, SEGMENT_CONFIG))
-    registry = ModelRegistry(spark, registry_path)
-    return train_segments(read_accounts(spark, activity_path), segments, registry, job, params)
+    accounts, registry = read_accounts(spark, activity_path), ModelRegistry(spark, registry_path)
+    return _require_no_failure(train_segments(accounts, segments, registry, job, params, max_fit_rows))
 
 
 def train_all_models(
@@ -137,19 +165,22 @@ def train_all_models(
     activity_path: str,
     config_path: str,
     registry_path: str,
-    model_dir: str,
     job: str,
     params: dict | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """`train_segment_models` and `train_and_publish` side by side, cleaning the export only once."""
+    """`train_segment_models` and `train_overall_model` side by side, cleaning the export only once."""
     segments = configured_segments(open_table(spark, config_path, SEGMENT_CONFIG))
-    accounts, features_path = read_accounts(spark, activity_path), new_folder(spark)
-    write_with_caps(accounts.rows.selectExpr(*FEATURE_TABLE_COLUMNS), accounts.caps, features_path)
-    return concurrently(
+    accounts, registry = read_accounts(spark, activity_path), ModelRegistry(spark, registry_path)
+    registered = registry.has_overall_run(job)
+    trained, overall = concurrently(
         spark,
-        lambda: train_segments(accounts, segments, ModelRegistry(spark, registry_path), job, params),
-        lambda: train_and_publish(spark, features_path, model_dir, params=params),
-    )[0]
+        lambda: train_segments(accounts, segments, registry, job, params, max_fit_rows),
+        lambda: None if registered else _fit_overall(accounts, params),
+    )
+    if overall:
+        registry.register_overall(overall, accounts.rows, job)
+    return _require_no_failure(trained)
 
 
 def retrain_flagged_segments(
@@ -159,6 +190,7 @@ def retrain_flagged_segments(
     control_path: str,
     registry_path: str,
     params: dict | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Give a new version to the segments flagged at the control table's latest snapshot, once for it."""
     control = control_table(spark, control_path).read()
@@ -170,10 +202,10 @@ def retrain_flagged_segments(
     )
     job, registry = f"retrain-{snapshot}", ModelRegistry(spark, registry_path)
     flags = control.where(f"needs_retrain AND snapshot = {typed(snapshot, 'DATE')}")
-    trained = train_segments(accounts, segments.join(flags, list(SEGMENT), "left_semi"), registry, job, params)
+    flagged = segments.join(flags, list(SEGMENT), "left_semi")
+    trained = _require_no_failure(train_segments(accounts, flagged, registry, job, params, max_fit_rows))
     previous = current_versions(registry.runs().where(f"NOT job <=> {literal(job)}"))
-    outcome = """CASE WHEN status IS NULL THEN 'kept' WHEN status = 'trained' THEN 'retrained'
-        WHEN status = 'failed' THEN 'failed' ELSE 'skipped' END AS outcome"""
+    outcome = "CASE WHEN status IS NULL THEN 'kept' WHEN status = 'trained' THEN 'retrained' ELSE 'skipped' END outcome"
     return (
         segments.join(trained, list(SEGMENT), "left")
         .join(previous.selectExpr(*SEGMENT, "run_id AS previous_run_id"), list(SEGMENT), "left")

@@ -1,17 +1,24 @@
 """Features, splits and the quick-churn models."""
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.functions.sql import typed
 from lapsewise.models import clustering
 from lapsewise.models.logistic import quick_churn_coefficients
 from lapsewise.operators import cleaning, features, validation
 from lapsewise.operators.splits import with_holdout
-from lapsewise.plans import monitoring, preparation, studies, training
+from lapsewise.operators.versions import parse_runs
+from lapsewise.plans import maintenance, monitoring, preparation, scoring, studies, training
 from lapsewise.queries import inputs
-from lapsewise.schemas import TARGET
+from lapsewise.schemas import MONITORED_FEATURES, TARGET
 from lapsewise.sources.tables import read_table, table_path
 from lapsewise.workspace import concurrently, new_folder
 
+BACKTEST_CUTOFF = dt.date(2023, 1, 1)
+
 
 def first_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's training table."""
@@ -45,6 +52,37 @@ def train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("account_id", TARGET, "score")
 
 
+def retrain_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound new player's score and its run's benchmark, under the models from before and after the feed."""
+    registry, merged = new_folder(spark), new_folder(spark)
+    training.train_overall_model(spark, inputs.activity_path(data_dir), registry, "export")
+    maintenance.import_activity(spark, inputs.activity_path(data_dir), merged)
+    maintenance.merge_feed(spark, table_path(data_dir, "activity_feed"), merged, new_folder(spark))
+    runs = parse_runs(training.train_overall_model(spark, merged, registry, "feed")).orderBy("run_id").collect()
+    players = table_path(data_dir, "new_players")
+    versions = [
+        scoring.score_with_run(spark, players, registry, new_folder(spark), run.run_id).selectExpr(
+            f"{version} AS version",
+            "account_id",
+            "CAST(score_ts AS DATE) AS batch_date",
+            "run_id",
+            f"{typed(run.n_train, 'BIGINT')} AS n_train",
+            f"{typed(run.data_start, 'DATE')} AS data_start",
+            f"{typed(run.data_end, 'DATE')} AS data_end",
+            f"{typed(run.auc_roc, 'DOUBLE')} AS benchmark_auc",
+            *(f"feature_{name}" for name in MONITORED_FEATURES),
+            "score",
+        )
+        for version, run in enumerate(runs, start=1)
+    ]
+    return reduce(DataFrame.union, versions)
+
+
+def backtest_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts since 2023 under a model trained on the years before, with each cohort's loss of accuracy."""
+    return studies.backtest_model(spark, inputs.activity_path(data_dir), new_folder(spark), BACKTEST_CUTOFF)
+
+
 def logistic_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a logistic model of quick churn."""
     return quick_churn_coefficients(inputs.accounts(spark, data_dir).rows)

@@ -120,3 +120,11 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid score beside its corrected value."""
     corrected = monitoring.recalibrate(spark, table_path(data_dir, "predictions"), new_folder(spark), SNAPSHOT)
     return corrected.select("account_id", "score_ts", "score", "label", "in_window", "calibrated_score")
+
+
+def recalibrate_flagged_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid score beside its value under the correction of its segment, where that is badly calibrated."""
+    paths = (*_scores_and_reference(data_dir), table_path(data_dir, "model_runs"))
+    return monitoring.recalibrate_flagged_segments(spark, *paths, new_folder(spark), SNAPSHOT).select(
+        "account_id", *SEGMENT, "score_ts", "run_id", "score", "label", "in_window", "corrected", "calibrated_score"
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.models.logistic import monthly_hazard_coefficients
-from lapsewise.operators import cleaning, concordance, lifetimes, survival
+from lapsewise.operators import cleaning, concordance, lifetimes, scores, survival
 from lapsewise.plans import preparation, studies, training
 from lapsewise.queries import inputs
 from lapsewise.schemas import SEGMENT
@@ -64,6 +64,12 @@ def expected_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.lifetime_value(cleaning.tenured_rows(inputs.raw_activity(spark, data_dir)))
 
 
+def scored_player_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored player's expected net revenue, given their latest probability of quick churn."""
+    cleaned = cleaning.tenured_rows(inputs.raw_activity(spark, data_dir))
+    return survival.scored_player_values(cleaned, scores.latest_scores(inputs.predictions(spark, data_dir)))
+
+
 def parametric_survival_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's Weibull retention curve."""
     return survival.weibull_fit(inputs.lifetimes(spark, data_dir))

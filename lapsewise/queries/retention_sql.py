@@ -1,9 +1,10 @@
 """The results of `retention` that need no fitting or random split, as DuckDB SQL."""
 
 from lapsewise.queries.inputs_sql import CLEANING, VALID_SCORE
+from lapsewise.queries.streams_sql import STREAM_LATEST_SCORES
 
 
-def _curves(group: str = "0", months: str = "range(61)") -> str:
+def _curves(group: str = "0", months: str = "range(61)", accounts: str = "lifetimes") -> str:
     """The Kaplan-Meier curve for each value `grp` of the expression `group`."""
     return f"""(
 SELECT *, product(1 - coalesce(events / nullif(at_risk, 0), 0)) OVER (PARTITION BY grp ORDER BY month)
@@ -12,7 +13,7 @@ FROM (
     SELECT {group} AS grp, m::INT AS month, count(*) FILTER (duration >= m) AS at_risk,
         count(*) FILTER (duration = m AND event = 1) AS events,
         count(*) FILTER (duration = m AND event = 0) AS censored
-    FROM {months} t(m) LEFT JOIN lifetimes ON true GROUP BY ALL))"""
+    FROM {months} t(m) LEFT JOIN {accounts} ON true GROUP BY ALL))"""
 
 
 ACCOUNT_LIFETIMES = f"WITH {CLEANING} FROM lifetimes"
@@ -79,3 +80,22 @@ SELECT partner_id, count(*) AS accounts, expected_months, sum(ngr) / sum(duratio
     expected_months * monthly_ngr AS lifetime_value
 FROM lifetimes JOIN revenue USING (account_id) JOIN expected USING (partner_id)
 GROUP BY partner_id, expected_months"""
+
+SCORED_PLAYER_VALUE = f"""
+WITH {CLEANING},
+history AS (
+    SELECT *, unnest([quick_churn || ' of all', quick_churn || ' of partner ' || partner_id]) AS kind
+    FROM lifetimes JOIN (SELECT account_id, sum(coalesce(total_ngr, 0)) AS ngr FROM cleaned GROUP BY ALL)
+    USING (account_id) WHERE event = 1 OR duration > 3),
+expected AS (
+    SELECT grp AS kind, 1 + sum(survival_prob) AS months FROM {_curves("kind", "range(60)", "history")} GROUP BY ALL),
+worth AS (
+    SELECT kind, months * (sum(ngr) / sum(duration + 1)) AS amount
+    FROM history JOIN expected USING (kind) GROUP BY kind, months)
+SELECT account_id, partner_id, score_ts, score,
+    coalesce(quick.amount, (SELECT amount FROM worth WHERE kind = '1 of all')) AS value_if_quick,
+    coalesce(staying.amount, (SELECT amount FROM worth WHERE kind = '0 of all')) AS value_if_staying,
+    score * value_if_quick + (1 - score) * value_if_staying AS expected_value
+FROM ({STREAM_LATEST_SCORES})
+LEFT JOIN worth quick ON quick.kind = '1 of partner ' || partner_id
+LEFT JOIN worth staying ON staying.kind = '0 of partner ' || partner_id"""

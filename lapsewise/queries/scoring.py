@@ -1,5 +1,7 @@
 """Scoring new players and publishing scores."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.frames import summarize
@@ -38,9 +40,9 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound new player's score under the segment's model, as stored after all nights."""
     activity, configs = inputs.activity_path(data_dir), table_path(data_dir, "segment_config")
-    registry, model, output = new_folder(spark), new_folder(spark), new_folder(spark)
-    training.train_all_models(spark, activity, configs, registry, model, "initial")
-    scoring.score_night(spark, table_path(data_dir, "new_players"), registry, model, output)
+    registry, output = new_folder(spark), new_folder(spark)
+    training.train_all_models(spark, activity, configs, registry, "initial")
+    scoring.score_night(spark, table_path(data_dir, "new_players"), registry, output)
     return scoring.nightly_scores(spark, output)
 
 
@@ -58,3 +60,11 @@ def top_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = new_folder(spark)
     write_parquet(daily_scores(inputs.predictions(spark, data_dir)), scores)
     return scoring.export_riskiest_accounts(spark, scores, new_folder(spark))
+
+
+def daily_score_store_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live and archived scores after the daily job of 1 June 2024, and that of 1 July for all other days."""
+    predictions, output = table_path(data_dir, "predictions"), new_folder(spark)
+    scoring.run_daily_cycle(spark, predictions, output, dt.date(2024, 6, 1))
+    scoring.run_daily_cycle(spark, predictions, output, dt.date(2024, 7, 1), publish_before=dt.date.max)
+    return scoring.tiered_scores(spark, output)

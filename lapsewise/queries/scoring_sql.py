@@ -39,3 +39,9 @@ SELECT score_date, partner_id, account_id, churn_prob,
     row_number() OVER (PARTITION BY score_date, partner_id ORDER BY churn_prob DESC, account_id) AS risk_rank,
     count(*) OVER (PARTITION BY score_date, partner_id) AS n_scored
 FROM ({PUBLISH_SCORE_PARTITIONS}) QUALIFY risk_rank <= (n_scored + 9) // 10"""
+
+DAILY_SCORE_STORE_CYCLE = f"""
+SELECT *, if(score_date < '2023-01-01', 'archive', 'live') AS tier,
+    CASE WHEN score_date < '2022-12-01' THEN DATE '2024-06-01' WHEN tier = 'archive' THEN DATE '2024-07-01' END
+        AS archived_on
+FROM ({PUBLISH_SCORE_PARTITIONS})"""

@@ -10,25 +10,20 @@ from pyspark.sql.types import StructField, StructType
 
 from lapsewise.frames import aggregate, assign, empty_table, lookup_side
 from lapsewise.functions.sql import literal
-from lapsewise.schemas import DATE, STRING
-from lapsewise.sources.files import Files
+from lapsewise.schemas import DATE, STRING, day_column
+from lapsewise.sources.files import Files, read_json, write_json
 from lapsewise.sources.tables import write_parquet
-from lapsewise.workspace import fixed_partitions, materialize
+from lapsewise.workspace import materialize, shuffle_partitions
 
 FOLDER_FIELDS = StructType([StructField("date", DATE), StructField("partner", STRING)])
 ROWS_PER_FILE = 4_000_000
 
-# On a mounted file system Hadoop adds a checksum file to each of the many files. Parquet checks its own pages.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-_STORED_DAY = re.compile(r"score_date=(\d{4}-\d{2}-\d{2})")
+_STORED_DAY = re.compile(r"(?:score_)?date=(\d{4}-\d{2}-\d{2})")
 
 
 def spread_over_writers(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Share out the folders, so that a small one becomes one file and a large one has many writers."""
-    writers = fixed_partitions(rows.sparkSession)
+    writers = shuffle_partitions(rows.sparkSession)
     if rows.isStreaming:
         # A stream cannot be counted first; ranges are sampled for each batch.
         return rows.repartitionByRange(writers, *folder_columns, "account_id")
@@ -59,28 +54,33 @@ def publish_days(
     a vanished partner behind. The dates `days` are replaced even if they now have no rows.
     """
     folders = FOLDER_FIELDS.names if by_partner else ["date"]
-    files = Files(scores.sparkSession, path)
+    replace_days(with_folders(scores, date_column, folders), path, folders, days)
+
+
+def replace_days(rows: DataFrame, path: str, folders: Sequence[str], days: Sequence[dt.date] = ()) -> None:
+    """Replace the `days`, and any others that `rows` holds, in a store whose first folder level is a date."""
+    files, prefix = Files(rows.sparkSession, path), f"{folders[0]}="
     with files.staging(path) as staged:
-        rows = spread_over_writers(with_folders(materialize(scores), date_column, folders), *folders)
-        rows.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*folders).parquet(staged, compression="snappy")
-        written = {name for name in files.names(staged) if name.startswith("date=")}
+        spread = spread_over_writers(materialize(rows), *folders)
+        spread.write.partitionBy(*folders).parquet(staged, compression="snappy")
+        written = {name for name in files.names(staged) if name.startswith(prefix)}
         for name in sorted(written):
             files.put_in_place(f"{staged}/{name}", f"{path}/{name}")
-    for name in {f"date={day}" for day in days} - written:
+    for name in {f"{prefix}{day}" for day in days} - written:
         files.set_aside(f"{path}/{name}")
 
 
 def read_published(
     spark: SparkSession, path: str, schema: StructType, day: dt.date | None = None, partner: str | None = None
 ) -> DataFrame:
-    """Scan a published store. With `day` or `partner`, only those folders are read."""
-    reader = spark.read.schema(StructType([*schema, *FOLDER_FIELDS]))
-    if day is None:
-        rows = reader.parquet(path)
-    elif Files(spark, path).exists(f"{path}/date={day}"):
-        rows = reader.option("basePath", path).parquet(f"{path}/date={day}")
-    else:
+    """Scan a published store, with account ids as stored. With `day` or `partner`, only those folders are read."""
+    days = [f"{path}/{name}" for stored, name in stored_days(spark, path).items() if day in (None, stored)]
+    if not days:
         return empty_table(spark, schema)
+    key = spark.read.parquet(f"{days[0]}/{Files(spark, path).names(days[0])[-1]}").schema["account_id"]
+    fields = [key if field.name == key.name else field for field in (*schema, *FOLDER_FIELDS)]
+    reader = spark.read.schema(StructType(fields))
+    rows = reader.parquet(path) if day is None else reader.option("basePath", path).parquet(days[0])
     if partner is not None:
         rows = rows.where(f"partner = {literal(partner)}")
     return rows.drop(*FOLDER_FIELDS.names)
@@ -88,9 +88,7 @@ def read_published(
 
 def with_score_date(predictions: DataFrame) -> DataFrame:
     """Make sure of a `score_date`. Spark skips folders and row groups by a date, but not by `score_ts`."""
-    if "score_date" in predictions.columns:
-        return predictions
-    return predictions.selectExpr("*", "CAST(score_ts AS DATE) AS score_date")
+    return assign(predictions, {"score_date": day_column(predictions) or "CAST(score_ts AS DATE)"})
 
 
 def store_by_day(predictions: DataFrame, path: str) -> DataFrame:
@@ -98,29 +96,47 @@ def store_by_day(predictions: DataFrame, path: str) -> DataFrame:
     return write_parquet(spread_over_writers(with_score_date(predictions), "score_date"), path, ["score_date"])
 
 
-def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
-    """The dates that have a folder in a table written by `store_by_day`."""
-    matches = map(_STORED_DAY.fullmatch, Files(spark, path).names(path))
-    return [dt.date.fromisoformat(match[1]) for match in matches if match]
+def stored_days(spark: SparkSession, path: str) -> dict[dt.date, str]:
+    """The name of each date's folder in a store laid out by `date=` or `score_date=`. Any other is an error."""
+    visible = {name: _STORED_DAY.fullmatch(name) for name in Files(spark, path).names(path) if name[0] not in "._"}
+    if unknown := [name for name, match in visible.items() if not match]:
+        raise ValueError(f"{path} is not laid out in folders by date: it holds {unknown[0]}")
+    return {dt.date.fromisoformat(match[1]): name for name, match in visible.items()}
 
 
-def move_days_before(spark: SparkSession, source: str, target: str, cutoff: dt.date) -> list[dt.date]:
+def move_days_before(
+    spark: SparkSession, source: str, target: str, cutoff: dt.date, run_date: dt.date | None = None
+) -> list[dt.date]:
     """Move the days before `cutoff` to another store on the same file system, and return them.
 
     One rename moves a day, so it is whole in exactly one store at any moment and no row is rewritten.
-    Late files of a day that has already moved join it one by one; their names are unique.
+    Late files of a day that has already moved join it one by one; their names are unique. A `run_date`
+    is noted in the target beforehand, for `moving_dates`.
     """
-    files = Files(spark, source)
-    moved = []
-    for day in stored_days(spark, source):
-        here, there = f"{source}/score_date={day}", f"{target}/score_date={day}"
-        names = files.names(here) if day < cutoff else []
-        if not names:
-            continue
-        if files.exists(there):
-            for name in names:
-                files.move(f"{here}/{name}", f"{there}/{name}")
-        else:
+    files, note = Files(spark, source), f"{target}/_moves/{run_date}.json"
+    due = {day: name for day, name in stored_days(spark, source).items() if day < cutoff}
+    if run_date and due:
+        earlier = read_json(spark, note) if files.exists(note) else []
+        write_json(spark, note, sorted({*earlier, *map(str, due)}))
+
+    def merge(here: str, there: str) -> None:
+        if not files.exists(there) or files.is_file(here):
             files.move(here, there)
-        moved.append(day)
-    return moved
+            return
+        for name in files.names(here):
+            merge(f"{here}/{name}", f"{there}/{name}")
+
+    for name in due.values():
+        merge(f"{source}/{name}", f"{target}/{name}")
+        files.set_aside(f"{source}/{name}")
+    return list(due)
+
+
+def moving_dates(spark: SparkSession, archive: str) -> dict[dt.date, dt.date]:
+    """For each day that was moved to `archive`, the date of the run that moved it."""
+    return {
+        dt.date.fromisoformat(day): dt.date.fromisoformat(name.removesuffix(".json"))
+        for name in Files(spark, archive).names(f"{archive}/_moves")
+        if name.endswith(".json")
+        for day in read_json(spark, f"{archive}/_moves/{name}")
+    }

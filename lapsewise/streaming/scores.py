@@ -9,23 +9,32 @@ from lapsewise.functions.dates import week_start
 from lapsewise.functions.numbers import exceeds, is_finite, predicted_label
 from lapsewise.functions.sql import literal, typed
 from lapsewise.models.classifier import ChurnClassifier
+from lapsewise.models.recalibration import with_segment_corrections
 from lapsewise.operators.drift import DRIFT_BINS, DRIFT_THRESHOLD, divergences
 from lapsewise.operators.health import HEADLINE_FEATURE, WINDOW_DAYS, in_weekly_windows
 from lapsewise.operators.ranks import exact_quantiles
 from lapsewise.operators.scores import latest_scores
 from lapsewise.operators.validation import SCORING_KEY, check_player_rows
-from lapsewise.schemas import SEGMENT
+from lapsewise.schemas import SEGMENT, SEGMENT_CORRECTIONS
 from lapsewise.sources.score_store import FOLDER_FIELDS, read_published, spread_over_writers, with_folders
+from lapsewise.sources.tables import open_table
 from lapsewise.streaming.runtime import append_stream, upsert_stream
 from lapsewise.workspace import concurrently
 
 
-def score_arrivals(players: DataFrame, model_dir: str, folder: str) -> DataFrame:
-    """Score each sound row into `scores`, in folders by date and partner; the others go to `quarantine`."""
+def score_arrivals(players: DataFrame, model_dir: str, folder: str, corrections_path: str | None = None) -> DataFrame:
+    """Score each sound row into `scores`, in folders by date and partner; the others go to `quarantine`.
+
+    With saved corrections, rows also get the `calibrated_score` for their segment and this model's version.
+    """
     spark = players.sparkSession
     checked = check_player_rows(players)
     sound = spread_over_writers(checked.where("status = 'ok'"), "batch_date", "partner_id")
-    scores = ChurnClassifier.load(spark, model_dir).score_players(sound).select(*SCORING_KEY, *SEGMENT, "score")
+    model = ChurnClassifier.load(spark, model_dir)
+    scores = model.score_players(sound).select(*SCORING_KEY, *SEGMENT, "score")
+    if corrections_path:
+        saved = open_table(spark, corrections_path, SEGMENT_CORRECTIONS)
+        scores = with_segment_corrections(scores, saved.where(f"run_id = {literal(model.run_id)}").drop("run_id"))
     path, _ = concurrently(
         spark,
         lambda: append_stream(with_folders(scores, "batch_date"), folder, "scores", FOLDER_FIELDS.names),

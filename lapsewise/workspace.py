@@ -52,17 +52,6 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def fixed_partitions(spark: SparkSession) -> int:
-    """How many partitions to give a shuffle that adaptive execution cannot resize.
-
-    That is the session's setting, except that a local session without one gets as many as it has cores.
-    """
-    context = spark.sparkContext
-    if spark.conf.get(PARTITIONS_SETTING, None) is None and context.master.startswith("local"):
-        return context.defaultParallelism
-    return int(spark.conf.get(PARTITIONS_SETTING))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get(PARTITIONS_SETTING))

@@ -12,6 +12,8 @@ from lapsewise.operators import health
 from lapsewise.operators.validation import check_scoring_input, config_coverage
 from lapsewise.plans import maintenance, monitoring, preparation, scoring, training
 from lapsewise.sources.metrics_log import read_log
+from lapsewise.streaming.runtime import replay
+from lapsewise.streaming.scores import score_arrivals
 from tests.brute_force import drift_of
 from tests.support import INF, NAN, activity, frame, month, parquet, prediction, rows_of
 
@@ -129,12 +131,12 @@ def test_training_scoring_and_monitoring_form_one_chain(spark, paths, tmp_path):
     assert names == ['brand_id="A"', 'ben_login_id="L"', 'player_reg_product="casino"', *schemas.NUMERIC_FEATURES]
     assert json.loads((tmp_path / "model" / "meta.json").read_text())["amount_caps"]["total_handle"] == 50
 
-    training.train_segment_models(spark, paths["player_activity"], paths["segment_config"], registry, "job", FEW_TREES)
+    training.train_all_models(spark, paths["player_activity"], paths["segment_config"], registry, "job", FEW_TREES)
     for night in (*NIGHTS, NIGHTS[0]):
-        scoring.score_night(spark, paths["new_players"], registry, f"{tmp_path}/model", output, night)
+        scoring.score_night(spark, paths["new_players"], registry, output, night)
     one_by_one = rows_of(scoring.nightly_scores(spark, output))
     assert [row[3:5] for row in one_by_one] == [("S", "segment"), ("T", "segment"), (None, "global")]
-    scoring.score_night(spark, paths["new_players"], registry, f"{tmp_path}/model", output)
+    scoring.score_night(spark, paths["new_players"], registry, output)
     assert rows_of(scoring.nightly_scores(spark, output)) == one_by_one
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "account_id", "status") == [(3, "bad_amount")]
 
@@ -146,6 +148,53 @@ def test_training_scoring_and_monitoring_form_one_chain(spark, paths, tmp_path):
     control = monitoring.run_nightly_cycle(spark, *inputs, f"{tmp_path}/monitoring", NIGHTS[1])
     assert rows_of(control, "state", "n_backfilled") == [("S", 1), ("T", 1)]
     assert control.where("benchmark_auc IS NULL OR psi_total_deposit_log IS NULL").isEmpty()
+    stored = spark.read.parquet(f"{output}/scores")
+    assert stored.where("run_id IS NULL").isEmpty()
+    plan = health.labelled_window(stored, NIGHTS[0])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+
+    scoring.score_night(spark, paths["new_players"], registry, output, NIGHTS[0])
+    assert maintenance.add_predictions(spark, f"{output}/scores", f"{tmp_path}/monitoring/predictions").count() == 3
+    tiers = maintenance.archive_old_scores(spark, f"{output}/scores", f"{tmp_path}/archive", dt.date(2026, 1, 2))
+    assert rows_of(tiers, "score_date", "tier", "n_rows") == [(NIGHTS[0], "archive", 2), (NIGHTS[1], "live", 1)]
+    with pytest.raises(ValueError, match="not laid out in folders by date"):
+        maintenance.archive_old_scores(spark, cleaned, f"{tmp_path}/archive", dt.date(2026, 1, 2))
+
+
+def test_other_column_types_are_trained_scored_and_corrected(spark, paths, tmp_path):
+    def retyped(name):
+        rows = spark.read.parquet(paths[name]).where("NOT total_ngr <=> double('inf')")
+        kinds = ["concat('acc-', account_id) AS account_id", "7 AS brand_id", "decimal(total_handle) AS total_handle"]
+        rows.selectExpr("* EXCEPT (account_id, brand_id, total_handle)", *kinds).write.parquet(f"{tmp_path}/{name}")
+        return f"{tmp_path}/{name}"
+
+    export, registry, corrections = retyped("player_activity"), f"{tmp_path}/registry", f"{tmp_path}/corrections"
+    for _ in range(2):
+        runs = training.train_overall_model(spark, export, registry, "delivery", FEW_TREES)
+    assert rows_of(runs, "run_id", "partner_id", "data_start", "data_end") == [(1, None, month(1), month(6))]
+
+    too_high = [prediction(i, "2024-04-01", 0.8 + i % 2 / 10, label=int(i < 2)) for i in range(8)]
+    served = parquet(tmp_path / "served.parquet", too_high, schemas.PREDICTIONS)
+    monitoring.recalibrate_flagged_segments(spark, served, paths["ref_sample"], registry, str(tmp_path), SNAPSHOT)
+    scoring.score_night(spark, retyped("new_players"), registry, f"{tmp_path}/night", None, corrections)
+    assert rows_of(scoring.nightly_scores(spark, f"{tmp_path}/night", NIGHTS[1]), "account_id") == [("acc-1",)]
+    arrivals = replay(spark, paths["new_players"], schemas.NEW_PLAYERS, f"{tmp_path}/stream", batches=1)
+    streamed = score_arrivals(arrivals, f"{registry}/models/1", f"{tmp_path}/stream", corrections)
+    for scores in (spark.read.parquet(f"{tmp_path}/night/scores"), streamed):
+        assert rows_of(scores.where("calibrated_score != score"), "state", "calibrated_score") == [("S", 0.25)]
+
+
+def test_repeating_a_daily_run_changes_no_file_of_either_store(spark, paths, tmp_path):
+    def run(day):
+        scoring.run_daily_cycle(spark, paths["predictions"], str(tmp_path), day, months=1)
+        return {file for store in ("scores", "archive") for file in (tmp_path / store).rglob("*.parquet")}
+
+    first, second = dt.date(2024, 3, 2), dt.date(2024, 4, 16)
+    run(first)
+    assert run(second) == run(first)
+    tiers = rows_of(scoring.tiered_scores(spark, str(tmp_path)).where("tier = 'archive'"), "account_id", "archived_on")
+    assert tiers == [(0, second), (1, second)]
+    assert rows_of(spark.read.csv(f"{tmp_path}/riskiest/2024-04-15", header=True), "account_id") == [("3",)]
 
 
 def test_scoring_applies_a_saved_correction(spark, paths, tmp_path):
@@ -160,11 +209,20 @@ def test_scoring_applies_a_saved_correction(spark, paths, tmp_path):
     assert rows_of(scoring.score_players(spark, paths["new_players"], *folders), "calibrated_score") == [(0.25,)] * 3
 
 
-def test_a_growing_table_of_predictions_is_copied_file_by_file(spark, tmp_path):
-    rows = [prediction(1, "2024-01-01", 0.5)] * 2
-    for number in (1, 2):
-        parquet(tmp_path / "in coming" / f"{number}.parquet", rows, schemas.PREDICTIONS)
-        assert maintenance.add_predictions(spark, f"{tmp_path}/in coming", f"{tmp_path}/store").count() == 2 * number
+def test_only_days_with_changed_files_or_new_labels_are_rewritten(spark, paths, tmp_path):
+    def deliver(name, rows):
+        parquet(tmp_path / "in coming" / f"{name}.parquet", rows, schemas.PREDICTIONS)
+        return maintenance.add_predictions(spark, f"{tmp_path}/in coming", f"{tmp_path}/store").count()
+
+    def first_day():
+        return sorted(tmp_path.glob("store/score_date=2024-01-01/*.parquet"))
+
+    assert deliver("first", [prediction(99, "2024-01-01", 0.5)] * 2) == 2
+    untouched = first_day()
+    assert deliver("second", [prediction(1, "2024-01-02", 0.5), prediction(1, "2024-01-03", 0.5)]) == 4
+    assert deliver("second", [prediction(1, "2024-01-02", 0.5)] * 5) == 7
+    stored = maintenance.backfill_labels(spark, paths["player_activity"], f"{tmp_path}/store", str(tmp_path))
+    assert stored.where("backfilled").count() == 5 and untouched == first_day() != []
 
 
 def test_the_baseline_curve_is_one_ordered_csv_file(spark, paths, tmp_path):

@@ -5,24 +5,25 @@ import json
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
 from lapsewise.cli import main
-from lapsewise.models import boosting, pooling, segments
-from lapsewise.models.boosting import MAX_TASK_ROWS_SETTING, Inputs, TrainingError, with_own_model_score
+from lapsewise.frames import assign
+from lapsewise.models import group_boosting, pooling, segments
+from lapsewise.models.boosting import Inputs, TrainingError, fit_boosted_model
 from lapsewise.models.classifier import ChurnClassifier, NotFittedError
 from lapsewise.models.clustering import cluster_profiles
+from lapsewise.models.group_boosting import with_own_model_score
 from lapsewise.models.logistic import coefficient_table, fit_logistic
 from lapsewise.models.recalibration import ScoreCorrection
 from lapsewise.models.registry import ModelRegistry
-from lapsewise.models.trajectory import timeline_examples
-from lapsewise.models.trees import Booster, BoostingParams
+from lapsewise.models.trajectory import timeline_examples, trajectory_scores
+from lapsewise.models.trees import MISSING, BoostingParams
 from lapsewise.operators.encoding import encode, feature_list, feature_names
 from lapsewise.operators.features import TrainingAccounts, with_numeric_features
 from lapsewise.schemas import SEGMENT, SchemaError
 from lapsewise.workspace import materialize
-from tests.support import as_pandas, auc, frame, month, rows_of, settings
+from tests.support import as_pandas, auc, frame, month, rows_of
 
 FEW_TREES = {"n_estimators": 4, "learning_rate": 0.3}
 CAPS = {"total_deposit": 50.0, "total_handle": 90.0}
@@ -55,7 +56,7 @@ def configured(spark):
 
 
 def test_a_saved_model_scores_raw_players_as_training_did(spark, accounts, tmp_path):
-    model = ChurnClassifier(amount_caps=CAPS).fit(accounts)
+    model = ChurnClassifier(params=FEW_TREES, amount_caps=CAPS).fit(accounts)
     model.save(str(tmp_path / "model"))
     loaded = ChurnClassifier.load(spark, str(tmp_path / "model"))
     raw = accounts.drop("total_deposit_log", "total_handle_log", "abs_ngr_log", "has_deposit", "has_handle")
@@ -95,25 +96,24 @@ def test_the_command_line_trains_on_chosen_columns_and_settings(spark, accounts,
     assert (metrics["n_train"], metrics["auc_roc"]) == (600, pytest.approx(auc(scored["left early"], scored.score)))
 
 
-def test_a_model_too_large_for_a_task_scores_exactly_as_mllib_does(spark, accounts, monkeypatch):
-    fits, fit = [], GBTClassifier.fit
+def test_the_trees_read_exactly_the_listed_encoding(accounts):
+    inputs, training = Inputs(), accounts.where("player_reg_product != '2'")
+    model = fit_boosted_model(training, inputs, "quick_churn", BoostingParams(**FEW_TREES))
+    prepared = model.pipeline.transform(assign(accounts, inputs.numbers() | inputs.categories()))
+    vectors = np.stack(as_pandas(prepared.orderBy("account_id").select(vector_to_array("_features").alias("x"))).x)
+    features = feature_list(training)
+    expected = np.zeros((600, features.count()))
+    for account, index, value in encode(accounts, features, ["account_id"]).collect():
+        expected[account, index] = MISSING if value is None else value
+    assert_allclose(vectors, expected)
 
-    def recording_fit(learner, rows):
-        model = fit(learner, rows)
-        fits.append(model.transform(rows))
-        return model
 
-    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
-    inputs, rows = Inputs(), accounts.selectExpr("*", "int(state = 'large') AS model_id")
-    with settings(spark, {MAX_TASK_ROWS_SETTING: "300"}):
-        training = inputs.training_rows(rows, "quick_churn", "model_id")
-        boosters = boosting.require_fitted(boosting.fit_boosters(training, inputs, BoostingParams(**FEW_TREES)))
-    monkeypatch.setattr(boosting, "USUAL_TASK_ROWS", 70)
-    scored = as_pandas(with_own_model_score(rows, boosters, inputs))
-    (theirs,) = fits
-    expected = as_pandas(theirs.select(vector_to_array("probability")[1].alias("score"))).score
-    assert_allclose(np.sort(scored.score[scored.model_id == 1]), np.sort(expected), atol=1e-6)
-    assert len(scored) == 600 and all(auc(own.quick_churn, own.score) > 0.95 for _, own in scored.groupby("model_id"))
+def test_stored_settings_are_accepted_and_unsupported_ones_refused():
+    stored = {"objective": "binary:logistic", "eval_metric": "auc", "n_jobs": -1, "max_depth": 3}
+    assert ChurnClassifier(params=stored).params == BoostingParams(max_depth=3)
+    for unsupported in ({"objective": "reg:squarederror"}, {"booster": "dart"}):
+        with pytest.raises(ValueError, match="not supported"):
+            ChurnClassifier(params=unsupported)
 
 
 def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured, tmp_path, monkeypatch):
@@ -141,27 +141,41 @@ def test_segment_training_resumes_and_keeps_versions(spark, accounts, configured
     assert finished in runs and sorted(run_id for _, run_id, _ in runs) == [1, 2, 3, 4, 5, 6]
 
     reopened = ModelRegistry(spark, str(tmp_path))
-    routed = accounts.join(reopened.serving_runs(), list(SEGMENT))
+    routed = accounts.join(reopened.serving_runs().drop("amount_caps"), list(SEGMENT))
     for state, own in as_pandas(with_own_model_score(routed, reopened.boosters(), Inputs())).groupby("state"):
         assert (own.model_id > 3).all()
         assert report.brier[state] == pytest.approx((own.score - own.quick_churn).pow(2).mean())
-    earlier = as_pandas(reopened.load("P", "large", run_id=1).score_players(accounts.where("state = 'large'")))
+    first_run = accounts.where("state = 'large'").selectExpr("*", "1 AS model_id")
+    earlier = as_pandas(with_own_model_score(first_run, reopened.boosters(), Inputs()))
     assert report.brier["large"] == pytest.approx((earlier.score - earlier.quick_churn).pow(2).mean())
     with pytest.raises(NotFittedError):
-        reopened.load("P", "lost")
+        reopened.load_overall()
 
 
-def test_a_hot_segment_is_trained_across_the_cluster_beside_the_small_ones(spark, accounts, configured, tmp_path):
+def test_a_hot_segment_is_fitted_on_a_draw_and_measured_on_all(spark, accounts, configured, tmp_path, monkeypatch):
+    fitted, fit = [], group_boosting._fit_in_tasks
+    monkeypatch.setattr(group_boosting, "_fit_in_tasks", lambda rows, *rest: fitted.append(rows) or fit(rows, *rest))
+    monkeypatch.setattr(group_boosting, "USUAL_TASK_ROWS", 70)
     registry = ModelRegistry(spark, str(tmp_path))
-    with settings(spark, {MAX_TASK_ROWS_SETTING: "300"}):
-        report = segments.train_segments(TrainingAccounts(accounts, CAPS), configured, registry, "job", FEW_TREES)
-    assert rows_of(report.where("auc_roc > 0.95"), "state") == [("large",), ("small",), ("tiny",)]
-    boosters = {run.state: Booster.from_bytes(run.booster) for run in registry.runs().collect()}
-    assert [state for state, booster in boosters.items() if len(booster.categories)] == ["large"]
+    report = segments.train_segments(TrainingAccounts(accounts, CAPS), configured, registry, "job", FEW_TREES, 200)
+    assert rows_of(report.where("auc_roc > 0.95"), "state", "n_train") == [("large", 400), ("small", 100), ("tiny", 95)]
+    labels = as_pandas(fitted[0]).groupby("model_id").label
+    churners = accounts.where("state = 'large' AND quick_churn = 1").count()
+    assert list(labels.size()) == [200 - churners % 2, 100, 95] and labels.sum()[1] == churners // 2
+
+
+def test_a_retrained_segment_scores_with_its_own_caps(spark, accounts, configured, tmp_path):
+    registry, low_caps = ModelRegistry(spark, str(tmp_path)), {"total_deposit": 5.0, "total_handle": 10.0}
+    registry.register_overall(ChurnClassifier(params=FEW_TREES, amount_caps=low_caps).fit(accounts), accounts, "old")
+    large = configured.where("state = 'large'")
+    segments.train_segments(TrainingAccounts(accounts, CAPS), large, registry, "new", FEW_TREES)
+    players = accounts.where("total_handle > 60 AND brand_id = 'A' AND state IN ('large', 'small')")
+    scored = segments.score_by_segment(players, registry).selectExpr("state", "model_scope", "run_id", "score > 0.5")
+    assert rows_of(scored.distinct()) == [("large", "segment", 2, False), ("small", "global", 1, True)]
 
 
 def test_a_failing_segment_leaves_the_others_trained(spark, accounts, configured, tmp_path, monkeypatch):
-    monkeypatch.setattr(boosting, "_deal_out", lambda sizes, cores: dict.fromkeys(sizes, 0))
+    monkeypatch.setattr(group_boosting, "_deal_out", lambda sizes, cores: dict.fromkeys(sizes, 0))
     spoiled = accounts.withColumn("quick_churn", accounts.quick_churn + (accounts.account_id == 450).cast("int") * 5)
     registry = ModelRegistry(spark, str(tmp_path))
     report = segments.train_segments(TrainingAccounts(spoiled, CAPS), configured, registry, "job", FEW_TREES)
@@ -212,6 +226,25 @@ def test_timeline_features_read_nothing_after_the_cutoff(spark):
     assert (left[:3], stayed[:3]) == ((1, 1, 2), (2, 0, 2)) and left[3:] == stayed[3:]
 
 
+def test_the_timeline_model_beats_silence_alone_on_a_thousand_test_accounts(spark):
+    # Most accounts whose handle fades stop by June; of the others, only a few do.
+    fading, leaves = "id % 2 = 0", "(id % 2 = 0) != (id % 7 = 0)"
+    cleaned = (
+        spark.range(5000)
+        .selectExpr("id", "explode(sequence(1, 9)) AS m")
+        .where(f"m <= 5 OR NOT ({leaves}) OR (m = 6 AND id % 3 > 0)")
+        .selectExpr(
+            "id AS account_id",
+            "make_date(2024, m, 1) AS activity_month",
+            "1D AS total_deposit_log",
+            f"double(9 + id % 5 - IF({fading}, m, 0)) AS total_handle_log",
+            "0D AS total_ngr_log",
+        )
+    )
+    test = as_pandas(trajectory_scores(cleaned, BoostingParams(**FEW_TREES)).where("is_test"))
+    assert len(test) == 1000 and auc(test.churned, test.score) > auc(test.churned, test.months_silent) + 0.1 > 0.7
+
+
 def test_a_saved_correction_gives_the_same_scores(spark, tmp_path):
     rows = spark.range(1000).selectExpr("id / 999 AS score", "int(id * 7919 % 1000 < id / 2) AS label")
     correction = ScoreCorrection.fit(rows)

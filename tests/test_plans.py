@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise import frames
 from lapsewise.operators import cleaning, decisions, health
-from lapsewise.operators.labels import newly_labelled
+from lapsewise.operators.labels import with_settled_labels
 from lapsewise.operators.lifetimes import account_spans
 from lapsewise.schemas import ACTIVITY, PREDICTIONS
 from lapsewise.sources.score_store import store_by_day
@@ -52,7 +52,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_account(spark, monkeypat
     predictions = spark.range(0, 30_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 7, id) AS account_id", "nullif(int(id), int(id)) AS label", "sha1(string(id)) AS payload"
     )
-    assert "BroadcastHashJoin" in plan_of(newly_labelled(predictions, lifetimes))
+    assert "BroadcastHashJoin" in plan_of(with_settled_labels(predictions, lifetimes))
 
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
     scaled_down = {
@@ -62,6 +62,6 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_account(spark, monkeypat
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with settings(spark, scaled_down):
-        filled = newly_labelled(predictions, lifetimes.dropDuplicates(["account_id"]))
+        filled = with_settled_labels(predictions, lifetimes.dropDuplicates(["account_id"]))
         assert len(filled.collect()) == 30_000
     assert "skew=true" in plan_of(filled)
