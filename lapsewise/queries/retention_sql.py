@@ -93,9 +93,11 @@ worth AS (
     SELECT kind, months * (sum(ngr) / sum(duration + 1)) AS amount
     FROM history JOIN expected USING (kind) GROUP BY kind, months)
 SELECT account_id, partner_id, score_ts, score,
-    coalesce(quick.amount, (SELECT amount FROM worth WHERE kind = '1 of all')) AS value_if_quick,
-    coalesce(staying.amount, (SELECT amount FROM worth WHERE kind = '0 of all')) AS value_if_staying,
+    coalesce(quick.amount, all_quick.amount) AS value_if_quick,
+    coalesce(staying.amount, all_staying.amount) AS value_if_staying,
     score * value_if_quick + (1 - score) * value_if_staying AS expected_value
 FROM ({STREAM_LATEST_SCORES})
+LEFT JOIN worth all_quick ON all_quick.kind = '1 of all'
+LEFT JOIN worth all_staying ON all_staying.kind = '0 of all'
 LEFT JOIN worth quick ON quick.kind = '1 of partner ' || partner_id
 LEFT JOIN worth staying ON staying.kind = '0 of partner ' || partner_id"""
