@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from lapsewise.frames import aggregate, assign, empty_table, lookup_side
 from lapsewise.functions.sql import literal
@@ -18,6 +18,8 @@ from lapsewise.workspace import materialize, shuffle_partitions
 FOLDER_FIELDS = StructType([StructField("date", DATE), StructField("partner", STRING)])
 ROWS_PER_FILE = 4_000_000
 
+# A store whose account ids are not bigint says so here, so that a reader need open no file of another partner.
+_ID_TYPE_FILE = "_account_id_type.json"
 _STORED_DAY = re.compile(r"(?:score_)?date=(\d{4}-\d{2}-\d{2})")
 
 
@@ -54,6 +56,9 @@ def publish_days(
     a vanished partner behind. The dates `days` are replaced even if they now have no rows.
     """
     folders = FOLDER_FIELDS.names if by_partner else ["date"]
+    spark, id_type = scores.sparkSession, dict(scores.dtypes)["account_id"]
+    if id_type != "bigint" and not Files(spark, path).exists(f"{path}/{_ID_TYPE_FILE}"):
+        write_json(spark, f"{path}/{_ID_TYPE_FILE}", id_type)
     replace_days(with_folders(scores, date_column, folders), path, folders, days)
 
 
@@ -77,9 +82,10 @@ def read_published(
     days = [f"{path}/{name}" for stored, name in stored_days(spark, path).items() if day in (None, stored)]
     if not days:
         return empty_table(spark, schema)
-    key = spark.read.parquet(f"{days[0]}/{Files(spark, path).names(days[0])[-1]}").schema["account_id"]
-    fields = [key if field.name == key.name else field for field in (*schema, *FOLDER_FIELDS)]
-    reader = spark.read.schema(StructType(fields))
+    if Files(spark, path).exists(note := f"{path}/{_ID_TYPE_FILE}"):
+        key = StructField("account_id", DataType.fromDDL(read_json(spark, note)))
+        schema = StructType([key if field.name == key.name else field for field in schema])
+    reader = spark.read.schema(StructType([*schema, *FOLDER_FIELDS]))
     rows = reader.parquet(path) if day is None else reader.option("basePath", path).parquet(days[0])
     if partner is not None:
         rows = rows.where(f"partner = {literal(partner)}")

@@ -110,7 +110,8 @@ def test_unusable_files_are_rejected_whole(spark):
     found = ingest(spark, sound, sound[:-40], b"not a workbook", workbook([["account_id"], [1]]), export([]))
     assert rows_of(found.rows, "file_id") == [(0,)]
     reasons = dict(found.rejected.collect())
-    assert sorted(reasons) == [1, 2, 3] and reasons[3] == "missing header: activity_month"
+    assert sorted(reasons) == [1, 2, 3, 4]
+    assert (reasons[3], reasons[4]) == ("missing header: activity_month", "no data rows")
 
 
 @hypothesis_settings(deadline=None, max_examples=400)
