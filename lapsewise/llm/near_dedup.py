@@ -1,18 +1,22 @@
 """Near-duplicate documents, by SimHash fingerprints of word shingles."""
 
-import string
+from itertools import islice, repeat
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.frames import lookup_side
+from lapsewise.llm.batches import Fields, Texts, map_texts
 from lapsewise.llm.components import merge_labels
-from lapsewise.llm.documents import KEY_FIELDS, WORD, document_key, require_documents, text_or_empty, without
-from lapsewise.llm.simhash import remaining_pairs, sampled_pairs, simhash
+from lapsewise.llm.documents import document_key, require_documents, without
+from lapsewise.llm.simhash import BITS, remaining_pairs, sampled_pairs
 from lapsewise.workspace import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+HASH_SEED = 42
 
 
 def near_duplicate_groups(
@@ -55,14 +59,21 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     require_documents(docs)
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    worded = docs.select(document_key(), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    first_words = F.slice("words", 1, F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    shingles = F.transform(
-        first_words, lambda word, i: F.concat_ws(" ", word, *(F.get("words", i + j) for j in range(1, shingle_words)))
-    )
-    prints = simhash(worded.select("document.*", "words"), KEY_FIELDS, shingles)
-    return prints.select(F.struct(*KEY_FIELDS).alias("document"), "fingerprint", "rows")
+
+    def measure(texts: Texts) -> Fields:
+        return {"fingerprint": np.array([_fingerprint(text, shingle_words) for text in texts], np.int64)}
+
+    prints = docs.select(document_key(), map_texts(measure, "fingerprint bigint")["fingerprint"].alias("fingerprint"))
+    return prints.groupBy("document", "fingerprint").agg(F.count("*").alias("rows"))
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """The bits that are set in more than half of the shingles' hashes, as a signed number."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(min(shingle_words, len(words))))))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8)
+    bits = np.unpackbits(hashes).reshape(-1, BITS)
+    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2), signed=True)
 
 
 def _first_of_group(prints: DataFrame, max_distance: int) -> DataFrame:
