@@ -35,6 +35,7 @@ MEAN_SPAN_WORDS = 16
 EXAMPLES_PER_SHARD = 250
 STEPS_PER_EPOCH = 16
 LEARNING_RATE = 0.3
+SENTENCE_END = r"[.!?。！？\n]\s*"
 
 _LABELLED = "label bigint, score double, spans array<struct<start: bigint, n_words: bigint, label: bigint>>"
 
@@ -93,7 +94,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, max_examples: int = 1000, epochs: int = 2, seed: int = 42) -> LanguageModel:
     """Learn from the whole texts of at most `max_examples` random documents for each `lang`.
 
-    Rows without a language or an id are ignored.
+    Rows without a language or an id are ignored. A repeated sentence counts once, and one that stands in documents
+    of several languages, as a notice or a quotation does, teaches none of them.
     """
     require_documents(docs, "lang")
     labelled = docs.where(F.col("lang").isNotNull())
@@ -105,7 +107,8 @@ def fit_language_model(docs: DataFrame, max_examples: int = 1000, epochs: int =
     if not languages:
         return LanguageModel(languages, Lexicon(np.empty(0), np.empty(0)), weights)
 
-    examples = examples.withColumn("label", F.array_position(F.lit(languages), F.col("label")) - 1)
+    numbered = examples.withColumn("label", F.array_position(F.lit(languages), F.col("label")) - 1)
+    examples = stage(_own_sentences(numbered))
     lexicon = _lexicon(examples, np.array(list(sizes.values())))
     shards = math.ceil(sum(sizes.values()) / EXAMPLES_PER_SHARD)
     dealt = examples.select((F.col("rank") % shards).alias("shard"), "label", "rank", utf8().alias("text"))
@@ -114,6 +117,17 @@ def fit_language_model(docs: DataFrame, max_examples: int = 1000, epochs: int =
     return LanguageModel(languages, lexicon, weights)
 
 
+def _own_sentences(examples: DataFrame) -> DataFrame:
+    """The examples with only those sentences that no earlier place and no other label has."""
+    sentences = examples.select("label", "rank", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "text"))
+    firsts = sentences.groupBy("text").agg(
+        F.min(F.struct("label", "rank", "place")).alias("first"), F.max("label").alias("last_label")
+    )
+    own = F.when(F.col("first.label") == F.col("last_label"), F.struct("first.place", "text"))
+    text = F.array_join(F.sort_array(F.collect_list(own))["text"], " ")
+    return firsts.groupBy("first.label", "first.rank").agg(text.alias("text"))
+
+
 def _lexicon(examples: DataFrame, sizes: np.ndarray) -> Lexicon:
     def hashes(texts: Texts) -> Fields:
         words = Words.of_letters(texts)

@@ -57,6 +57,18 @@ def test_texts_without_a_main_language_are_rejected(spark, model):
     assert rows_of(model.keep_identified(docs)) == rows_of(docs.where("doc_id = 1"))
 
 
+def test_a_notice_in_documents_of_other_languages_keeps_its_own(spark):
+    notice = f"{prose(5000, 40)}\n" + "Kamo yoni. " * 100
+    rows = [(i, f"{prose(i, 60, LANGUAGES[i % 3])}\n{notice * (i % 3 > 0)}", LANGUAGES[i % 3]) for i in range(150)]
+    (row,) = fit_language_model(documents(spark, rows)).identify(documents(spark, [(1, notice)])).collect()
+    assert row.lang_pred == "aa" and row.score > 0.9
+
+
+def test_languages_that_share_every_sentence_tie(spark):
+    docs = documents(spark, [(1, "ka ki", "bb"), (2, "ka ki", "aa")])
+    assert rows_of(fit_language_model(docs).identify(docs), "lang_pred", "score") == [("aa", 0.5)] * 2
+
+
 @pytest.mark.parametrize("lang, expected", [(None, ("und", 0.0)), ("aa", ("aa", 1.0))])
 def test_no_language_or_only_one(spark, lang, expected):
     docs = documents(spark, [(1, "ka ki", lang)])
