@@ -20,7 +20,7 @@ from lapsewise.frames import aggregate, assign, lookup_side
 BITS = 64
 # Blocks are made narrower, and more of them joined on, until chance puts no more fingerprints in a bucket.
 CHANCE_BUCKET_SIZE = 32
-# A bucket is split into packs of about this many fingerprints, which different tasks compare.
+# A bucket is split into packs of about this many fingerprints, and tasks compare two packs at a time.
 PACK_SIZE = 256
 
 # A long holds several counters: sixteen of four bits for a run of features, two of 32 bits for a whole text.
@@ -88,23 +88,39 @@ def remaining_pairs(labelled: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _partners(members: DataFrame, max_distance: int, differing: str) -> DataFrame:
-    """Join each member to the packs of its buckets, keeping as `partners` the close ones that differ in a column."""
+    """Each member with a `bucket` and its `partners` in one pack of it: the close ones that differ in a column."""
+
+    def with_partners(member: Column) -> Column:
+        def is_partner(other: Column) -> Column:
+            distance = F.bit_count(other["fingerprint"].bitwiseXOR(member["fingerprint"]))
+            return (distance <= max_distance) & (other[differing] != member[differing])
+
+        return F.struct(member.alias("member"), F.filter("others", is_partner).alias("partners"))
+
+    found = F.filter(F.transform("members", with_partners), lambda entry: F.size(entry["partners"]) > 0)
+    tiles = _tiles(_packs(members, max_distance))
+    return tiles.select("bucket", F.inline(found)).select("member.*", "bucket", "partners")
+
+
+def _packs(members: DataFrame, max_distance: int) -> DataFrame:
+    """Bring together the `members` that agree on a choice of blocks, as one `pack` of the bucket's `packs`."""
     masks = block_masks(members.count(), max_distance)
     buckets = F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(mask)) for i, mask in enumerate(masks)))
     placed = members.withColumn("bucket", F.explode(buckets))
     crowded = placed.groupBy("bucket").agg(F.ceil(F.count("*") / PACK_SIZE).alias("packs")).where("packs > 1")
     placed = placed.join(lookup_side(crowded), "bucket", "left").fillna({"packs": 1})
+    # A task holds few members of any one pack, so lists begun before the shuffle would only make it larger.
+    dealt = placed.withColumn("pack", F.pmod(F.xxhash64(*members.columns), "packs")).repartition("bucket", "pack")
+    return dealt.groupBy("bucket", "pack", "packs").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
 
-    packs = placed.groupBy("bucket", F.pmod(F.xxhash64(*members.columns), "packs").alias("pack")).agg(
-        F.collect_list(F.struct(*members.columns)).alias("others")
-    )
-    probes = placed.withColumn("pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1))).drop("packs")
 
-    def is_partner(other: Column) -> Column:
-        distance = F.bit_count(other["fingerprint"].bitwiseXOR(F.col("fingerprint")))
-        return (distance <= max_distance) & (other[differing] != F.col(differing))
+def _tiles(packs: DataFrame) -> DataFrame:
+    """Join the packs of each `bucket` with each other, as `members` and `others`.
 
-    # Exploding a list of one or none drops members without partners, where a filter would compare them twice.
-    partners = F.filter(F.array(F.filter("others", is_partner)), lambda found: F.size(found) > 0)
-    joined = probes.join(packs, ["bucket", "pack"])
-    return joined.select(*members.columns, "bucket", F.explode(partners).alias("partners"))
+    Both pack numbers are in the join key, so no task reads a whole bucket. A pack meets itself without a shuffle.
+    """
+    own = packs.where(F.size("members") > 1).select("bucket", "members", F.col("members").alias("others"))
+    opposite = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("packs") - 1), F.col("pack")))
+    sent = packs.where("packs > 1").select("bucket", "pack", opposite.alias("opposite"), "members")
+    mirrored = sent.toDF("bucket", "opposite", "pack", "others").hint("merge")
+    return own.union(sent.join(mirrored, ["bucket", "pack", "opposite"]).select(*own.columns))

@@ -1,7 +1,7 @@
 """The block search, connected components and document deduplication against all-pairs comparison."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given
@@ -33,6 +33,14 @@ def test_a_crowded_bucket_is_split_without_losing_a_pair(spark, monkeypatch):
     assert {end for pair in sampled for end in pair} == {end for pair in close for end in pair}
 
 
+def test_a_crowded_bucket_is_compared_in_small_tiles_that_cover_it_once(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PACK_SIZE", 16)
+    one_bucket = spark.range(400).select(F.lit(7).cast("long").alias("fingerprint"), F.col("id").alias("label"))
+    tiles = simhash._tiles(simhash._packs(one_bucket, 0)).select("members.label", "others.label").collect()
+    assert max(len(pack) for tile in tiles for pack in tile) <= 32
+    assert sorted(pair for tile in tiles for pair in product(*tile)) == list(product(range(400), repeat=2))
+
+
 def test_chains_and_hubs_become_one_group_each(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(60)] + [(200, 201), (201, 200)]
     nodes = spark.range(203).withColumn("label", F.col("id"))
