@@ -15,18 +15,23 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_document(text: str) -> str:
-    """The members of a JSON object, for `member` to read; null unless the whole text is one object.
+    """The text, for `member` to read, if the whole of it is one JSON object; otherwise null.
 
     A marker is parsed after the text to prove that nothing trails it. It is the text's hash, which no text can hold.
     """
     marked = f"""concat('[', {text}, ', {{"', sha1({text}), '": 0}}]')"""
-    parsed = f"array(from_json({marked}, 'array<map<string, variant>>', {_STRICT}))"
+    parsed = f"array(from_json({marked}, 'array<map<string, string>>', {_STRICT}))"
     whole = f"array_size(objects) = 2 AND map_keys(get(objects, 1)) = array(sha1({text}))"
-    return f"transform({parsed}, objects -> IF({whole}, map_entries(objects[0]), NULL))[0]"
+    return f"transform({parsed}, objects -> IF({whole} AND objects[0] IS NOT NULL, {text}, NULL))[0]"
 
 
 def member(document: str, path: str, kind: str) -> str:
-    """The member of a parsed object at the dotted `path`, the last if repeated; null unless of the type `kind`."""
-    name, dot, rest = path.partition(".")
-    value = f"variant_get(try_element_at(filter({document}, m -> m.key = '{name}'), -1).value, '${dot}{rest}')"
+    """The member of a parsed object at the dotted `path`; null unless of the type `kind`.
+
+    Where a name is repeated, at any depth, its last value counts.
+    """
+    schema = "variant"
+    for name in reversed(path.split(".")):
+        schema = f"struct<{name}: {schema}>"
+    value = f"from_json({document}, '{schema}', {_STRICT}).{path}"
     return f"IF(schema_of_variant({value}) RLIKE '{_VARIANT_TYPES[kind]}', try_cast({value} AS {kind}), NULL)"

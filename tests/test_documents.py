@@ -71,6 +71,15 @@ def test_a_run_needs_a_whole_object_with_a_numeric_benchmark(spark):
     assert rows_of(unusable_runs(runs), "run_id") == [(i,) for i in range(10)]
 
 
+def test_a_name_repeated_in_a_nested_object_takes_its_last_value(spark):
+    metrics = '{"auc_roc": 0.7, "folds": [{"auc": 0.6, "auc": 0.8}], "AUC_ROC": 0.1}'
+    meta = '{"xgb_params": {"max_depth": 3, "n_estimators": 9, "max_depth": 5}}'
+    runs = frame(spark, [run(1, metrics, meta), run(2, metrics, '{"xgb_params": 4}'), run(3, "null")], MODEL_RUNS)
+    parsed = rows_of(parse_runs(runs).where("run_id < 3"), "run_id", "auc_roc", "max_depth", "n_estimators")
+    assert parsed == [(1, 0.7, 5, 9), (2, 0.7, None, None)]
+    assert rows_of(unusable_runs(runs), "run_id") == [(3,)]
+
+
 def test_a_mistyped_member_is_null_and_leaves_the_others(spark):
     metrics = '{"auc_roc": 0.7, "auc_pr": "high", "brier": 0.2, "n_train": 2.5}'
     meta = '{"numeric_cols": ["a", 1], "categorical_cols": [], "xgb_params": {"max_depth": "4", "n_estimators": 9}}'
