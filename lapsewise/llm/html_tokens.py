@@ -32,7 +32,10 @@ _MARKUP = re.compile(
     r"""|<(?P<closing>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+# The words of a name such as cookie-banner, cookieBanner or AD_2.
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+(?:\d+[a-z][a-z\d]*)?|[A-Z]+(?![a-z])|\d[a-z\d]*")
+_UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # A longer number is no character, and Python refuses to convert very long ones.
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -55,7 +58,7 @@ class _Open(NamedTuple):
     name: str = ""
     block: str = "body"
     link: bool = False
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     marked: bool = False
 
 
@@ -80,18 +83,20 @@ def tokens(page: str, content_tags: Collection[str] = ()) -> Iterator[Token]:
         elif is_block and name != "br" and stack[-1].block == "p":
             close("p")
         outer = stack[-1]
-        furniture = not match["closing"] and _is_furniture(name, match["attributes"], depths["article"] > 0)
+        furniture = frozenset() if match["closing"] else _furniture(name, match["attributes"], depths["article"] > 0)
         if not outer.furniture:
             kind = "furniture" if furniture else name if is_block else "inline"
             yield Token(f"tag {kind}", None, is_block, outer.marked)
         if not match["closing"] and name not in VOID and (is_block or not match["attributes"].endswith("/")):
             depths[name] += 1
+            # Some sites put the whole page inside one form.
+            stands_out = name == "main" or name == "article" and outer.furniture == {"form"}
             stack.append(
                 _Open(
                     name,
                     name if is_block else outer.block,
                     outer.link or name == "a",
-                    furniture or outer.furniture and name != "main",
+                    furniture if stands_out else furniture | outer.furniture,
                     outer.marked or name in content_tags,
                 )
             )
@@ -105,12 +110,17 @@ def _words(text: str, inside: _Open) -> Token:
     return Token(f"word {kind}", decoded, False, inside.marked and not inside.furniture)
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _furniture(name: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """The signs that an element is furniture; none for one that may be content."""
     hints = {name} & FURNITURE
-    if attributes and name not in WHOLE:
-        for given in " ".join(map("".join, _NAMING.findall(attributes.lower()))).split():
-            parts = re.split("[-_]", given)
-            if parts[0] not in ("has", "no", "with"):
-                hints |= FURNITURE_NAMES.intersection(parts)
+    for attribute, *quotings in _ATTRIBUTE.findall(attributes) if name not in WHOLE else ():
+        attribute, value = attribute.lower(), "".join(quotings)
+        if attribute == "hidden" or attribute == "style" and _UNDISPLAYED.search(value):
+            hints.add("hidden")
+        elif attribute in ("class", "id", "role"):
+            for given in value.split():
+                parts = [part.lower() for part in _NAME_PART.findall(given)]
+                if parts and parts[0] not in ("has", "no", "with"):
+                    hints |= FURNITURE_NAMES.intersection(parts)
     # An article's own header holds its title.
-    return bool(hints - {"header"} if in_article else hints)
+    return frozenset(hints - {"header"} if in_article else hints)

@@ -59,3 +59,18 @@ def test_labelled_pages_overrule_the_priors(spark):
 
     model = fit_extraction_model(frame(spark, [(i, site("story"), None) for i in range(100)], PAGES), ["story"])
     assert texts(spark, model, [site("div")]) == [prose(2, 30)] != texts(spark, ExtractionModel(), [site("div")])
+
+
+def test_furniture_is_known_in_any_spelling_and_content_is_not_mistaken_for_it(spark):
+    first, insert, last = prose(1, 40), prose(2, 20), prose(3, 40)
+    furniture = ["class=commentList", "ID='AD_2'", 'id="ad2"', "hidden", 'style="color: red; DISPLAY: none"']
+    content = ['title="the hidden class=ad"', 'class="hasSidebar"', 'id="3ad9f"', 'id="ad9f3"', 'class="-" shadow']
+    htmls = [f"<article><p>{first}<p {given}>{insert}<p>{last}</article>" for given in furniture + content]
+    expected = [f"{first}\n{last}"] * len(furniture) + [f"{first}\n{insert}\n{last}"] * len(content)
+    assert texts(spark, ExtractionModel(), htmls) == expected
+
+
+def test_an_article_is_found_inside_a_form_that_wraps_the_page(spark):
+    story, remark = prose(1, 40), prose(2, 90)
+    html = f"<form>Search<article><p>{story}</article><div id=comments><article><p>{remark}</article></div></form>"
+    assert texts(spark, ExtractionModel(), [html]) == [story]
