@@ -1,6 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or with small edits. Only Spark's own functions are used.
 
-Lines travel as hashes. The text of a line is fetched only if another line has a close fingerprint.
+Lines travel as hashes. The text of a line is fetched only if it shares a bucket with another line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewise.frames import lookup_side
 from lapsewise.llm.components import merge_labels
 from lapsewise.llm.documents import KEY_FIELDS, common_prefix, document_key, require_documents
-from lapsewise.llm.simhash import remaining_pairs, sampled_pairs, simhash
+from lapsewise.llm.line_buckets import with_buckets
 from lapsewise.workspace import stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -17,13 +17,12 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORDING = ["fingerprint", "digest"]
 
 
-def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """All rows and columns, with repeated lines removed from `text`, and `n_lines` and `n_removed_lines` added.
 
-    A line is normalised to its lower-cased runs of letters and digits, and its fingerprint is the SimHash of its
-    distinct words. Two lines are linked if their fingerprints differ in at most `max_distance` bits and their
-    edit similarity, one less the Levenshtein distance over the longer length, is at least `min_similarity`. One
-    word moves the fingerprint of a short line far, so short lines mostly link only if they normalise alike.
+    A line is normalised to its lower-cased runs of letters and digits. Two lines are linked if they share a bucket
+    and their edit similarity, one less the Levenshtein distance over the longer length, is at least
+    `min_similarity`. `line_buckets` says which lines are certain to share one, and which are only likely to.
 
     Each connected group keeps its first occurrence, by id (null last) and line number, as it was written. Lines
     without a letter or digit always stay. A null text stays null and has no lines, a text that loses every line
@@ -32,9 +31,9 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     require_documents(docs)
     if not 0 <= min_similarity <= 1:
         raise ValueError(f"The similarity must be from 0 to 1, not {min_similarity}.")
-    occurrences = stage(_occurrences(docs))
+    occurrences = stage(_occurrences(docs, min_similarity))
     wordings = stage(occurrences.groupBy(*_WORDING).agg(F.min("place").alias("first"), F.count("*").alias("copies")))
-    grouped = _fuzzy_groups(docs, wordings, max_distance, min_similarity)
+    grouped = _fuzzy_groups(docs, wordings, _shared_buckets(occurrences), min_similarity)
     group_firsts = lookup_side(grouped.groupBy("label").agg(F.min("first").alias("first")))
     keepers = (
         grouped.select(*_WORDING, "label")
@@ -52,48 +51,63 @@ def _normalised_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0).alias("words")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """The `place` and the two hashes of every line that has a word."""
+def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """The `place`, the two hashes and the `buckets` of every line that has a word."""
     line = [*KEY_FIELDS, "line_number"]
     worded = (
         docs.select(document_key(), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .where(F.col("line").rlike(_WORD))
         .select(*line, _normalised_words(F.col("line")))
-        .withColumn("digest", F.xxhash64("words"))
+        .withColumns({"fingerprint": F.xxhash64(F.lit(0), "words"), "digest": F.xxhash64("words")})
     )
     place = F.struct(F.struct(*KEY_FIELDS).alias("document"), "line_number").alias("place")
-    return simhash(worded, [*line, "digest"], F.array_distinct("words")).select(place, *_WORDING)
+    return with_buckets(worded, min_similarity).select(place, *_WORDING, "buckets")
 
 
-def _fuzzy_groups(docs: DataFrame, wordings: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """The wordings that share a fingerprint or have a close one, with a `label` for each connected group.
+def _shared_buckets(occurrences: DataFrame) -> DataFrame:
+    """Each `bucket` that holds several wordings, with every `fingerprint` in it."""
+    placed = occurrences.select(F.explode("buckets").alias("bucket"), "fingerprint")
+    mixed = placed.groupBy("bucket").agg((F.min("fingerprint") != F.max("fingerprint")).alias("shared"))
+    return stage(placed.join(lookup_side(mixed.where("shared").select("bucket")), "bucket", "left_semi").distinct())
 
-    A linear number of comparisons comes first: each wording with the leader of its fingerprint, and the leaders
-    of sampled pairs. That merges large groups of near copies. All candidates still apart are then compared.
+
+def _fuzzy_groups(docs: DataFrame, wordings: DataFrame, shared: DataFrame, min_similarity: float) -> DataFrame:
+    """The wordings that share a bucket, with a `label` for each connected group.
+
+    A linear number of comparisons comes first: each wording with the leader of each of its buckets. That merges
+    large groups of near copies. All members of a bucket that are still apart are then compared.
     """
-    prints = stage(wordings.groupBy("fingerprint").count())
-    sampled = stage(sampled_pairs(prints, max_distance))
-    contested = prints.where("count > 1").select("fingerprint").union(sampled.select(F.explode(F.array("a", "b"))))
-    lines = stage(_with_words(docs, wordings.join(lookup_side(contested), "fingerprint", "left_semi")))
-
-    leaders = lookup_side(lines.groupBy("fingerprint").agg(F.min_by("node", "digest").alias("leader")))
-    within = lines.join(leaders, "fingerprint").select("node", "leader")
-    across = sampled.join(leaders.toDF("a", "node"), "a").join(leaders.toDF("b", "leader"), "b").drop("a", "b")
-    links = _similar(within.unionByName(across).toDF("a", "b"), lines, min_similarity)
+    contested = lookup_side(shared.select("fingerprint").distinct())
+    lines = stage(_with_words(docs, wordings.join(contested, "fingerprint", "left_semi")))
+    length = F.length(F.array_join("words", " ")).alias("length")
+    numbers = lookup_side(lines.select("fingerprint", "node", length))
+    members = stage(shared.join(numbers, "fingerprint").select("bucket", "node", "length"))
+    fitting = F.abs(F.col("length_a") - F.col("length_b")) <= _allowed_edits(min_similarity)
+
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("b"), F.min_by("length", "node").alias("length_b"))
+    followers = members.toDF("bucket", "a", "length_a").join(lookup_side(leaders), "bucket").where("a != b")
+    links = _similar(followers.where(fitting).select("a", "b").distinct(), lines, min_similarity)
     nodes = stage(merge_labels(lines.drop("words").withColumn("label", F.col("node")), links))
 
-    cell = F.struct("fingerprint", "label")
+    labels = lookup_side(nodes.selectExpr("node AS a", "label AS label_a"))
+    labelled = stage(followers.join(labels, "a").select("bucket", "label_a", "a", "length_a"))
     apart = (
-        remaining_pairs(stage(nodes.select("fingerprint", "label").distinct()), max_distance)
-        .toDF("cell_a", "cell_b")
-        .join(nodes.select(cell.alias("cell_a"), F.col("node").alias("a")), "cell_a")
-        .join(nodes.select(cell.alias("cell_b"), F.col("node").alias("b")), "cell_b")
+        labelled.join(labelled.selectExpr("bucket", "label_a AS label_b").distinct(), "bucket")
+        .where("label_a < label_b")
+        .join(labelled.toDF("bucket", "label_b", "b", "length_b"), ["bucket", "label_b"])
+        .where(fitting)
+        .select("a", "b", "label_a", "label_b")
+        .distinct()
     )
-    links = _similar(apart, lines, min_similarity).selectExpr("cell_a.label AS a", "cell_b.label AS b")
+    links = _similar(apart, lines, min_similarity).selectExpr("label_a AS a", "label_b AS b")
     return stage(merge_labels(nodes, links))
 
 
+def _allowed_edits(min_similarity: float) -> Column:
+    return F.floor(F.round(F.greatest("length_a", "length_b") * (1 - min_similarity), 6)).cast("int")
+
+
 def _with_words(docs: DataFrame, wordings: DataFrame) -> DataFrame:
     """Add each wording's normalised `words`, read from its first occurrence, and a unique `node` number."""
     wanted = wordings.groupBy("first.document").agg(F.collect_list(F.struct(*_WORDING, "first")).alias("wanted"))
@@ -117,7 +131,7 @@ def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataF
         own = lines.select("node", "words", F.length(F.array_join("words", " ")))
         pairs = pairs.join(own.toDF(end, f"words_{end}", f"length_{end}"), end)
     left, right = F.col("words_a"), F.col("words_b")
-    allowed = F.floor(F.round(F.greatest("length_a", "length_b") * (1 - min_similarity), 6)).cast("int")
+    allowed = _allowed_edits(min_similarity)
     costs = F.zip_with(
         left, right, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
     )

@@ -7,7 +7,7 @@ import numpy as np
 import regex
 
 from lapsewise.llm.line_dedup import _similar, dedup_lines
-from tests.llm.corpus import closure, documents, odd_rows, plain_simhash, prose
+from tests.llm.corpus import closure, documents, odd_rows, prose
 from tests.support import frame, rows_of
 
 
@@ -27,9 +27,10 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         for number, line in enumerate((text or "").split("\n"))
         if (words := regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
     }
-    prints = {line: plain_simhash(list(set(line.split()))) for line in set(lines.values())}
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    groups = closure(prints, [pair for pair in close if similarity(*pair) >= 0.8])
+    wordings = sorted(set(lines.values()), key=len)
+    # The difference in length is a lower bound of the distance.
+    possible = [(a, b) for a, b in combinations(wordings, 2) if 5 * len(a) >= 4 * len(b)]
+    groups = closure(wordings, [pair for pair in possible if similarity(*pair) >= 0.8])
     keepers = {groups[line]: place for place, line in sorted(lines.items(), reverse=True)}
     removed = set(lines) - set(keepers.values())
     results = []
@@ -58,6 +59,21 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
     assert len(kept & set(edited)) < len(edited) / 2 and len(kept & set(reordered)) == 2
 
 
+def test_edited_lines_are_found_at_every_length(spark):
+    # The lines and their typos are made up for the test.
+    lines = ["hello", "hallo", "contact us", "kontakt us", "read the newsletter", "read the newsleter"]
+    for seed, length in enumerate([4, 5, 8, 9, 12, 19, 30, 60] * 4):
+        words, at = prose(seed, length).split(), seed * 7 % length
+        edit = [["typo"], [], [words[at], "so"], [words[at][0], words[at][1:]]][seed // 8]
+        lines += [" ".join(words), " ".join([*words[:at], *edit, *words[at + 1 :]])]
+    for length in (25, 49, 97):
+        words = prose(length, length, "cc").split()
+        lines += [" ".join(words), " ".join(word if i % 12 else "typo" for i, word in enumerate(words))]
+    rows = list(enumerate(lines))
+    found = rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_lines", "n_removed_lines")
+    assert found == brute_force(rows) and sum(removed for *_, removed in found) > 30
+
+
 def test_the_shortcuts_agree_with_levenshtein_distance(spark):
     draw = random.Random(2)
     lines = [draw.choices(["a", "ab", "abc", "bäc"], k=draw.randint(1, 7)) for _ in range(70)]
