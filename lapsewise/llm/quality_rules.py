@@ -1,7 +1,8 @@
 """Quality rules by compression: prose shrinks to a size that repetition undercuts and noise cannot reach.
 
 Longer texts compress better, so the limits depend on the length. Fixed chunks are judged as well, because a
-repetitive part and an incompressible part can add up to an ordinary whole.
+repetitive part and an incompressible part can add up to an ordinary whole. Text stuffed with symbols is only about
+a tenth below prose, less than languages differ, so the limits are drawn around the corpus's own ratios.
 """
 
 from collections.abc import Sequence
@@ -9,14 +10,27 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.batches import Fields, Texts, map_texts
+from lapsewise.frames import constant_rows
+from lapsewise.llm.batches import Fields, Texts, map_texts, utf8
 from lapsewise.llm.documents import require_documents
 from lapsewise.llm.text_counts import COUNTS, text_counts
 from lapsewise.llm.words import Words
+from lapsewise.workspace import stage
+
+# Fitted bands for each doubling of the length.
+STEPS = 4
+# A band needs this many texts to be fitted. Otherwise it borrows from its neighbours, widened by DRIFT a step.
+MIN_BAND_TEXTS = 30
+DRIFT = 0.015
+# The least spread, as a share of the median, so that a band of very similar texts stays open to other prose.
+MIN_SPREAD = 0.02
+# Texts that agree in this many characters at both ends are taken for copies, and count once in a band.
+END_CHARACTERS = 32
 
 
 class Band(NamedTuple):
@@ -27,6 +41,7 @@ class Band(NamedTuple):
     highest: float
 
 
+# The outer limits, which hold whatever the corpus is made of.
 # For zstandard at level 3, where prose in a Latin script has about 0.7 at 256 bytes, 0.55 at 1 kB and 0.4 at
 # 64 kB, and base64 never less than 0.75. Below 128 bytes the frame itself outweighs what compression saves.
 PROSE_BANDS = (
@@ -43,7 +58,11 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must meet."""
+    """The limits that a document must meet.
+
+    Within `bands`, a ratio may lie `spreads_below` robust standard deviations under the median for its length and
+    `spreads_above` over it. Names, numbers and addresses raise the ratio of good prose, hence more room above.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -51,15 +70,20 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.25
+    spreads_below: float = 4.0
+    spreads_above: float = 6.0
 
     def __post_init__(self) -> None:
         if self.chunk_bytes < 1 or not any(band.from_bytes == 0 for band in self.bands):
             raise ValueError("Chunks need at least one byte, and one band must start at 0 bytes.")
 
-    def side(self, size: int, ratio: float) -> int:
-        """-1 below the band for `size` bytes, 1 above it, and 0 inside."""
-        band = max(band for band in self.bands if band.from_bytes <= size)
-        return (ratio > band.highest) - (ratio < band.lowest)
+    def outer_limits(self, size: Column) -> tuple[Column, Column]:
+        """The lowest and the highest ratio that `bands` allow for `size` bytes."""
+        bands = sorted(self.bands, reverse=True)
+        return (
+            F.coalesce(*(F.when(size >= band.from_bytes, band.lowest) for band in bands)),
+            F.coalesce(*(F.when(size >= band.from_bytes, band.highest) for band in bands)),
+        )
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -69,23 +93,82 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     `repetitive` or `incompressible` if their `ratio` leaves its band, and as `uneven` if too many chunks leave
     theirs. The chunks cover the whole text; the last overlaps its predecessor so as to have full length. Null and
     empty texts have counts of 0, ratio 1 and no chunks, and fail the base rules. A ratio on a limit passes.
+
+    The bands are fitted, without labels, to all texts that pass the base rules, most of which must be prose. Scripts
+    with different numbers of bytes to a character get their own; one with too few texts has only the outer limits.
     """
     require_documents(docs)
-    counts = (*COUNTS, "n_chunks", "n_odd_chunks")
-    fields = ", ".join(f"{name} bigint" for name in (*counts, "side")) + ", ratio double"
-    measured = docs.select("doc_id", map_texts(lambda texts: _measure(texts, rules), fields).alias("figures"))
+    fields = ", ".join(f"{name} bigint" for name in COUNTS) + ", ratio double, chunks array<double>"
+    measured = docs.select(
+        "doc_id",
+        F.length(utf8()).alias("size"),
+        F.round(F.try_divide(F.octet_length("text"), F.length("text"))).cast("int").alias("width"),
+        F.xxhash64(*(F.substring("text", at, END_CHARACTERS) for at in (1, -END_CHARACTERS))).alias("ends"),
+        map_texts(lambda texts: _measure(texts, rules), fields).alias("figures"),
+    )
+    measured = stage(measured.select("doc_id", "size", "width", "ends", "figures.*"))
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    fitted = _fit_bands(measured.where(~base_failed), rules)
+    measured = _with_band(measured, "band", F.col("size"), fitted, rules)
+    measured = _with_band(measured, "chunk_band", F.lit(rules.chunk_bytes), fitted, rules)
+    odd = F.filter("chunks", lambda ratio: ~ratio.between(F.col("chunk_band.lowest"), F.col("chunk_band.highest")))
+    counts = {"n_chunks": F.size("chunks").cast("long"), "n_odd_chunks": F.size(odd).cast("long")}
     reason = (
         F.when(base_failed, "base rules")
-        .when(F.col("side") < 0, "repetitive")
-        .when(F.col("side") > 0, "incompressible")
+        .when(F.col("ratio") < F.col("band.lowest"), "repetitive")
+        .when(F.col("ratio") > F.col("band.highest"), "incompressible")
         .when(F.col("n_odd_chunks") > rules.max_odd_chunk_share * F.col("n_chunks"), "uneven")
     )
     verdict = [base_failed.alias("base_failed"), reason.isNull().alias("kept"), reason.alias("reason")]
-    return measured.select("doc_id", "figures.*").select(
-        "doc_id", *COUNTS, *verdict, "ratio", "n_chunks", "n_odd_chunks"
-    )
+    return measured.withColumns(counts).select("doc_id", *COUNTS, *verdict, "ratio", *counts)
+
+
+def _step(size: Column) -> Column:
+    return F.round(STEPS * F.log2(size)).cast("int")
+
+
+def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `lowest` and `highest` ratio for each `width` of characters and `step` of length; null sets no limit.
+
+    Only a histogram of ratios in thousandths is fetched, whose size does not depend on the number of texts.
+    """
+    texts = measured.groupBy("width", _step(F.col("size")).alias("step"), "ends")
+    votes = texts.agg(F.round(F.max("ratio"), 3).alias("ratio")).dropna()
+    histogram = votes.groupBy("width", "step", "ratio").count().toArrow().to_pandas()
+    limits = {}
+    for (width, step), band in histogram.groupby(["width", "step"]):
+        if band["count"].sum() >= MIN_BAND_TEXTS:
+            ratios, counts = band["ratio"].to_numpy(), band["count"].to_numpy()
+            middle = _median(ratios, counts)
+            # Few texts can understate the deviation, so it is raised by its own standard error.
+            deviation = 1.4826 * _median(abs(ratios - middle), counts) * (1 + 1.17 / int(counts.sum()) ** 0.5)
+            spread = max(deviation, MIN_SPREAD * middle)
+            own = (int(step), middle - rules.spreads_below * spread, middle + rules.spreads_above * spread)
+            limits.setdefault(int(width), []).append(own)
+
+    # Ratios fall with the length, so a floor is taken from a longer band as it is and from a shorter one lowered.
+    # They rise too steeply towards short texts for a ceiling to be taken from a longer band.
+    rows = []
+    for width, known in limits.items():
+        for step in range(31 * STEPS + 1):
+            nearest, lowest, _ = min(known, key=lambda band: abs(band[0] - step))
+            highest = next((high for at, _, high in reversed(known) if at <= step), None)
+            rows.append((width, step, lowest * (1 - DRIFT) ** max(step - nearest, 0), highest))
+    types = {"width": "int", "step": "int", "lowest": "double", "highest": "double"}
+    return constant_rows(measured.sparkSession, rows or [[None] * len(types)], types)
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
+
+
+def _with_band(measured: DataFrame, name: str, size: Column, fitted: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the fitted band for `size` bytes, kept within the outer limits."""
+    lowest, highest = rules.outer_limits(size)
+    band = F.struct(F.greatest("lowest", lowest).alias("lowest"), F.least("highest", highest).alias("highest"))
+    joined = measured.withColumn("step", _step(size)).join(F.broadcast(fitted), ["width", "step"], "left")
+    return joined.select(*measured.columns, band.alias(name))
 
 
 def _measure(texts: Texts, rules: QualityRules) -> Fields:
@@ -95,11 +178,9 @@ def _measure(texts: Texts, rules: QualityRules) -> Fields:
     def ratio(data: bytes) -> float:
         return len(compressor.compress(data)) / len(data) if data else 1.0
 
-    def figures(text: bytes) -> tuple[int, int, int, float]:
+    def chunk_ratios(text: bytes) -> list[float]:
         starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) > size else []
-        odd = sum(rules.side(size, ratio(text[start : start + size])) != 0 for start in starts)
-        whole = ratio(text)
-        return len(starts), odd, rules.side(len(text), whole), whole
+        return [ratio(text[start : start + size]) for start in starts]
 
-    columns = map(np.array, zip(*map(figures, texts)))
-    return text_counts(texts, Words.split(texts)) | dict(zip(("n_chunks", "n_odd_chunks", "side", "ratio"), columns))
+    chunks = pa.array(list(map(chunk_ratios, texts)), pa.list_(pa.float64()))
+    return text_counts(texts, Words.split(texts)) | {"ratio": np.array(list(map(ratio, texts))), "chunks": chunks}

@@ -60,6 +60,19 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
     assert verdicts[9001].base_failed and verdicts[9002].ratio == 1 and verdicts[9005].kept
 
 
+def test_bands_close_around_the_prose_of_the_corpus(spark):
+    # The junk is made up for the test: prose with a run of symbols or table bars after every word.
+    def stuffed(seed: int, words: int) -> str:
+        return prose(seed, words).replace(" ", ["### ", "|| "][seed % 2])
+
+    clean = [prose(i, 250 + 3 * i) for i in range(300)]
+    clean += [clean[100]] * 200 + [prose(1, 60), prose(2, 20_000), prose(3, 500, "cc")]
+    junk = [stuffed(1000 + i, 300 + 20 * i) for i in range(10)]
+    judged = judge_quality(documents(spark, enumerate(clean + junk)))
+    rejected = {row.doc_id: row.reason for row in judged.where("NOT kept").collect()}
+    assert rejected == {len(clean) + i: "repetitive" for i in range(len(junk))}
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, widths = np.random.default_rng(0).normal(size=(20, 3)), np.array([1.0, 2.0, 3.0])
     z = FourierFeatures.draw(widths, 20_000, 1).of(points)[:, :-1]
