@@ -2,11 +2,16 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import regex
 
+from lapsewise.llm import line_dedup
 from lapsewise.llm.line_dedup import _similar, dedup_lines
+from lapsewise.workspace import shared_folder
 from tests.llm.corpus import closure, documents, odd_rows, prose
 from tests.support import frame, rows_of
 
@@ -74,6 +79,18 @@ def test_edited_lines_are_found_at_every_length(spark):
     assert found == brute_force(rows) and sum(removed for *_, removed in found) > 30
 
 
+def test_a_search_in_parts_finds_every_line_and_leaves_no_buckets_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MIN_PART_KEYS", 500)
+    # The lines and their typos are made up for the test.
+    rows = [(i, f"{prose(i // 2, 20)} {'typo' * (i % 2)}") for i in range(40)]
+    folder, settings = Path(urlparse(shared_folder(spark)).path), spark.conf.getAll
+    earlier = set(folder.rglob("*.parquet"))
+    result = dedup_lines(documents(spark, rows))
+    assert rows_of(result, "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows)
+    left = {name for file in set(folder.rglob("*.parquet")) - earlier for name in pq.read_schema(file).names}
+    assert not left & {"bucket", "buckets", "words", "place"} and spark.conf.getAll == settings
+
+
 def test_the_shortcuts_agree_with_levenshtein_distance(spark):
     draw = random.Random(2)
     lines = [draw.choices(["a", "ab", "abc", "bäc"], k=draw.randint(1, 7)) for _ in range(70)]
