@@ -6,9 +6,10 @@ from itertools import product
 import numpy as np
 import pytest
 
+from lapsewise.llm import toxicity
 from lapsewise.llm.toxicity import Tables, fit_toxicity_model
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, label int"
 # The last insult is made of two words that are harmless apart.
@@ -66,6 +67,23 @@ def test_a_rare_insult_keeps_its_counts_beside_a_million_commoner_bigrams(spark)
     assert insult.toxic_log_likelihood > harmless.toxic_log_likelihood and insult.score >= 0.5
 
 
+def test_every_labelled_document_is_counted(spark):
+    # The words are made up for the test. Each pair is in just two documents, and is listed only if both are read.
+    vocabulary = ["".join(letters) for letters in product("bcdfg", repeat=3)]
+    texts = [f"{first} {second} {copy}" for first, second, copy in product(vocabulary, vocabulary, (1, 2))]
+    docs = documents(spark, list(enumerate(texts)))
+    assert len(fit_toxicity_model(docs, docs.selectExpr("doc_id", "0 AS label")).tables.bigrams) == len(texts) // 2
+
+
+def test_bigrams_too_many_to_broadcast_give_the_same_scores(corpus, monkeypatch):
+    model = fit_toxicity_model(*corpus)
+    expected = rows_of(model.score(corpus[0]))
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_BIGRAMS", 0)
+    monkeypatch.setattr(toxicity, "MAX_PARTS", 2)
+    monkeypatch.delattr(toxicity.ToxicityModel, "tables")
+    assert rows_of(model.score(corpus[0])) == [pytest.approx(row, abs=1e-4) for row in expected]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "zarfle"), (2, None)])
     assert all(row.score < 0.5 for row in fit_toxicity_model(docs, frame(spark, [], LABELS)).score(docs).collect())
