@@ -10,6 +10,7 @@ from lapsewise.models.trees import BoostingParams
 from lapsewise.operators.survival import weibull_fit
 from lapsewise.workspace import materialize
 from tests.support import as_pandas, auc, frame
+from tests.test_plans import plan_of
 
 MONTHLY_CHURN = np.array([0.5, 0.1])
 
@@ -50,6 +51,12 @@ def test_individual_curves_recover_the_true_ones_despite_censoring(accounts):
         assert_allclose(row.survival, (1 - MONTHLY_CHURN[row.has_handle]) ** np.arange(1, 62), atol=0.04)
 
 
+def test_all_periods_of_a_curve_are_scored_in_one_step(accounts, monkeypatch):
+    hazard = survival_boosting.fit_hazard(accounts, BoostingParams(n_estimators=1))
+    monkeypatch.setattr(survival_boosting, "materialize", lambda rows: rows)
+    assert plan_of(survival_boosting.with_own_curve(accounts, hazard, ["account_id"])).count("ArrowEvalPython") == 1
+
+
 def test_cross_validation_finds_the_signal_and_leaks_no_label(accounts):
     scores = comparison.cross_validated_scores(accounts, folds=3, params=BoostingParams(n_estimators=10))
     rows = as_pandas(scores.join(accounts.select("account_id", "has_handle"), "account_id"))
