@@ -41,9 +41,9 @@ def fit_hazard(accounts: DataFrame, params: BoostingParams = HAZARD_PARAMS) -> B
 def with_own_curve(accounts: DataFrame, hazard: BoostedModel, keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, the array `survival` over months 0 to 60, and `expected_months` among them."""
     for start, _ in PERIODS:
-        accounts = hazard.with_features(assign(accounts, {"period_start": str(start)}), f"features_{start}")
+        accounts = hazard.with_encoded(assign(accounts, {"period_start": str(start)}), f"features_{start}")
     # In one projection, all periods are scored by a single Python worker for each task.
-    chances = {f"chance_{start}": hazard.ensemble.probability(f"features_{start}") for start, _ in PERIODS}
+    chances = {f"chance_{start}": hazard.ensemble.probability(accounts[f"features_{start}"]) for start, _ in PERIODS}
     rates = [f"-log1p(-least(chance_{start}, 1 - 1e-12)) AS rate_{start}" for start, _ in PERIODS]
     pieces, before = [], "0D"
     for start, stop in PERIODS:
