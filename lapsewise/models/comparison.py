@@ -24,6 +24,7 @@ MODELS = ("boosted", "forest", "logistic")
 # A category's churn rate is pulled towards the overall rate as if by this many average accounts.
 PRIOR_ACCOUNTS = 20
 
+_TRAINING, _HELD_OUT = "fold != model_id", "fold = model_id"
 _PREDICTORS = (*map(zero_if_missing, NUMERIC_FEATURES), *(f"{name}_rate" for name in CATEGORICAL_FEATURES))
 
 
@@ -32,12 +33,14 @@ def cross_validated_scores(
 ) -> DataFrame:
     """Each account's `fold` and three scores, all from models that were fitted on the other folds."""
     columns = ("account_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, TARGET)
-    copies = materialize(_copies_with_rates(with_folds(accounts.select(*columns), TARGET, folds), folds))
-    training, held_out = copies.where("fold != model_id"), copies.where("fold = model_id")
+    spark = accounts.sparkSession
+    copies = _copies_with_rates(materialize(with_folds(accounts.select(*columns), TARGET, folds)), folds)
+    # A fit reads its copy many times, so each is stored apart from the others.
+    stored = concurrently(spark, *(partial(materialize, copies.where(f"model_id = {fold}")) for fold in range(folds)))
     coefficients, *scored = concurrently(
-        accounts.sparkSession,
-        lambda: fit_logistic(training, TARGET, _PREDICTORS, "model_id"),
-        *(partial(_with_tree_scores, training, held_out, fold, params) for fold in range(folds)),
+        spark,
+        lambda: fit_logistic(reduce(DataFrame.union, stored).where(_TRAINING), TARGET, _PREDICTORS, "model_id"),
+        *(partial(_with_tree_scores, copy, folds, params) for copy in stored),
     )
     logistic = sigmoid(linear_predictor(coefficients, _PREDICTORS, "model_id"))
     return reduce(DataFrame.union, scored).selectExpr(
@@ -71,30 +74,40 @@ def _copies_with_rates(accounts: DataFrame, folds: int) -> DataFrame:
     def outside(tally: str) -> str:
         return " + ".join(f"IF({i} IN (fold, model_id), 0, {tally.format(i)})" for i in range(folds))
 
+    def by_model_and_fold(value: str) -> str:
+        return f"transform({literal(range(folds))}, model_id -> transform({literal(range(folds))}, fold -> {value}))"
+
+    totals = summarize(accounts, f"array({tallies})")[0]
+    others = [[[t for i, t in enumerate(totals) if i not in (a, b)] for b in range(folds)] for a in range(folds)]
+    shares = [[(sum(t.churned for t in rest) + 1) / (sum(t.n for t in rest) + 2) for rest in row] for row in others]
+    overall = f"{literal(shares)}[model_id][fold]"
+    hits, seen = outside("tallies[{}].churned"), outside("tallies[{}].n")
+    rate = f"({hits} + {PRIOR_ACCOUNTS} * {overall}) / ({seen} + {PRIOR_ACCOUNTS})"
+
+    # Rates are worked out once for each category, and only looked up for an account.
     cells = ", ".join(f"'{name}', {name}" for name in CATEGORICAL_FEATURES)
     values = accounts.selectExpr("*", f"stack({len(CATEGORICAL_FEATURES)}, {cells}) AS (source, category)")
-    counts = lookup_side(aggregate(values, ["source", "category"], f"array({tallies}) AS tallies"))
-    sizes, churned = (literal(list(part)) + "[{}]" for part in zip(*summarize(accounts, f"array({tallies})")[0]))
+    counts = aggregate(values, ["source", "category"], f"array({tallies}) AS tallies")
+    rates = lookup_side(counts.selectExpr("source", "category", f"{by_model_and_fold(rate)} AS rates"))
 
-    copies, rates = accounts, []
+    copies = accounts
     for name in CATEGORICAL_FEATURES:
-        own = counts.where(f"source = '{name}'").selectExpr(f"category AS {name}_key", f"tallies AS {name}_by")
+        own = rates.where(f"source = '{name}'").selectExpr(f"category AS {name}_key", f"rates AS {name}_by")
         copies = copies.join(own, F.expr(f"{name} <=> {name}_key"))
-        hits, seen = outside(name + "_by[{}].churned"), outside(name + "_by[{}].n")
-        rates.append(f"({hits} + {PRIOR_ACCOUNTS} * overall_rate) / ({seen} + {PRIOR_ACCOUNTS}) AS {name}_rate")
-    return (
-        copies.selectExpr("*", f"explode({literal(range(folds))}) AS model_id")
-        .selectExpr("*", f"({outside(churned)} + 1) / ({outside(sizes)} + 2) AS overall_rate")
-        .selectExpr(*accounts.columns, "bigint(model_id) AS model_id", "overall_rate", *rates)
+    return copies.selectExpr("*", f"explode({literal(range(folds))}) AS model_id").selectExpr(
+        *accounts.columns,
+        "bigint(model_id) AS model_id",
+        f"{overall} AS overall_rate",
+        *(f"{name}_by[model_id][fold] AS {name}_rate" for name in CATEGORICAL_FEATURES),
     )
 
 
-def _with_tree_scores(training: DataFrame, held_out: DataFrame, fold: int, params: BoostingParams) -> DataFrame:
+def _with_tree_scores(copy: DataFrame, folds: int, params: BoostingParams) -> DataFrame:
     """One fold's held-out accounts, with the scores of its boosted trees and its forest."""
     vector = array_to_vector(F.expr(f"array({', '.join(_PREDICTORS)})"))
-    fitted, judged = (rows.where(f"model_id = {fold}").withColumn("features", vector) for rows in (training, held_out))
-    boosted = fit_boosted_model(fitted, Inputs(), TARGET, params)
+    fitted, judged = (copy.where(part).withColumn("features", vector) for part in (_TRAINING, _HELD_OUT))
+    boosted = fit_boosted_model(fitted, Inputs(), TARGET, params, side_by_side=folds)
     forest = RandomForestClassifier(labelCol=TARGET, numTrees=50, maxDepth=6, minInstancesPerNode=20, seed=SEED)
     scored = forest.fit(fitted).transform(boosted.with_score(judged, "score_boosted"))
     forest_score = (1 - vector_to_array("probability")[0]).alias("score_forest")
-    return materialize(scored.select(*held_out.columns, "score_boosted", forest_score))
+    return materialize(scored.select(*copy.columns, "score_boosted", forest_score))

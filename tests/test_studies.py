@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from lapsewise.models import comparison, survival_boosting
+from lapsewise.models import boosting, comparison, survival_boosting
 from lapsewise.models.logistic import monthly_hazard_coefficients
 from lapsewise.models.trees import BoostingParams
 from lapsewise.operators.survival import weibull_fit
@@ -65,6 +65,14 @@ def test_cross_validation_finds_the_signal_and_leaks_no_label(accounts):
         assert auc(rows.quick_churn, rows[f"score_{model}"]) == pytest.approx(best_possible, abs=0.03)
 
 
+def test_the_folds_divide_the_cores_among_them(spark, accounts, monkeypatch):
+    tasks, summed = [], boosting._summed
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(boosting, "_summed", lambda sums: tasks.append(sums.getNumPartitions()) or summed(sums))
+    comparison.cross_validated_scores(accounts, folds=2, params=BoostingParams(n_estimators=1, max_depth=1))
+    assert tasks == [(spark.sparkContext.defaultParallelism + 1) // 2] * 2
+
+
 def test_weibull_fit_beats_a_grid_and_needs_churn_at_two_durations(spark):
     lifetimes = [(0, 1), (0, 1), (2, 1), (7, 1), (7, 0), (1500, 0)]
     rows = [("fit", *row) for row in lifetimes] + [("tied", 3, 1), ("tied", 3, 1), ("none", 9, 0), (None, 1, 1)]
