@@ -95,7 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter)
         command.add_argument("--result-path", help="also write the job's result here, as Parquet")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.set_defaults(run=job)

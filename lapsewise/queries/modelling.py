@@ -1,7 +1,7 @@
 """Features, splits and the quick-churn models."""
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,14 +54,16 @@ def train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound new player's score and its run's benchmark, under the models from before and after the feed."""
-    registry, merged = new_folder(spark), new_folder(spark)
-    training.train_overall_model(spark, inputs.activity_path(data_dir), registry, "export")
-    maintenance.import_activity(spark, inputs.activity_path(data_dir), merged)
+    export, registry, merged = inputs.activity_path(data_dir), new_folder(spark), new_folder(spark)
+    maintenance.import_activity(spark, export, merged)
     maintenance.merge_feed(spark, table_path(data_dir, "activity_feed"), merged, new_folder(spark))
-    runs = parse_runs(training.train_overall_model(spark, merged, registry, "feed")).orderBy("run_id").collect()
-    players = table_path(data_dir, "new_players")
+    train = partial(training.train_overall_model, spark, side_by_side=2)
+    registered = train(merged, registry, "feed", earlier=lambda: train(export, registry, "export"))
+    runs = parse_runs(registered).orderBy("run_id").collect()
+    score = partial(scoring.score_with_run, spark, table_path(data_dir, "new_players"), registry)
+    predictions = concurrently(spark, *(partial(score, new_folder(spark), run.run_id) for run in runs))
     versions = [
-        scoring.score_with_run(spark, players, registry, new_folder(spark), run.run_id).selectExpr(
+        scored.selectExpr(
             f"{version} AS version",
             "account_id",
             "CAST(score_ts AS DATE) AS batch_date",
@@ -73,7 +75,7 @@ def retrain_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
             *(f"feature_{name}" for name in MONITORED_FEATURES),
             "score",
         )
-        for version, run in enumerate(runs, start=1)
+        for version, (run, scored) in enumerate(zip(runs, predictions), start=1)
     ]
     return reduce(DataFrame.union, versions)
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import threading
+from functools import partial
 
 import pytest
 
@@ -184,6 +186,18 @@ def test_other_column_types_are_trained_scored_and_corrected(spark, paths, tmp_p
         assert rows_of(scores.where("calibrated_score != score"), "state", "calibrated_score") == [("S", 0.25)]
 
 
+def test_versions_are_fitted_side_by_side_and_registered_once_in_their_order(spark, paths, tmp_path, monkeypatch):
+    later_rows = [activity(i, month(m)) for i in range(6) for m in (1, 8) if m == 1 or i % 2]
+    later, registry = parquet(tmp_path / "later.parquet", later_rows, schemas.ACTIVITY), f"{tmp_path}/registry"
+    together, fit = threading.Barrier(2, timeout=300), training._fit_overall
+    monkeypatch.setattr(training, "_fit_overall", lambda *arguments: (together.wait(), fit(*arguments))[1])
+    train = partial(training.train_overall_model, spark, params=FEW_TREES, side_by_side=2)
+    for _ in range(2):
+        train(later, registry, "newer", earlier=lambda: train(paths["player_activity"], registry, "older"))
+    runs = rows_of(ModelRegistry(spark, registry).runs(), "run_id", "job", "data_end")
+    assert runs == [(1, "older", month(6)), (2, "newer", month(8))]
+
+
 def test_repeating_a_daily_run_changes_no_file_of_either_store(spark, paths, tmp_path):
     def run(day):
         scoring.run_daily_cycle(spark, paths["predictions"], str(tmp_path), day, months=1)
