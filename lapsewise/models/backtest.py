@@ -15,7 +15,7 @@ from lapsewise.operators.features import first_month_accounts, training_accounts
 from lapsewise.operators.health import Thresholds
 from lapsewise.operators.lifetimes import MATURE
 from lapsewise.schemas import TARGET
-from lapsewise.workspace import materialize
+from lapsewise.workspace import concurrently, materialize
 
 
 def backtest(raw: DataFrame, cutoff: dt.date, params: dict | None = None) -> tuple[DataFrame, DataFrame]:
@@ -25,17 +25,25 @@ def backtest(raw: DataFrame, cutoff: dt.date, params: dict | None = None) -> tup
     account has a `label` once its cohort has had time to show all quick churn.
     """
     past, caps = training_accounts(raw.where(f"activity_month < {literal(cutoff)}"))
-    model = ChurnClassifier(params=params, amount_caps=caps).fit(past)
-    benchmark = model.training_metrics(past)
-    later = first_month_accounts(apply_caps(cleaning.tenured_rows(raw), caps))
-    scored = materialize(
-        model.score(later.where(f"first_month >= {literal(cutoff)}")).selectExpr(
-            "account_id", "first_month", f"IF({MATURE}, {TARGET}, NULL) AS label", "score"
-        )
+    model, later = concurrently(
+        raw.sparkSession,
+        lambda: ChurnClassifier(params=params, amount_caps=caps).fit(past),
+        lambda: first_month_accounts(apply_caps(cleaning.tenured_rows(raw), caps)),
+    )
+    benchmark, (scored, cohorts) = concurrently(
+        raw.sparkSession,
+        lambda: model.training_metrics(past),
+        lambda: _judged(model, later.where(f"first_month >= {literal(cutoff)}")),
     )
-    cohorts = materialize(accuracy(scored, ["first_month"]))
     own_auc = lookup_side(cohorts.selectExpr("first_month", "auc_roc AS cohort_auc"))
     trained = {"n_train": typed(benchmark["n_train"], "BIGINT"), "benchmark_auc": typed(benchmark["auc_roc"], "DOUBLE")}
     degraded = f"{exceeds('(benchmark_auc - cohort_auc)', Thresholds.auc_drop)} AS degraded"
     accounts = assign(scored.join(own_auc, "first_month", "left"), trained)
     return accounts.selectExpr(*scored.columns, *trained, "cohort_auc", degraded), cohorts
+
+
+def _judged(model: ChurnClassifier, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts with their `label` and `score`, and each cohort's accuracy."""
+    label = f"IF({MATURE}, {TARGET}, NULL) AS label"
+    scored = materialize(model.score(accounts).selectExpr("account_id", "first_month", label, "score"))
+    return scored, materialize(accuracy(scored, ["first_month"]))

@@ -9,6 +9,7 @@ import pytest
 
 from lapsewise import schemas
 from lapsewise.cli import JOBS, build_parser
+from lapsewise.models import backtest, boosting
 from lapsewise.models.registry import ModelRegistry
 from lapsewise.operators import health
 from lapsewise.operators.validation import check_scoring_input, config_coverage
@@ -198,6 +199,15 @@ def test_versions_are_fitted_side_by_side_and_registered_once_in_their_order(spa
     assert runs == [(1, "older", month(6)), (2, "newer", month(8))]
 
 
+def test_the_backtest_cleans_the_later_activity_while_its_trees_grow(spark, monkeypatch):
+    rows = [activity(i, month(m)) for i in range(6) for m in (1, 5) if m == 1 or i % 2] + [activity(9, month(7))]
+    together, boost, accounts = threading.Barrier(2, timeout=300), boosting._boost, backtest.first_month_accounts
+    monkeypatch.setattr(boosting, "_boost", lambda *arguments: (together.wait(), boost(*arguments))[1])
+    monkeypatch.setattr(backtest, "first_month_accounts", lambda cleaned: (together.wait(), accounts(cleaned))[1])
+    scored, _ = backtest.backtest(frame(spark, rows, schemas.ACTIVITY), month(6), FEW_TREES)
+    assert rows_of(scored, "account_id", "first_month", "label", "n_train") == [(9, month(7), None, 6)]
+
+
 def test_repeating_a_daily_run_changes_no_file_of_either_store(spark, paths, tmp_path):
     def run(day):
         scoring.run_daily_cycle(spark, paths["predictions"], str(tmp_path), day, months=1)
