@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import threading
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -19,6 +20,7 @@ from lapsewise.streaming.runtime import replay
 from lapsewise.streaming.scores import score_arrivals
 from tests.brute_force import drift_of
 from tests.support import INF, NAN, activity, frame, month, parquet, prediction, rows_of
+from tests.test_plans import plan_of
 
 SNAPSHOT = dt.date(2024, 4, 15)
 NIGHTS = [dt.date(2024, 7, 1), dt.date(2024, 7, 2)]
@@ -208,6 +210,14 @@ def test_the_backtest_cleans_the_later_activity_while_its_trees_grow(spark, monk
     assert rows_of(scored, "account_id", "first_month", "label", "n_train") == [(9, month(7), None, 6)]
 
 
+def test_the_holdout_derives_its_features_once_and_reads_them_by_column(spark, paths, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "with_holdout", split := Mock(wraps=training.with_holdout))
+    preparation.clean_table(spark, paths["player_activity"], f"{tmp_path}/cleaned")
+    scored = training.evaluate_classifier(spark, f"{tmp_path}/cleaned", f"{tmp_path}/holdout", FEW_TREES)
+    assert (scored.count(), scored.where("is_test").count()) == (40, 8)
+    assert "ReadSchema: struct<quick_churn:int>" in plan_of(split.call_args.args[0].select("quick_churn"))
+
+
 def test_repeating_a_daily_run_changes_no_file_of_either_store(spark, paths, tmp_path):
     def run(day):
         scoring.run_daily_cycle(spark, paths["predictions"], str(tmp_path), day, months=1)
