@@ -1,9 +1,12 @@
 """The in-task tree learner against an exhaustive search. These tests need no Spark."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from lapsewise.models import trees
 from lapsewise.models.trees import MISSING, Booster, BoostingParams, fit_groups
 from tests.support import auc
 
@@ -73,6 +76,15 @@ def test_a_weight_counts_like_repeated_rows():
     assert_allclose(fit_one(x, label, copies * 1.0, **options).log_odds(x), repeated.log_odds(x), atol=1e-5)
 
 
+def test_a_tree_weighs_only_the_splits_of_its_sampled_columns(monkeypatch):
+    monkeypatch.setattr(trees, "_grow", grow := Mock(wraps=trees._grow))
+    x, label, _ = planted(np.random.default_rng(10), 300)
+    fit_one(x, label, n_estimators=1, colsample_bytree=1)
+    fit_one(x, label, n_estimators=60, colsample_bytree=0.5)
+    every, *sampled = (len(call.args[2].group) for call in grow.call_args_list)
+    assert np.mean(sampled) == pytest.approx(every / 2, rel=0.25)
+
+
 def test_a_rare_flag_keeps_its_own_bin():
     x = np.ones((2000, 3))
     x[:10, 0] = 0
