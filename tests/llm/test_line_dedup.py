@@ -8,8 +8,11 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.parquet as pq
 import regex
+from pyspark.sql import functions as F
 
 from lapsewise.llm import line_dedup
+from lapsewise.llm.edit_distance import edits_by_piece, within_edits
+from lapsewise.llm.line_buckets import split_buckets
 from lapsewise.llm.line_dedup import _similar, dedup_lines
 from lapsewise.workspace import shared_folder
 from tests.llm.corpus import closure, documents, odd_rows, prose
@@ -100,3 +103,36 @@ def test_the_shortcuts_agree_with_levenshtein_distance(spark):
     assert set(rows_of(found, "a", "b")) == {
         (a, b) for a, b in pairs if similarity(" ".join(lines[a]), " ".join(lines[b])) >= 0.8
     }
+
+
+def test_shifted_lines_are_settled_piece_by_piece_and_the_limit_stays_exact(spark):
+    # The lines and their typos are made up for the test.
+    draw, rows = random.Random(3), []
+    for seed in range(60):
+        words = prose(seed, 120).split() if seed < 40 else ["spam", "spam", "späm"] * seed
+        edited = list(words)
+        for _ in range(3 if seed < 20 else seed):
+            at = draw.randrange(len(edited))
+            edited[at : at + draw.randint(0, 2)] = ["tÿpo"] * draw.randint(0, 2)
+        rows.append((seed, words, edited))
+    left, right = F.col("one"), F.col("other")
+    a, b = F.array_join(left, " "), F.array_join(right, " ")
+    pairs = frame(spark, rows, "seed int, one array<string>, other array<string>")
+    distance, allowed = F.col("distance"), (F.length(a) / 5).cast("int")
+    verdicts = within_edits(left, right, distance), within_edits(left, right, F.greatest(distance - 1, F.lit(0)))
+    measured = pairs.withColumn("distance", F.levenshtein(a, b))
+    for seed, exact, by_piece, at_limit, below in rows_of(
+        measured.select("seed", distance, edits_by_piece(a, b, allowed), *verdicts)
+    ):
+        assert at_limit and below == (exact == 0) and (by_piece is None or by_piece >= exact)
+        assert seed >= 20 or by_piece <= 2 * exact
+
+
+def test_every_bucket_key_is_stored_in_the_one_column_of_its_range(spark):
+    keys = [[2**63 - 1, 0, -1, -(2**63), 2**62, 2**62 - 1], [5], []]
+    split = split_buckets(frame(spark, enumerate(keys), "line int, buckets array<bigint>"), list("abcd"))
+    assert rows_of(split) == [
+        (0, [-(2**63)], [-1], [0, 2**62 - 1], [2**62, 2**63 - 1]),
+        (1, [], [], [5], []),
+        (2, [], [], [], []),
+    ]
