@@ -6,13 +6,14 @@ import re
 from pyspark.sql import functions as F
 
 from lapsewise import frames
-from lapsewise.operators import cleaning, decisions, health
+from lapsewise.operators import cleaning, decisions, features, health
 from lapsewise.operators.labels import with_settled_labels
 from lapsewise.operators.lifetimes import account_spans
 from lapsewise.schemas import ACTIVITY, PREDICTIONS
 from lapsewise.sources.score_store import store_by_day
 from lapsewise.sources.tables import read_table
-from tests.support import activity, frame, month, prediction, rows_of, settings
+from lapsewise.workspace import materialize
+from tests.support import NAN, activity, frame, month, prediction, rows_of, settings
 
 
 def plan_of(df):
@@ -33,6 +34,23 @@ def test_hot_accounts_shrink_to_their_months_before_the_account_window(spark):
     assert rows_of(months, "account_id", "conflicted") == [(1, True), (1, True), (2, False), (2, False)]
 
 
+def test_training_rows_are_shuffled_once_and_keep_their_conflicts(spark, monkeypatch, any_partitioning):
+    revenues = {1: [None, NAN], 2: [None, 5.0, NAN], 3: [0.0, -0.0]}
+    rows = [activity(account, month(1), total_ngr=ngr) for account, own in revenues.items() for ngr in own]
+    rows += [activity(account, month(2)) for account in revenues]
+    rows += [row | {"account_id": row["account_id"] + 10} for row in rows] * 400
+    raw, plans = frame(spark, [*rows, activity(None, month(1)), activity(11, None)], ACTIVITY), []
+    monkeypatch.setattr(features, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    accounts, caps = features.training_accounts(raw)
+    assert re.search(r"Exchange hashpartitioning\(account_id#\w+, \d+\).*\n.*Union", plans[0])
+
+    cleaned = cleaning.clean_activity(raw)
+    assert rows_of(accounts) == rows_of(features.first_month_accounts(cleaned.rows), *accounts.columns)
+    assert caps == cleaned.caps and set(rows_of(accounts, "account_id")) == {(1,), (3,), (11,), (13,)}
+    sizes = cleaning.gathered_by_account(cleaning.keyed_rows(raw)).groupBy("account_id").count()
+    assert dict(rows_of(sizes)) == {1: 3, 2: 4, 3: 3, 11: 4, 12: 4, 13: 4}
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(decisions.confusion_matrix(read_table(spark, data_dir, "predictions")))
