@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.parquet as pq
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from lapsewise.llm import line_dedup
-from lapsewise.llm.edit_distance import edits_by_piece, within_edits
-from lapsewise.llm.line_buckets import split_buckets
+from lapsewise.llm.edit_distance import edits_by_piece, lines_within_edits, missing_fragments, within_edits
+from lapsewise.llm.line_buckets import split_buckets, with_buckets
 from lapsewise.llm.line_dedup import _similar, dedup_lines
 from lapsewise.workspace import shared_folder
 from tests.llm.corpus import closure, documents, odd_rows, prose
@@ -136,3 +137,52 @@ def test_every_bucket_key_is_stored_in_the_one_column_of_its_range(spark):
         (1, [], [], [5], []),
         (2, [], [], [], []),
     ]
+
+
+def test_lines_that_only_share_a_passage_are_told_apart_without_the_quadratic_comparison(spark, monkeypatch):
+    # The lines are made up for the test.
+    passage = prose(0, 40, "bb")
+    lines = [f"{prose(i, 40, 'cc')} {passage}" if i % 2 else f"{passage} {prose(i, 40, 'cc')}" for i in range(20)]
+    nodes = frame(spark, enumerate(map(str.split, lines)), "node bigint, words array<string>")
+    pairs = frame(spark, [(i, i + 1) for i in range(19)], "a bigint, b bigint")
+    monkeypatch.setattr(F, "call_function", lambda name, *_: F.raise_error(f"{name} was needed").cast("int"))
+    assert rows_of(_similar(pairs, nodes, 0.8)) == []
+
+
+def test_missing_fragments_never_rule_out_lines_within_the_limit(spark):
+    # The lines and their typos are made up for the test.
+    draw, letters, rows = random.Random(4), "abcdeäдé語言𐐨", []
+    for seed in range(600):
+        line = draw.choices(letters, k=draw.randint(1, 150))
+        edited = draw.choices(letters, k=seed % 3 * 8) + line[seed % 5 * 4 : len(line) - seed % 2 * 8]
+        for _ in range(draw.randint(0, 12)):
+            at = draw.randint(0, len(edited))
+            edited[at : at + draw.randint(0, 1)] = draw.choices(letters, k=draw.randint(0, 1))
+        rows.append(("".join(line), "".join(edited) or "a"))
+    pairs = frame(spark, rows, "a string, b string").withColumn("distance", F.levenshtein("a", "b"))
+    a, b, distance = map(F.col, pairs.columns)
+    verdicts = lines_within_edits(a, b, distance), lines_within_edits(a, b, F.greatest(distance - 1, F.lit(0)))
+    measured = pairs.select(distance, missing_fragments(a, b, distance), *verdicts)
+    for exact, missing, at_limit, below in rows_of(measured):
+        assert missing <= exact and at_limit and below == (exact == 0)
+
+
+def test_every_cut_of_the_ring_starts_a_band(spark):
+    def hashed(*parts: bytes) -> int:
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed - (seed >> 63 << 64)
+
+    def bands(line: str, gram: int, size: int) -> set[int]:
+        margin = b" " * (gram // 2 - 1)
+        text = margin + line.encode() + margin
+        ring = sorted({hashed(text[i : i + gram]) for i in range(max(len(text) - gram + 1, 1))})
+        cuts = [i for i in range(len(ring)) if len(ring) > size and (i == 0 or ring[i] >> 59 != ring[i - 1] >> 59)]
+        return {hashed(*(h.to_bytes(8, "little", signed=True) for h in (ring * 2)[i : i + size])) for i in cuts}
+
+    lines = [(prose(n, n, lang),) for n in range(1, 90) for lang in ("aa", "cc")] + [("spam " * 99 + "spam",)]
+    for line, buckets in rows_of(with_buckets(frame(spark, lines, "words string"), 0.8)):
+        bandings = [(4, 5)] * (len(line) <= 64) + [(8, 3)] * (len(line) <= 320) + [(8, 4)] * (len(line) >= 256)
+        expected = set().union(*(bands(line, *banding) for banding in bandings))
+        assert expected <= set(buckets) and (len(line) <= 64 or len(buckets) - len(expected) in (2, 4))
